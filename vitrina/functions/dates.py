@@ -18,14 +18,14 @@ def parse_day_first(text) -> Column:
     """
     t = _col(text)
     return F.when(
-        t.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"), F.try_to_date(t, F.lit("d.M.yyyy"))
+        t.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"), F.try_to_date(t, "d.M.yyyy")
     )
 
 
 def parse_iso_date(text) -> Column:
     """Parse strict ``yyyy-MM-dd`` text; anything else is null."""
     t = _col(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_event_time(text) -> Column:
