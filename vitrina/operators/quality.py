@@ -1,0 +1,27 @@
+"""Generic key and reference checks for any table."""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def check_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that are null or occur more than once, with their counts."""
+    counts = df.groupBy(*keys).agg(F.count("*").alias("rows"))
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    return counts.where(any_null | (F.col("rows") >= 2)).select(
+        *keys, "rows", F.when(any_null, F.lit("null")).otherwise(F.lit("repeated")).alias("problem")
+    )
+
+
+def check_foreign_keys(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Child rows whose non-null reference has no parent row."""
+    c = child
+    for k in on:
+        c = c.where(F.col(k).isNotNull())
+    return c.join(parent.select(*on).distinct(), list(on), "left_anti")
