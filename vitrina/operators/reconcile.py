@@ -28,6 +28,15 @@ DELIVERY_COLUMNS = (
     "vat_amount", "gross_amount",
 )
 
+# The 30 register columns in file order; files are bound by position.
+REGISTER_COLUMNS = (
+    "doc_date", "doc_number", "doc_amount", "status", "note", "comment", "counterparty",
+    "counterparty_tax_ids", "organisation", "organisation_tax_ids", "doc_type", "attachment_name",
+    "second_date", "second_number", "second_amount", "vat_amount", "owner", "department", "code",
+    "third_date", "time_of_day", "package_type", "package_id", "started", "received", "completed",
+    "amount_increase", "increase_vat", "amount_decrease", "decrease_vat",
+)
+
 # Report layout: output columns in order, with the original Russian headers.
 REPORT_HEADERS = (
     ("line_no", "№ п/п"),
@@ -50,6 +59,13 @@ REPORT_HEADERS = (
 )
 
 
+# Pharmacy file headers of the 13 input columns, bound by name.
+DELIVERY_HEADERS = tuple(
+    (header, col) for col, header in REPORT_HEADERS
+    if col not in ("invoice_number", "invoice_amount", "invoice_date", "date_check")
+)
+
+
 def kept_register_rows(register: DataFrame, kept_types: Sequence[str] = KEPT_DOC_TYPES) -> DataFrame:
     """Register rows of the invoice and waybill types."""
     return register.where(F.col("doc_type").isin(*kept_types))

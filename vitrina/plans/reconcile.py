@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina.operators import reconcile
-from vitrina.session import read_table
+from vitrina.session import read_table, scratch_path
+from vitrina.sinks.workbooks import write_reports_by_key
+from vitrina.sources.mixed_csv import bind_by_header, bind_by_position, decode_lines, scan_raw_lines
 
 DEFAULT_TOLERANCE = "0.01"
 
@@ -122,3 +127,75 @@ SELECT supplier, CAST(count(*) AS BIGINT) AS lines, CAST(count(invoice_number) A
        CAST(count(*) FILTER (WHERE date_check <> '') AS DOUBLE) / NULLIF(count(invoice_number), 0) AS mismatch_rate
 FROM reconciled GROUP BY supplier
 """
+
+
+# ---------------------------------------------------------------------------
+# Report files.
+
+REPORT_SUFFIX = "_результат.xlsx"
+
+
+def report_name(source_file: str, run_date) -> str:
+    """``<run date>/<file name without its last extension>_результат.xlsx``."""
+    stem = source_file.rsplit(".", 1)[0] if "." in source_file else source_file
+    return f"{run_date.isoformat()}/{stem}{REPORT_SUFFIX}"
+
+
+def write_reconciliation_reports(spark: SparkSession, folder: str, run_date=None,
+                                 target: str | None = None) -> DataFrame:
+    """One workbook per pharmacy file with its reconciled lines in line
+    order under the original Russian headers; returns the manifest.
+
+    Reports are written in parallel by file.  Without ``target`` a fresh
+    folder under the checkpoint root is used; ``run_date`` defaults to today.
+    """
+    run_date = run_date or _dt.date.today()
+    if isinstance(run_date, str):
+        run_date = _dt.date.fromisoformat(run_date)
+    target = target or scratch_path(spark, "reconciliation-reports")
+    rec = _reconciled(spark, folder)
+    return write_reports_by_key(
+        rec, "source_file", target, lambda f: report_name(f, run_date), reconcile.REPORT_HEADERS,
+        order_by=[F.col("line_no").try_cast("int"), F.col("line_no")],
+    )
+
+
+# ---------------------------------------------------------------------------
+# Folders of exported files.
+
+def read_register_files(spark: SparkSession, path: str) -> DataFrame:
+    """Register CSV exports (``;``-separated, cp1251 or UTF-8 per file),
+    stacked and bound to the 30 register columns by position, with
+    ``source_file``, detected ``file_encoding`` and 1-based ``row_no``."""
+    return bind_by_position(decode_lines(scan_raw_lines(spark, path)), reconcile.REGISTER_COLUMNS)
+
+
+def read_pharmacy_files(spark: SparkSession, path: str) -> DataFrame:
+    """Pharmacy goods-receipt CSV files bound to the delivery columns by
+    their Russian headers, each file in its own encoding."""
+    rows = bind_by_header(decode_lines(scan_raw_lines(spark, path)), reconcile.DELIVERY_HEADERS)
+    return rows.select(*reconcile.DELIVERY_COLUMNS)
+
+
+def reconcile_folders(spark: SparkSession, register_path: str, pharmacy_path: str, target: str,
+                      run_date=None) -> DataFrame:
+    """The whole reconciliation from file folders: read both folders, match
+    every delivery line, write one report per pharmacy file under
+    ``target/<run date>/`` and return the manifest."""
+    run_date = run_date or _dt.date.today()
+    if isinstance(run_date, str):
+        run_date = _dt.date.fromisoformat(run_date)
+    rec = reconcile.reconcile_invoices(read_pharmacy_files(spark, pharmacy_path), read_register_files(spark, register_path))
+    return write_reports_by_key(
+        rec, "source_file", target, lambda f: report_name(f, run_date), reconcile.REPORT_HEADERS,
+        order_by=[F.col("line_no").try_cast("int"), F.col("line_no")],
+    )
+
+WRITE_RECONCILIATION_REPORTS_SQL = """
+SELECT source_file,
+       strftime(current_date, '%Y-%m-%d') || '/' ||
+       CASE WHEN contains(source_file, '.') THEN regexp_replace(source_file, '[.][^.]*$', '') ELSE source_file END
+       || '_результат.xlsx' AS report_name,
+       CAST(count(*) AS BIGINT) AS rows
+FROM deliveries GROUP BY source_file
+"""
