@@ -268,3 +268,43 @@ def membership_correlation(lines: DataFrame) -> DataFrame:
         F.col("_cov") / (F.col("_sx") * F.col("_sy")),
     )
     return agg.select("receipts", corr.alias("correlation"))
+
+
+def cardholder_kmeans_segments(lines: DataFrame, as_of, k: int = 4, seed: int = 42,
+                               max_iter: int = 20) -> DataFrame:
+    """Cluster cards on standardised recency, frequency and spend.
+
+    Spark ML's distributed k-means (k-means|| initialisation) runs on the
+    per-card measures after each is scaled to zero mean and unit variance;
+    only the k centres live on the driver.  Returns the measures, the
+    ``segment`` (cluster index) and the squared distance to its centre in the
+    scaled space.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    rfm = rfm_measures(lines, as_of).select(
+        "*",
+        F.col("recency_days").cast("double").alias("_r"),
+        F.col("frequency").cast("double").alias("_f"),
+        F.col("monetary").cast("double").alias("_m"),
+    ).checkpoint(eager=True)
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="segment"),
+    ])
+    model = pipeline.fit(rfm)
+    centers = model.stages[-1].clusterCenters()
+    scored = model.transform(rfm)
+    feats = vector_to_array("_features")
+    dist = F.lit(None).cast("double")
+    for i, c in enumerate(centers):
+        d = sum((feats[j] - float(c[j])) * (feats[j] - float(c[j])) for j in range(len(c)))
+        dist = F.when(F.col("segment") == i, d).otherwise(dist)
+    return scored.select(
+        "card_id", "recency_days", "frequency", "monetary",
+        F.col("segment").cast("int").alias("segment"), dist.alias("distance"),
+    )

@@ -61,6 +61,11 @@ def membership_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.membership_correlation(_lines(spark, folder))
 
 
+def cardholder_kmeans_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """k-means segments of cards on standardised recency, frequency and spend."""
+    return loyalty.cardholder_kmeans_segments(_lines(spark, folder), as_of, k)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -6,8 +6,31 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import types as T
+
 from vitrina.operators import pareto, retail
-from vitrina.session import read_table
+from vitrina.session import read_table, scratch_path
+from vitrina.sources.workbooks import scan_workbooks
+
+ORDER_LINES_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("accepted_at", T.TimestampNTZType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("regular_price", T.DecimalType(12, 2)),
+    T.StructField("price", T.DecimalType(12, 2)),
+    T.StructField("cost_price", T.DecimalType(12, 2)),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("payment_type", T.StringType()),
+    T.StructField("card_id", T.LongType()),
+])
+
+PRODUCTS_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("level1", T.StringType()),
+    T.StructField("level2", T.StringType()),
+])
 
 DEFAULT_DAY = _dt.date(2025, 3, 14)
 DEFAULT_CATEGORY = "Гигиена"
@@ -72,6 +95,45 @@ def revenue_pareto_curve(spark: SparkSession, folder: str) -> DataFrame:
     return pareto.revenue_pareto_curve(retail.abc_base(_enriched(spark, folder)))
 
 
+def read_retail_workbooks(spark: SparkSession, lines_path: str, products_path: str):
+    """Receipt-line and catalogue tables from two folders of workbooks
+    (first sheet each, bound by header name, one task per file)."""
+    return (
+        scan_workbooks(spark, lines_path, ORDER_LINES_SCHEMA),
+        scan_workbooks(spark, products_path, PRODUCTS_SCHEMA),
+    )
+
+
+def retail_analysis_run(spark: SparkSession, folder: str, day=DEFAULT_DAY, category: str = DEFAULT_CATEGORY,
+                        target: str | None = None) -> DataFrame:
+    """The retail analysis end to end: category and subcategory sales, one
+    day's average receipt, promo share in one category, category margin and
+    the ABC matrix, each written as a Parquet table under ``target``.
+
+    Each report is its own aggregation over the scan, so every job reads only
+    the columns it needs; the enriched lines are never materialised.  Returns
+    a manifest of (report, path, rows).
+    """
+    target = (target or scratch_path(spark, "retail-analysis")).rstrip("/")
+    lines = read_table(spark, folder, "order_lines")
+    products = read_table(spark, folder, "products")
+    enriched = retail.enrich_order_lines(lines, products)
+    reports = {
+        "sales_by_category": retail.sales_by_category(enriched),
+        "sales_by_subcategory": retail.sales_by_subcategory(enriched),
+        "average_receipt": retail.average_receipt(lines, products, day),
+        "promo_share": retail.promo_share(enriched, category),
+        "margin_by_category": retail.margin_by_category(enriched),
+        "abc_matrix": pareto.abc_matrix(retail.abc_base(enriched)),
+    }
+    rows = []
+    for name, df in reports.items():
+        path = f"{target}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "report string, path string, rows long")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables, registered as views.
 

@@ -81,12 +81,20 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _serial(value) -> float:
+_DAY_MICROS = decimal.Decimal(86_400_000_000)
+_EXACT = decimal.Context(prec=40)
+
+
+def _serial(value) -> str:
+    """Day serial as exact decimal text, so microseconds survive a round trip
+    (a double carries about 15.9 significant digits, one short)."""
     if isinstance(value, _dt.datetime):
         delta = value.replace(tzinfo=None) - _EPOCH
     else:
         delta = _dt.datetime.combine(value, _dt.time()) - _EPOCH
-    return delta.days + delta.seconds / 86400 + delta.microseconds / 86_400_000_000
+    micros = decimal.Decimal(delta.seconds * 1_000_000 + delta.microseconds)
+    serial = _EXACT.add(decimal.Decimal(delta.days), _EXACT.divide(micros, _DAY_MICROS))
+    return format(serial.normalize(_EXACT), "f")
 
 
 def _cell(ref: str, value) -> str:
@@ -97,9 +105,9 @@ def _cell(ref: str, value) -> str:
     if isinstance(value, (int, float, decimal.Decimal)) and not (isinstance(value, float) and value != value):
         return f'<c r="{ref}"><v>{value}</v></c>'
     if isinstance(value, _dt.datetime):
-        return f'<c r="{ref}" s="1"><v>{_serial(value)!r}</v></c>'
+        return f'<c r="{ref}" s="1"><v>{_serial(value)}</v></c>'
     if isinstance(value, _dt.date):
-        return f'<c r="{ref}" s="2"><v>{_serial(value)!r}</v></c>'
+        return f'<c r="{ref}" s="2"><v>{_serial(value)}</v></c>'
     text = escape(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -200,11 +208,11 @@ def read_first_sheet(data: bytes):
                     elif t in ("str", "e"):
                         values[idx] = v.text
                     else:
-                        num = float(v.text)
                         if int(c.get("s", "0")) in dates:
-                            values[idx] = _EPOCH + _dt.timedelta(microseconds=round(num * 86_400_000_000))
+                            micros = _EXACT.multiply(decimal.Decimal(v.text), _DAY_MICROS)
+                            values[idx] = _EPOCH + _dt.timedelta(microseconds=int(micros.to_integral_value()))
                         else:
-                            values[idx] = num
+                            values[idx] = float(v.text)
                 width = max(values) + 1 if values else 0
                 yield [values.get(i) for i in range(width)]
                 el.clear()
