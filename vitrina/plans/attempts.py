@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrina.functions.dates import parse_event_time
 from vitrina.operators import attempts
 from vitrina.session import read_table
+from vitrina.sinks.tables import write_partitions
+from vitrina.sinks.senders import publish_json_rows
+from vitrina.sources.attempts_api import read_attempt_feed
 
 
 def _raw(spark, folder):
@@ -57,6 +62,93 @@ def publish_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.report_json(daily_attempt_report(spark, folder))
 
 
+def publish_daily_report_job(spark: SparkSession, folder: str, sender) -> DataFrame:
+    """Send one JSON object per report day through ``sender``; returns the
+    delivery status of every day (first failure stops the rest)."""
+    return publish_json_rows(publish_daily_report(spark, folder), sender, key="date")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def load_attempt_slice(spark: SparkSession, raw: DataFrame, batch_id: int,
+                        attempts_target: str, quarantine_target: str) -> None:
+    """Load one slice (or micro-batch) of raw records into the attempts and
+    quarantine tables, skipping records that earlier slices loaded.
+
+    ``batch_id`` orders slices; rows are written to partitions keyed by it,
+    so loading the same slice again replaces exactly its own rows, and the
+    anti-join against earlier slices is restricted to the ``created_date``
+    partitions the slice touches.
+    """
+    records = attempts.distinct_records(raw).select(
+        "*", attempts.record_key().alias("record_key"), attempts.missing_fields().alias("missing")
+    ).persist()
+    try:
+        valid = records.where(F.size("missing") == 0)
+        rejected = records.where(F.size("missing") > 0)
+        flat = attempts.flatten_record(valid, keep=("record_key",)).select(
+            "*", F.to_date("created_at").alias("created_date")
+        )
+        if table_exists(spark, attempts_target):
+            # The dates a batch touches: one value per calendar day.
+            dates = [r[0] for r in flat.select("created_date").distinct().collect()]
+            earlier = spark.read.parquet(attempts_target).where(
+                F.col("created_date").isin(dates) & (F.col("batch_id") < batch_id)
+            ).select("record_key")
+            flat = flat.join(earlier, "record_key", "left_anti")
+        write_partitions(flat.withColumn("batch_id", F.lit(batch_id)), attempts_target,
+                         ["created_date", "batch_id"])
+        quarantine = rejected.select(*attempts.RECORD_COLUMNS, "fetched_at", "missing", "record_key")
+        if table_exists(spark, quarantine_target):
+            earlier_q = spark.read.parquet(quarantine_target).where(F.col("batch_id") < batch_id).select("record_key")
+            quarantine = quarantine.join(earlier_q, "record_key", "left_anti")
+        write_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine_target, ["batch_id"])
+    finally:
+        records.unpersist()
+
+
+def run_attempt_load(spark: SparkSession, raw: DataFrame, slice_id: int, attempts_target: str,
+                     quarantine_target: str, report_target: str, audit_target: str, sender=None) -> DataFrame:
+    """Load one landed slice end to end and return its audit.
+
+    Steps: validate and flatten into the attempts table (rejects to the
+    quarantine with the missing fields named); rebuild the daily report rows
+    of the days the slice touched from the loaded table; send those days'
+    JSON objects through ``sender`` when given; write the per-fetch-day
+    audit.  Every write replaces only the partitions of this slice or of the
+    days it touched, so rerunning a slice is safe.
+    """
+    load_attempt_slice(spark, raw, slice_id, attempts_target, quarantine_target)
+    loaded = spark.read.parquet(attempts_target)
+    days = [r[0] for r in loaded.where(F.col("batch_id") == slice_id).select("created_date").distinct().collect()]
+    report = attempts.daily_attempt_report(loaded.where(F.col("created_date").isin(days)))
+    write_partitions(report, report_target, ["date"])
+    if sender is not None:
+        publish_json_rows(attempts.report_json(spark.read.parquet(report_target).where(F.col("date").isin(days))),
+                          sender, key="date")
+    audit = attempts.attempt_load_audit(raw)
+    write_partitions(audit, audit_target, ["fetch_date"])
+    return audit
+
+
+def land_attempt_slices(spark: SparkSession, url: str, start, end, target: str, step_seconds: int = 86400,
+                        params: dict | None = None, transport: str | None = None) -> DataFrame:
+    """Fetch ``[start, end)`` slice by slice and land the raw records under
+    ``target`` partitioned by ``slice_start``.
+
+    Later steps read the landed copy, so the endpoint is called once per
+    slice; fetching a slice again replaces only that slice's partition.
+    """
+    feed = read_attempt_feed(spark, url, start, end, step_seconds, params, transport)
+    write_partitions(feed, target, ["slice_start"])
+    return spark.read.parquet(target)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  Python-literal parsing of passback_params has no
 # DuckDB equivalent, so queries that flatten it are checked in the tests

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import till
-from vitrina.sinks.tables import write_partitions
+from vitrina.plans.till import load_till_lines
 from vitrina.sources.linefiles import number_lines, split_path, text_with_metadata, with_lineage
 
 
@@ -30,15 +29,6 @@ def drop_lines(lineage: DataFrame) -> DataFrame:
     )
 
 
-def load_drop_batch(lines: DataFrame, sales_target: str, rejects_target: str, files_target: str) -> None:
-    """Run the till load over the lines of one batch of delivered files."""
-    gated = till.gate_files(till.file_table(lines))
-    checked = till.check_rows(till.parse_rows(lines, gated).where(F.col("status") == "accepted"))
-    write_partitions(till.sales_rows(checked), sales_target, ["sale_date", "delivery"])
-    write_partitions(till.row_rejects(checked), rejects_target, ["delivery"])
-    write_partitions(gated.drop("header"), files_target, ["delivery"])
-
-
 def stream_pos_drop(spark: SparkSession, drop_root: str, sales_target: str, rejects_target: str,
                     files_target: str, checkpoint: str, archive_dir: str | None = None,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -60,7 +50,7 @@ def stream_pos_drop(spark: SparkSession, drop_root: str, sales_target: str, reje
         try:
             if df.isEmpty():
                 return
-            load_drop_batch(drop_lines(df), sales_target, rejects_target, files_target)
+            load_till_lines(drop_lines(df), sales_target, rejects_target, files_target)
         finally:
             df.unpersist()
 
