@@ -18,7 +18,7 @@ concatenation) is treated as unreadable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The three grading-callback keys, in output order.
@@ -35,26 +35,48 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Any token that one of the rewrites below acts on.
+_NEEDS_REWRITE = r"None|True|False|[uU]['\"]|,\s*[}\]]"
+
+
 def normalise_python_literal(text) -> Column:
-    """Rewrite a Python dict literal into JSON that Spark's reader accepts."""
+    """Rewrite a Python dict literal into JSON that Spark's reader accepts.
+
+    One cheap scan decides whether any rewrite can apply; typical texts have
+    none of the tokens and skip the five rewrites.
+    """
     t = F.trim(_col(text))
-    t = F.regexp_replace(t, r"(?<![\w'\"])[uU](?=['\"])" + _OUTSIDE, "")
-    t = F.regexp_replace(t, r"\bNone\b" + _OUTSIDE, "null")
-    t = F.regexp_replace(t, r"\bTrue\b" + _OUTSIDE, "true")
-    t = F.regexp_replace(t, r"\bFalse\b" + _OUTSIDE, "false")
-    t = F.regexp_replace(t, r",\s*(?=[}\]])" + _OUTSIDE, "")
-    return t
+    rewritten = F.regexp_replace(t, r"(?<![\w'\"])[uU](?=['\"])" + _OUTSIDE, "")
+    for word, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
+        rewritten = F.regexp_replace(rewritten, r"\b" + word + r"\b" + _OUTSIDE, json_word)
+    rewritten = F.regexp_replace(rewritten, r",\s*(?=[}\]])" + _OUTSIDE, "")
+    return F.when(t.rlike(_NEEDS_REWRITE), rewritten).otherwise(t)
 
 
-def extract_passback(text) -> Column:
-    """Struct of the three callback fields read from ``text``."""
-    norm = normalise_python_literal(text)
+def passback_from_normalised(norm) -> Column:
+    """Struct of the three callback fields from already normalised text."""
+    norm = _col(norm)
     is_dict = norm.startswith("{") & norm.endswith("}")
     parsed = F.from_json(norm, _SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     fields = []
     for key in PASSBACK_FIELDS:
         string_valued = norm.rlike(r"""['"]""" + key + r"""['"]\s*:\s*['"]""")
-        fields.append(
-            F.when(is_dict & string_valued, parsed.getField(key)).alias(key)
-        )
+        fields.append(F.when(is_dict & string_valued, parsed.getField(key)).alias(key))
     return F.struct(*fields)
+
+
+def extract_passback(text) -> Column:
+    """Struct of the three callback fields read from ``text``.
+
+    The normalised text is bound once per row (a one-element ``transform``
+    acts as a ``let``), so its regular expressions are not re-evaluated for
+    every field that reads it.
+    """
+    return F.transform(F.array(normalise_python_literal(text)), passback_from_normalised).getItem(0)
+
+
+def with_passback_fields(df: DataFrame, text: str = "passback_params") -> DataFrame:
+    """Add the three callback fields as columns of ``df``."""
+    return df.select("*", extract_passback(text).alias("_pb")).select(
+        *df.columns, *[F.col("_pb").getField(k).alias(k) for k in PASSBACK_FIELDS]
+    )
