@@ -35,7 +35,9 @@ def kpi_overview(lines: DataFrame) -> DataFrame:
     """Revenue, margin, margin % and distinct receipts per store plus a chain row.
 
     A ``rollup`` computes both levels in one pass; the chain row counts
-    receipts distinct over the chain.
+    receipts distinct over the chain.  Spark rewrites the distinct count into
+    an aggregation keyed by (store, level, receipt) that combines map-side,
+    so one very large store is spread over its receipts.
     """
     base = lines.select(
         "store_id", "order_id", line_revenue().alias("revenue"), line_margin().alias("margin")

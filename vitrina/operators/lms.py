@@ -35,17 +35,17 @@ FOREIGN_KEYS = (
 
 
 def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Repeated and null primary keys of one table."""
+    """Repeated and null primary keys of one table, from one aggregation:
+    null keys form one group (problem ``null``), other groups of two or
+    more rows are ``repeated``."""
     counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("rows"))
-    repeated = counts.where(F.col("key_value").isNotNull() & (F.col("rows") >= 2)).select(
-        F.lit(table).alias("table_name"), F.col("key_value").cast("bigint").alias("key_value"),
-        F.lit("repeated").alias("problem"), "rows",
+    null_key = F.col("key_value").isNull()
+    return counts.where(null_key | (F.col("rows") >= 2)).select(
+        F.lit(table).alias("table_name"),
+        F.col("key_value").cast("bigint").alias("key_value"),
+        F.when(null_key, F.lit("null")).otherwise(F.lit("repeated")).alias("problem"),
+        "rows",
     )
-    nulls = counts.where(F.col("key_value").isNull()).select(
-        F.lit(table).alias("table_name"), F.lit(None).cast("bigint").alias("key_value"),
-        F.lit("null").alias("problem"), "rows",
-    )
-    return repeated.unionByName(nulls)
 
 
 def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
