@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.money import line_margin, line_revenue, money_sum, percent, ratio
 from vitrina.operators.pareto import abc_class, running_total_single
 from vitrina.operators.periods import fill_periods
+from vitrina.operators.shaping import share_of_total
 
 
 def _as_date(d):
@@ -103,8 +104,7 @@ def payment_mix(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("receipts"),
         money_sum(line_revenue()).alias("revenue"),
     )
-    total = F.sum("revenue").over(Window.partitionBy())
-    return agg.select("payment_type", "receipts", "revenue", ratio(F.col("revenue"), total).alias("revenue_share"))
+    return agg.select("payment_type", "receipts", "revenue", share_of_total("revenue").alias("revenue_share"))
 
 
 def product_totals(lines: DataFrame) -> DataFrame:

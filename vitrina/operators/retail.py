@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.money import line_margin, line_revenue, money_sum, percent, promo_flag, ratio
+from vitrina.operators.shaping import filter_category, share_of_total
 
 LINE_COLUMNS = (
     "order_id", "accepted_at", "product_id", "quantity", "regular_price", "price",
@@ -115,21 +116,17 @@ def average_receipt(lines: DataFrame, products: DataFrame, day) -> DataFrame:
 
 def promo_share(enriched: DataFrame, category: str) -> DataFrame:
     """Units and unit share per promo flag inside one level1 (exact match)."""
-    agg = (
-        enriched.where(F.col("level1") == F.lit(category))
-        .groupBy("is_promo")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    agg = filter_category(enriched, category).groupBy("is_promo").agg(
+        F.sum("quantity").cast("bigint").alias("quantity")
     )
     # At most two rows: the window over them is trivial.
-    total = F.sum("quantity").over(Window.partitionBy())
-    return agg.select("is_promo", "quantity", ratio(F.col("quantity"), total).alias("share"))
+    return agg.select("is_promo", "quantity", share_of_total("quantity").alias("share"))
 
 
 def promo_share_by_category(enriched: DataFrame) -> DataFrame:
     """Units and unit share per (level1, is_promo); shares sum to 1 per level1."""
     agg = enriched.groupBy("level1", "is_promo").agg(F.sum("quantity").cast("bigint").alias("quantity"))
-    total = F.sum("quantity").over(Window.partitionBy("level1"))
-    return agg.select("level1", "is_promo", "quantity", ratio(F.col("quantity"), total).alias("share"))
+    return agg.select("level1", "is_promo", "quantity", share_of_total("quantity", ["level1"]).alias("share"))
 
 
 def margin_by_category(enriched: DataFrame) -> DataFrame:

@@ -119,3 +119,36 @@ def bind_by_header(decoded: DataFrame, mapping: Sequence[tuple], sep: str = ";")
         F.col("file_name").alias("source_file"), "file_encoding", F.col("line_no").alias("file_line_no"),
         *[bind(i).alias(name) for i, (_, name) in enumerate(mapping)],
     )
+
+
+def bind_as_map(decoded: DataFrame, sep: str = ";") -> DataFrame:
+    """Data rows as a ``map<header, value>`` per row, for folders whose files
+    carry different or reordered headers; callers pick the keys they need.
+    Repeated header names keep their first column."""
+    fields = split_csv_line("line", sep)
+    lines = decoded.select("file_path", "file_name", "file_encoding", "line_no", fields.alias("_f"))
+    headers = lines.where(F.col("line_no") == 0).select("file_path", F.col("_f").alias("_h"))
+    joined = lines.where(F.col("line_no") > 0).join(headers, "file_path")
+    width = F.least(F.size("_h"), F.size("_f"))
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
+        lambda i: F.struct(
+            F.element_at("_h", i).alias("k"),
+            _empty_to_null(F.element_at("_f", i)).alias("v"),
+            (F.array_position("_h", F.element_at("_h", i)) == i).alias("first"),
+        ),
+    )
+    kept = F.transform(
+        F.filter(F.slice(pairs, 1, width), lambda p: p["k"].isNotNull() & p["first"]),
+        lambda p: F.struct(p["k"].alias("k"), p["v"].alias("v")),
+    )
+    return joined.select(
+        F.col("file_name").alias("source_file"), "file_encoding", F.col("line_no").alias("file_line_no"),
+        F.map_from_entries(kept).alias("fields"),
+    )
+
+
+def scan_csv_folder(spark: SparkSession, path: str, sep: str = ";", glob: str = CSV_GLOB) -> DataFrame:
+    """Every ``.csv`` (any case) directly under ``path``, each file decoded in
+    its own encoding, one row per data line with its fields by header name."""
+    return bind_as_map(decode_lines(scan_raw_lines(spark, path, glob)), sep)
