@@ -144,3 +144,15 @@ def abc_base(enriched: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity"),
         money_sum("revenue").alias("revenue"),
     )
+
+
+def loss_making_lines(enriched: DataFrame) -> DataFrame:
+    """Lines sold below cost, per category and calendar month: how many, the
+    units and revenue involved, and the margin lost (a positive amount)."""
+    losses = enriched.where(F.col("margin") < 0)
+    return losses.groupBy("level1", F.trunc(F.to_date("accepted_at"), "month").alias("period_start")).agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        money_sum("revenue").alias("revenue"),
+        (-F.sum("margin")).cast("decimal(38,2)").alias("margin_lost"),
+    )

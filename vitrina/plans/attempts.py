@@ -57,6 +57,11 @@ def approx_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.approx_daily_unique_users(attempts.load_attempts(_raw(spark, folder)))
 
 
+def attempt_quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined records per fetch day and missing-field combination."""
+    return attempts.attempt_quarantine_by_reason(_raw(spark, folder))
+
+
 def publish_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """JSON payload per report day (the rows a sender would deliver)."""
     return attempts.report_json(daily_attempt_report(spark, folder))
@@ -177,6 +182,11 @@ SELECT lti_user_id, passback_params, is_correct, attempt_type, created_at, fetch
 FROM checked WHERE len(missing) > 0
 """
 
+ATTEMPT_QUARANTINE_BY_REASON_SQL = _RECORDS + """
+SELECT CAST(fetched_at AS DATE) AS fetch_date, missing, CAST(count(*) AS BIGINT) AS records
+FROM checked WHERE len(missing) > 0 GROUP BY 1, 2
+"""
+
 DAILY_ATTEMPT_REPORT_SQL = _RECORDS + """
 SELECT CAST(created_at AS DATE) AS date, CAST(count(*) AS BIGINT) AS total_attempts,
        CAST(count(*) FILTER (WHERE is_correct) AS BIGINT) AS successful_attempts,

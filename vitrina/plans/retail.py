@@ -95,6 +95,11 @@ def revenue_pareto_curve(spark: SparkSession, folder: str) -> DataFrame:
     return pareto.revenue_pareto_curve(retail.abc_base(_enriched(spark, folder)))
 
 
+def loss_making_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines sold below cost per category and month, with the margin lost."""
+    return retail.loss_making_lines(_enriched(spark, folder))
+
+
 def read_retail_workbooks(spark: SparkSession, lines_path: str, products_path: str):
     """Receipt-line and catalogue tables from two folders of workbooks
     (first sheet each, bound by header name, one task per file)."""
@@ -241,3 +246,10 @@ SELECT level1, level2, revenue, CAST(pr AS INTEGER) AS position,
             WHEN tr > 0 AND cr * 100 <= tr * 95 THEN 'B' ELSE 'C' END AS abc
 FROM ranked
 """
+
+LOSS_MAKING_LINES_SQL = _WITH_ENRICHED + """
+SELECT level1, CAST(date_trunc('month', accepted_at) AS DATE) AS period_start, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(-sum(margin) AS DECIMAL(38,2)) AS margin_lost
+FROM enriched WHERE margin < 0 GROUP BY 1, 2
+"""
