@@ -135,48 +135,74 @@ def rfm_measures(lines: DataFrame, as_of) -> DataFrame:
     )
 
 
-def exact_quantiles(df: DataFrame, column: str, qs: Sequence[Fraction]) -> list:
-    """Exact linearly interpolated quantiles of ``column`` (nulls ignored).
-
-    Values are counted per distinct value and ranked with the distributed
-    running sum; only the (at most two per quantile) values around each
-    quantile position reach the driver.  Returns floats, or ``None`` for an
-    empty input.
+def exact_quantiles_many(df: DataFrame, columns: Sequence[str], qs: Sequence[Fraction]) -> dict:
+    """Exact linearly interpolated quantiles of several columns in one pass.
+
+    The columns are stacked as (measure, value) rows, counted per distinct
+    value and ranked with one distributed running sum ordered by (measure,
+    value); a measure's ranks are the running count minus the counts of the
+    measures before it.  Only the values around each quantile position (at
+    most two per quantile and measure) reach the driver.  Nulls are ignored;
+    an empty column gives ``None``.  Returns ``{column: [float, ...]}``.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_cnt"))
+    stacked = None
+    for i, c in enumerate(columns):
+        part = df.where(F.col(c).isNotNull()).select(
+            F.lit(i).alias("_m"), F.col(c).cast("decimal(38,6)").alias("_v")
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.groupBy("_m", "_v").agg(F.count("*").alias("_cnt"))
+    sizes = {r["_m"]: r["n"] for r in counts.groupBy("_m").agg(F.sum("_cnt").alias("n")).collect()}
+    offsets, running = {}, 0
+    for i in range(len(columns)):
+        offsets[i] = running
+        running += sizes.get(i, 0)
+    wanted = {}
+    for i in range(len(columns)):
+        n = sizes.get(i, 0)
+        for q in qs:
+            if not n:
+                wanted[(i, q)] = None
+                continue
+            p = Fraction(q) * (n - 1)
+            lo = p.numerator // p.denominator
+            hi = lo if p.denominator == 1 else lo + 1
+            wanted[(i, q)] = (offsets[i] + lo, offsets[i] + hi, p - lo)
+    idx = sorted({j for w in wanted.values() if w for j in w[:2]})
+    out = {c: [None for _ in qs] for c in columns}
+    if not idx:
+        return out
     ranked = running_total_ranged(
-        counts, "_cnt", [column], cum="_cum", total="_n", position="_pos", order=[F.asc(column)]
+        counts, "_cnt", ["_m", "_v"], cum="_cum", total="_n", position="_pos", order=[F.asc("_m"), F.asc("_v")]
     )
-    totals = ranked.agg(F.max("_n").alias("n")).collect()
-    n = totals[0]["n"] if totals else None
-    if not n:
-        return [None for _ in qs]
-    wanted = {}
-    for q in qs:
-        p = Fraction(q) * (n - 1)
-        lo = p.numerator // p.denominator
-        hi = lo if p.denominator == 1 else lo + 1
-        wanted[q] = (lo, hi, p - lo)
-    idx = sorted({i for lo, hi, _ in wanted.values() for i in (lo, hi)})
     # A distinct value with count c and cumulative count `cum` covers the
-    # 0-based ranks [cum - c, cum - 1].
+    # 0-based stacked ranks [cum - c, cum - 1].
     cover = F.lit(False)
-    for i in idx:
-        cover = cover | ((F.col("_cum") - F.col("_cnt") <= i) & (F.col("_cum") - 1 >= i))
-    rows = ranked.where(cover).select(column, "_cnt", "_cum").collect()
-    def value_at(i):
+    for j in idx:
+        cover = cover | ((F.col("_cum") - F.col("_cnt") <= j) & (F.col("_cum") - 1 >= j))
+    rows = ranked.where(cover).select("_v", "_cnt", "_cum").collect()
+
+    def value_at(j):
         for r in rows:
-            if r["_cum"] - r["_cnt"] <= i <= r["_cum"] - 1:
-                return float(r[column])
-        raise ValueError(i)
-    out = []
-    for q in qs:
-        lo, hi, frac = wanted[q]
-        vlo, vhi = value_at(lo), value_at(hi)
-        out.append(vlo + float(frac) * (vhi - vlo))
+            if r["_cum"] - r["_cnt"] <= j <= r["_cum"] - 1:
+                return float(r["_v"])
+        raise ValueError(j)
+
+    for i, c in enumerate(columns):
+        for k, q in enumerate(qs):
+            w = wanted[(i, q)]
+            if w:
+                lo, hi, frac = w
+                vlo, vhi = value_at(lo), value_at(hi)
+                out[c][k] = vlo + float(frac) * (vhi - vlo)
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, qs: Sequence[Fraction]) -> list:
+    """Exact linearly interpolated quantiles of one column (nulls ignored)."""
+    return exact_quantiles_many(df, [column], qs)[column]
+
+
 def approx_quantiles(df: DataFrame, column: str, qs: Sequence[Fraction], accuracy: int = 10000) -> list:
     """Approximate quantiles from Spark's mergeable quantile sketch.
 
@@ -223,10 +249,11 @@ def customer_segments(lines: DataFrame, as_of, approximate: bool = False, accura
     receipt lines.
     """
     rfm = rfm_measures(lines, as_of).checkpoint(eager=True)
-    pick = approx_quantiles if approximate else exact_quantiles
-    cuts = {}
-    for col in ("recency_days", "frequency", "monetary"):
-        cuts[col] = pick(rfm, col, TERCILES, accuracy) if approximate else pick(rfm, col, TERCILES)
+    measures = ("recency_days", "frequency", "monetary")
+    if approximate:
+        cuts = {col: approx_quantiles(rfm, col, TERCILES, accuracy) for col in measures}
+    else:
+        cuts = exact_quantiles_many(rfm, measures, TERCILES)
     return score_segments(rfm, cuts)
 
 
