@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.functions.let import let
+
 # The three grading-callback keys, in output order.
 PASSBACK_FIELDS = ("oauth_consumer_key", "lis_result_sourcedid", "lis_outcome_service_url")
 
@@ -72,7 +74,7 @@ def extract_passback(text) -> Column:
     acts as a ``let``), so its regular expressions are not re-evaluated for
     every field that reads it.
     """
-    return F.transform(F.array(normalise_python_literal(text)), passback_from_normalised).getItem(0)
+    return let(normalise_python_literal(text), passback_from_normalised)
 
 
 def with_passback_fields(df: DataFrame, text: str = "passback_params") -> DataFrame:
