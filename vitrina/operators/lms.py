@@ -9,7 +9,7 @@ steps, questions); only answers grow with use.
 
 from __future__ import annotations
 
-from typing import Iterable, Tuple
+from typing import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.dates import parse_event_time
 from vitrina.operators import attempts
 from vitrina.session import read_table
 from vitrina.sinks.tables import write_partitions
