@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.dates import format_date, parse_day_first
 from vitrina.functions.money import money_sum, parse_amount_text
 from vitrina.functions.text import date_mismatch_flag, invoice_lookup_key
+from vitrina.operators.joins import balanced_join
 
 # Register document types that are invoices or waybills: invoice, two kinds
 # of universal transfer document, and an electronic waybill.
@@ -114,7 +115,10 @@ def reconcile_invoices(deliveries: DataFrame, register: DataFrame,
         F.col("doc_number").alias("_doc_number"), "doc_date", "doc_amount"
     )
     keyed = deliveries.select(*DELIVERY_COLUMNS, invoice_lookup_key().alias("_key"))
-    joined = keyed.join(reg, F.col("_key") == F.col("_doc_number"), "left")
+    # One register entry per number; a waybill can carry a large share of
+    # all delivery lines, so the join is broadcast when the register is
+    # measured small and salted otherwise.
+    joined = balanced_join(keyed, reg, ["_key"], ["_doc_number"], "left")
     return joined.select(
         "source_file", "line_no", "batch_barcode", "product_name", "supplier", "receipt_date",
         "receipt_number", "waybill_date", "waybill_number",
