@@ -67,3 +67,24 @@ def test_shaping_helpers(spark):
     assert proj.columns == ["key", "copy"]
     stacked = union_extracts(df, spark.createDataFrame([("q",)], "k string"))
     assert stacked.count() == 5 and stacked.where("v is null").count() == 2
+
+
+def test_forced_encoding(spark, scratch):
+    root = _folder(scratch)
+    with open(os.path.join(root, "a.csv"), "wb") as fh:
+        fh.write("Имя\nЁж\n".encode("cp1251"))
+    rows = scan_csv_folder(spark, root, encoding="cp1251").collect()
+    assert [dict(r.fields) for r in rows] == [{"Имя": "Ёж"}] and rows[0].file_encoding == "cp1251"
+
+
+def test_rename_and_require(spark):
+    from vitrina.operators.shaping import rename_by_position, require_fields
+
+    df = spark.createDataFrame([(None, "", 1)], "a string, b string, c int")
+    assert rename_by_position(df, ["x", "y", "z"]).columns == ["x", "y", "z"]
+    try:
+        rename_by_position(df, ["x"])
+        raise AssertionError("a width mismatch must fail")
+    except ValueError:
+        pass
+    assert list(require_fields(df, ["a", "b"]).first().missing) == ["a"]

@@ -32,6 +32,11 @@ def categorised_products(products: DataFrame) -> DataFrame:
     )
 
 
+def drop_uncategorised(df: DataFrame) -> DataFrame:
+    """Rows with both ``level1`` and ``level2`` present."""
+    return df.where(F.col("level1").isNotNull() & F.col("level2").isNotNull())
+
+
 def enrich_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Receipt lines with level1/level2, revenue, margin and the promo flag.
 

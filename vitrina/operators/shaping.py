@@ -51,3 +51,18 @@ def union_extracts(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace every column name by position; a different width is an error."""
+    if len(df.columns) != len(names):
+        raise ValueError(f"expected {len(names)} columns, found {len(df.columns)}")
+    return df.toDF(*names)
+
+
+def require_fields(df: DataFrame, fields: Sequence[str], reasons: str = "missing") -> DataFrame:
+    """Add ``reasons``: the names of ``fields`` that are null, in the given
+    order (an empty string counts as present)."""
+    return df.select("*", F.array_compact(F.array(*[
+        F.when(F.col(f).isNull(), F.lit(f)) for f in fields
+    ])).alias(reasons))

@@ -53,17 +53,23 @@ def scan_raw_lines(spark: SparkSession, path: str, glob: str = CSV_GLOB) -> Data
     return split_path(number_lines(lineage))
 
 
-def decode_lines(raw_lines: DataFrame) -> DataFrame:
-    """Detect each file's encoding and decode its lines.
+def decode_lines(raw_lines: DataFrame, encoding: str = "auto") -> DataFrame:
+    """Decode each file's lines, detecting its encoding unless one is given.
 
-    Adds ``file_encoding`` (``utf-8`` or ``cp1251``); the per-file decision is
-    a partial aggregation joined back by file.
+    Adds ``file_encoding`` (``utf-8`` or ``cp1251``).  With ``auto`` the
+    per-file decision is a partial aggregation joined back by file; with
+    ``utf-8`` or ``cp1251`` every file is decoded that way.
     """
     as_bytes = F.encode("line", "ISO-8859-1")
-    per_file = raw_lines.groupBy("file_path").agg(
-        F.bool_and(F.is_valid_utf8(as_bytes)).alias("_utf8")
-    ).select("file_path", F.when(F.col("_utf8"), F.lit("utf-8")).otherwise(F.lit("cp1251")).alias("file_encoding"))
-    joined = raw_lines.join(per_file, "file_path")
+    if encoding != "auto":
+        if encoding not in ("utf-8", "cp1251"):
+            raise ValueError(f"unsupported encoding {encoding!r}")
+        joined = raw_lines.withColumn("file_encoding", F.lit(encoding))
+    else:
+        per_file = raw_lines.groupBy("file_path").agg(
+            F.bool_and(F.is_valid_utf8(as_bytes)).alias("_utf8")
+        ).select("file_path", F.when(F.col("_utf8"), F.lit("utf-8")).otherwise(F.lit("cp1251")).alias("file_encoding"))
+        joined = raw_lines.join(per_file, "file_path")
     decoded = F.when(F.col("file_encoding") == "utf-8", F.decode(as_bytes, "UTF-8")).otherwise(
         F.translate("line", LATIN1_UPPER, CP1251_UPPER)
     )
@@ -148,7 +154,9 @@ def bind_as_map(decoded: DataFrame, sep: str = ";") -> DataFrame:
     )
 
 
-def scan_csv_folder(spark: SparkSession, path: str, sep: str = ";", glob: str = CSV_GLOB) -> DataFrame:
-    """Every ``.csv`` (any case) directly under ``path``, each file decoded in
-    its own encoding, one row per data line with its fields by header name."""
-    return bind_as_map(decode_lines(scan_raw_lines(spark, path, glob)), sep)
+def scan_csv_folder(spark: SparkSession, path: str, sep: str = ";", encoding: str = "auto",
+                    glob: str = CSV_GLOB) -> DataFrame:
+    """Every ``.csv`` (any case) directly under ``path``, decoded in the given
+    encoding or each in its own (``auto``), one row per data line with its
+    fields by header name."""
+    return bind_as_map(decode_lines(scan_raw_lines(spark, path, glob), encoding), sep)
