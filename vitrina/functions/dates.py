@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,29 @@ def format_date(date, pattern: str = "dd.MM.yyyy") -> Column:
 def period_start(ts, grain: str = "month") -> Column:
     """First day of the ``grain`` (day, week, month, quarter, year) holding ``ts``."""
     return F.trunc(F.to_date(_col(ts)), grain) if grain != "day" else F.to_date(_col(ts))
+
+
+def day_start(day) -> Column:
+    """Midnight of ``day`` as a zone-less timestamp literal.
+
+    Built from text, so neither the session time zone nor the Python
+    process's local zone can shift it.
+    """
+    if isinstance(day, str):
+        day = _dt.date.fromisoformat(day)
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
+def day_range(column, first_day=None, last_day=None) -> Column:
+    """Condition: ``column`` (a zone-less timestamp) falls on a day from
+    ``first_day`` to ``last_day``, both included; either bound may be open.
+    Written as a half-open range so Parquet row-group statistics can skip."""
+    c = _col(column)
+    cond = F.lit(True)
+    if first_day is not None:
+        cond = cond & (c >= day_start(first_day))
+    if last_day is not None:
+        if isinstance(last_day, str):
+            last_day = _dt.date.fromisoformat(last_day)
+        cond = cond & (c < day_start(last_day + _dt.timedelta(days=1)))
+    return cond

@@ -16,6 +16,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.dates import day_range
 from vitrina.functions.money import line_margin, line_revenue, money_sum, percent, ratio
 from vitrina.operators.pareto import abc_class, running_total_single
 from vitrina.operators.periods import fill_periods
@@ -28,8 +29,7 @@ def _as_date(d):
 
 def on_or_before(df: DataFrame, as_of, ts: str = "accepted_at") -> DataFrame:
     """Rows whose date is on or before ``as_of``, as a pushable range."""
-    end = _dt.datetime.combine(_as_date(as_of), _dt.time()) + _dt.timedelta(days=1)
-    return df.where(F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+    return df.where(day_range(ts, None, _as_date(as_of)))
 
 
 def kpi_overview(lines: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.dates import day_range
 from vitrina.functions.money import line_revenue, money_sum, ratio
 from vitrina.operators.pareto import running_total_ranged
 from vitrina.operators.periods import fill_periods
@@ -35,8 +36,7 @@ def _as_date(d):
 
 
 def _until(as_of) -> Column:
-    end = _dt.datetime.combine(_as_date(as_of), _dt.time()) + _dt.timedelta(days=1)
-    return F.col("accepted_at") < F.lit(end).cast("timestamp_ntz")
+    return day_range("accepted_at", None, _as_date(as_of))
 
 
 def loyalty_ledger(lines: DataFrame, earn_rate: str = EARN_RATE, spend_rate: str = SPEND_RATE,

@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.dates import day_range
 from vitrina.functions.money import line_margin, line_revenue, money_sum, percent, promo_flag, ratio
 from vitrina.operators.shaping import filter_category, share_of_total
 
@@ -90,12 +91,7 @@ def receipt_totals(enriched: DataFrame) -> DataFrame:
 def filter_day(df: DataFrame, day, ts: str = "accepted_at") -> DataFrame:
     """Rows whose timestamp falls on ``day``, as a half-open range that the
     Parquet scan can use for row-group skipping."""
-    if isinstance(day, str):
-        day = _dt.date.fromisoformat(day)
-    start = _dt.datetime.combine(day, _dt.time())
-    end = start + _dt.timedelta(days=1)
-    c = F.col(ts)
-    return df.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+    return df.where(day_range(ts, day, day))
 
 
 def average_receipt(lines: DataFrame, products: DataFrame, day) -> DataFrame:

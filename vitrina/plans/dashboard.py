@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrina.functions.dates import day_range
 from vitrina.operators import dashboard, pareto, retail
 from vitrina.session import read_table
 from vitrina.sinks.tables import write_date_partitions
@@ -78,11 +79,9 @@ def write_store_daily_sales(spark: SparkSession, folder: str, target: str,
     pushed into the receipt-line scan) and only those ``sale_date``
     partitions are replaced; other dates stay as they are.
     """
-    lines = _lines(spark, folder)
-    if start is not None:
-        lines = lines.where(lines.accepted_at >= _dt.datetime.combine(_as_date(start), _dt.time()))
-    if end is not None:
-        lines = lines.where(lines.accepted_at < _dt.datetime.combine(_as_date(end), _dt.time()) + _dt.timedelta(days=1))
+    lines = _lines(spark, folder).where(
+        day_range("accepted_at", _as_date(start) if start else None, _as_date(end) if end else None)
+    )
     fact = dashboard.store_daily_sales(lines)
     write_date_partitions(fact, target, "sale_date")
     return spark.read.parquet(target)

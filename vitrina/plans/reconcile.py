@@ -147,9 +147,10 @@ def write_reconciliation_reports(spark: SparkSession, folder: str, run_date=None
     order under the original Russian headers; returns the manifest.
 
     Reports are written in parallel by file.  Without ``target`` a fresh
-    folder under the checkpoint root is used; ``run_date`` defaults to today.
+    folder under the checkpoint root is used; ``run_date`` defaults to today
+    in UTC.
     """
-    run_date = run_date or _dt.date.today()
+    run_date = run_date or _dt.datetime.now(_dt.timezone.utc).date()
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date)
     target = target or scratch_path(spark, "reconciliation-reports")
@@ -182,7 +183,7 @@ def reconcile_folders(spark: SparkSession, register_path: str, pharmacy_path: st
     """The whole reconciliation from file folders: read both folders, match
     every delivery line, write one report per pharmacy file under
     ``target/<run date>/`` and return the manifest."""
-    run_date = run_date or _dt.date.today()
+    run_date = run_date or _dt.datetime.now(_dt.timezone.utc).date()
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date)
     rec = reconcile.reconcile_invoices(read_pharmacy_files(spark, pharmacy_path), read_register_files(spark, register_path))
