@@ -70,6 +70,7 @@ def test_membership_correlation_constant_is_null(spark):
 
 
 def test_register_filter_before_first_row(spark):
+    # Made-up register rows: an excluded type before a kept one with the same number.
     reg = spark.createDataFrame([
         ("a.csv", 1, "01.01.2025", "100", "100", "Акт", "x"),
         ("a.csv", 2, "02.01.2025", "100", "1 234,50", "СчФктр", "y"),
@@ -89,6 +90,7 @@ def _till(spark, files):
 
 
 def test_till_gating_and_rows(spark):
+    # Made-up till files with deliberate faults: bad names, headers, numbers and widths.
     header = "doc_id,item,category,amount,price,discount,sale_date"
     lines = _till(spark, {
         ("d1", "1_2.csv"): [header, "A1,Мыло,Гигиена,2,10,20.00,2025-01-01", "A2,Мыло,Гигиена,2,10,20.01,2025-01-01",
@@ -119,6 +121,7 @@ def test_till_gating_and_rows(spark):
 
 
 def test_resent_files(spark):
+    # Made-up deliveries: a resend, a changed file and a later identical copy.
     header = "doc_id,item,category,amount,price,discount,sale_date"
     lines = _till(spark, {
         ("2025-01-02", "1_1.csv"): [header, "A,b,c,1,1,0,2025-01-01"],

@@ -29,6 +29,7 @@ def _write(path, lines):
 
 def test_pos_drop_each_file_once_across_restart(spark, scratch):
     root = os.path.join(scratch, f"drop-{uuid.uuid4().hex[:8]}")
+    # Made-up till deliveries, including a resend, a stray file and a short row.
     args = (f"{root}/drops", f"{root}/sales", f"{root}/rejects", f"{root}/files", f"{root}/ckpt")
     _write(f"{root}/drops/2025-01-02/1_1.csv", [HEADER, "A,x,y,1,10,0,2025-01-01", "B,x,y,2,5,1,2025-01-01"])
     _write(f"{root}/drops/2025-01-02/notes.txt", ["ignored"])
