@@ -117,3 +117,19 @@ def test_sender_stops_at_first_failure(spark):
     status = {r.key: (r.sent, r.error) for r in publish_json_rows(df, FailOn('"n": 3'), key="date").collect()}
     assert [status[f"2025-01-0{i}"][0] for i in range(1, 6)] == [True, True, False, False, False]
     assert "endpoint refused" in status["2025-01-03"][1]
+
+
+def test_pos_drop_archives_processed_files(spark, scratch):
+    root = os.path.join(scratch, f"archive-{uuid.uuid4().hex[:8]}")
+    # Made-up till delivery for the test.
+    _write(f"{root}/drops/2025-02-01/1_1.csv", [HEADER, "A,x,y,1,10,0,2025-01-31"])
+    args = (f"{root}/drops", f"{root}/sales", f"{root}/rejects", f"{root}/files", f"{root}/ckpt")
+    _run(stream_pos_drop(spark, *args, archive_dir=f"{root}/archive"))
+    # The file source archives a batch's files once the next batch is planned.
+    _write(f"{root}/drops/2025-02-02/1_1.csv", [HEADER, "B,x,y,1,10,0,2025-02-01"])
+    _run(stream_pos_drop(spark, *args, archive_dir=f"{root}/archive"))
+    _run(stream_pos_drop(spark, *args, archive_dir=f"{root}/archive"))
+    assert sorted(r.doc_id for r in read_sales_table(spark, f"{root}/sales").collect()) == ["A", "B"]
+    archived = [os.path.join(d, f) for d, _, fs in os.walk(f"{root}/archive") for f in fs]
+    assert any(p.endswith("2025-02-01/1_1.csv") for p in archived)
+    assert not os.path.exists(f"{root}/drops/2025-02-01/1_1.csv")
