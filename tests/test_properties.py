@@ -14,7 +14,8 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(H
 
 
 @SETTINGS
-@given(st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=60), st.integers(1, 7))
+@given(st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=60),
+       st.one_of(st.none(), st.integers(1, 7)))
 def test_ranged_running_total_equals_single_window(spark, values, buckets):
     df = spark.createDataFrame([(i, Decimal(v)) for i, v in enumerate(values)], "id long, v decimal(10,2)")
     single = pareto.running_total_single(df, "v", ["id"]).select("id", "position", "cum", "total")

@@ -16,8 +16,9 @@ Two plans compute the running sum:
 * :func:`running_total_ranged` handles inputs that grow with the data, such as
   products or cards.  Rows are range-partitioned on the full sort key (so
   heavy ties are split by the key columns), the partition index becomes a
-  bucket, and the bucketing is made durable with ``checkpoint()`` in the
-  cluster's checkpoint folder.  Each bucket computes its own running sum, and
+  bucket (adjacent small ranges are merged by adaptive execution), and the
+  bucketing is made durable with ``checkpoint()`` in the cluster's
+  checkpoint folder.  Each bucket computes its own running sum, and
   a broadcast table of per-bucket offsets (one row per bucket, so bounded by
   the bucket count) turns local sums into global ones.
 """
@@ -80,14 +81,12 @@ def running_total_ranged(df: DataFrame, value: str, keys: Sequence[str],
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = list(order) if order is not None else _order(value, keys)
-    bucketed = (
-        df.repartitionByRange(buckets, *sort)
-        .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count the range exchange may be coalesced by
+    # adaptive execution, which merges only adjacent ranges, so bucket
+    # numbers still follow the sort order and their count follows the data.
+    ranged = df.repartitionByRange(*sort) if buckets is None else df.repartitionByRange(buckets, *sort)
+    bucketed = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
     per_bucket = bucketed.groupBy("_bucket").agg(
         F.sum(value).alias("_bucket_sum"), F.count("*").alias("_bucket_rows")
     )
