@@ -51,15 +51,20 @@ def period_start(ts, grain: str = "month") -> Column:
     return F.trunc(F.to_date(_col(ts)), grain) if grain != "day" else F.to_date(_col(ts))
 
 
+def as_date(value) -> _dt.date | None:
+    """A ``datetime.date`` from a date or ``yyyy-MM-dd`` text (None stays None)."""
+    if value is None or isinstance(value, _dt.date):
+        return value
+    return _dt.date.fromisoformat(value)
+
+
 def day_start(day) -> Column:
     """Midnight of ``day`` as a zone-less timestamp literal.
 
     Built from text, so neither the session time zone nor the Python
     process's local zone can shift it.
     """
-    if isinstance(day, str):
-        day = _dt.date.fromisoformat(day)
-    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return F.lit(f"{as_date(day).isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def day_range(column, first_day=None, last_day=None) -> Column:
@@ -71,7 +76,5 @@ def day_range(column, first_day=None, last_day=None) -> Column:
     if first_day is not None:
         cond = cond & (c >= day_start(first_day))
     if last_day is not None:
-        if isinstance(last_day, str):
-            last_day = _dt.date.fromisoformat(last_day)
-        cond = cond & (c < day_start(last_day + _dt.timedelta(days=1)))
+        cond = cond & (c < day_start(as_date(last_day) + _dt.timedelta(days=1)))
     return cond

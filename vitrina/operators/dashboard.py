@@ -10,26 +10,22 @@ catalogue.
 
 from __future__ import annotations
 
-import datetime as _dt
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.dates import day_range
+from vitrina.functions.dates import as_date, day_range
 from vitrina.functions.money import line_margin, line_revenue, money_sum, percent, ratio
 from vitrina.operators.pareto import abc_class, running_total_single
 from vitrina.operators.periods import fill_periods
 from vitrina.operators.shaping import share_of_total
 
 
-def _as_date(d):
-    return _dt.date.fromisoformat(d) if isinstance(d, str) else d
-
 
 def on_or_before(df: DataFrame, as_of, ts: str = "accepted_at") -> DataFrame:
     """Rows whose date is on or before ``as_of``, as a pushable range."""
-    return df.where(day_range(ts, None, _as_date(as_of)))
+    return df.where(day_range(ts, None, as_date(as_of)))
 
 
 def kpi_overview(lines: DataFrame) -> DataFrame:
@@ -147,7 +143,7 @@ def product_liquidity(lines: DataFrame, as_of) -> DataFrame:
 
     ``days_listed`` counts both ends, so it is at least 1.
     """
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     d = F.to_date("accepted_at")
     agg = on_or_before(lines, as_of).groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("units"),

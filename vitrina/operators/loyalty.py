@@ -14,14 +14,13 @@ The dashboard names these analyses; the formulas are this library's own:
 
 from __future__ import annotations
 
-import datetime as _dt
 from fractions import Fraction
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.dates import day_range
+from vitrina.functions.dates import as_date, day_range
 from vitrina.functions.money import line_revenue, money_sum, ratio
 from vitrina.operators.pareto import running_total_ranged
 from vitrina.operators.periods import fill_periods
@@ -31,12 +30,9 @@ SPEND_RATE = "0.10"
 SPEND_EVERY = 4
 
 
-def _as_date(d):
-    return _dt.date.fromisoformat(d) if isinstance(d, str) else d
-
 
 def _until(as_of) -> Column:
-    return day_range("accepted_at", None, _as_date(as_of))
+    return day_range("accepted_at", None, as_date(as_of))
 
 
 def loyalty_ledger(lines: DataFrame, earn_rate: str = EARN_RATE, spend_rate: str = SPEND_RATE,
@@ -104,7 +100,7 @@ def card_bonus_balances(ledger: DataFrame) -> DataFrame:
 
 def cardholder_activity(lines: DataFrame, as_of, days: int = 90) -> DataFrame:
     """Receipts, spend, first/last purchase and recent activity per card."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     d = F.to_date("accepted_at")
     agg = lines.where(F.col("card_id").isNotNull() & _until(as_of)).groupBy("card_id").agg(
         F.count_distinct("order_id").alias("receipts"),
@@ -121,7 +117,7 @@ def cardholder_activity(lines: DataFrame, as_of, days: int = 90) -> DataFrame:
 
 def rfm_measures(lines: DataFrame, as_of) -> DataFrame:
     """Recency (days), frequency (receipts) and monetary value per card."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     agg = lines.where(F.col("card_id").isNotNull() & _until(as_of)).groupBy("card_id").agg(
         F.max(F.to_date("accepted_at")).alias("_last"),
         F.count_distinct("order_id").alias("frequency"),

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.functions.dates import day_range
+from vitrina.functions.dates import as_date, day_range
 from vitrina.operators import dashboard, pareto, retail
 from vitrina.session import read_table
 from vitrina.sinks.tables import write_date_partitions
@@ -80,16 +80,13 @@ def write_store_daily_sales(spark: SparkSession, folder: str, target: str,
     partitions are replaced; other dates stay as they are.
     """
     lines = _lines(spark, folder).where(
-        day_range("accepted_at", _as_date(start) if start else None, _as_date(end) if end else None)
+        day_range("accepted_at", as_date(start), as_date(end))
     )
     fact = dashboard.store_daily_sales(lines)
     write_date_partitions(fact, target, "sale_date")
     return spark.read.parquet(target)
 
 
-def _as_date(d):
-    return _dt.date.fromisoformat(d) if isinstance(d, str) else d
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
