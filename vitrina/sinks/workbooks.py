@@ -3,8 +3,8 @@
 ``write_reports_by_key`` writes one workbook per key value -- e.g. one
 reconciliation report per pharmacy input file -- from a grouped Pandas
 function, so files are written in parallel and only a manifest (one row per
-file) comes back.  A workbook sheet holds at most 1,048,576 rows, which also
-bounds the rows one group can hand to one task.
+file) comes back.  A workbook sheet holds at most 1,048,576 rows; that bound
+is checked with a count per key before any group is gathered into a task.
 ``write_workbooks`` writes every partition of a DataFrame as its own
 workbook(s), for exports that need no grouping.
 """
@@ -43,12 +43,17 @@ def write_reports_by_key(df: DataFrame, key: str, target: str, file_name: Callab
     headers = [h for _, h in columns]
     order_cols = [f"_o{i}" for i in range(len(order_by))]
     prepared = df.select(F.col(key).alias("_key"), *cols, *[o.alias(n) for o, n in zip(order_by, order_cols)])
+    # Prove the bound before grouping: a key with more rows than a sheet
+    # holds fails here, from a count, instead of after its rows are gathered.
+    oversized = (
+        prepared.groupBy("_key").count().where(F.col("count") >= SHEET_ROW_LIMIT).limit(5).collect()
+    )
+    if oversized:
+        raise ValueError("more rows than one worksheet holds: " + ", ".join(f"{r[0]} ({r[1]})" for r in oversized))
     root = target.rstrip("/")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         k = pdf["_key"].iloc[0]
-        if len(pdf) >= SHEET_ROW_LIMIT:
-            raise ValueError(f"{k}: {len(pdf)} rows exceed one worksheet")
         if order_cols:
             pdf = pdf.sort_values(order_cols, kind="stable", na_position="last")
         name = file_name(k)
