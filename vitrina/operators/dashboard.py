@@ -216,3 +216,20 @@ def store_daily_sales(lines: DataFrame) -> DataFrame:
         money_sum("_revenue").alias("revenue"),
         money_sum("_margin", zero_when_empty=True).alias("margin_rub"),
     )
+
+
+def hourly_sales_profile(lines: DataFrame) -> DataFrame:
+    """Receipts, units and revenue per ISO weekday (1 = Monday) and hour of
+    the day, over all receipt lines; a receipt counts in the hour of its
+    first line."""
+    per_receipt = lines.groupBy("order_id").agg(
+        F.min("accepted_at").alias("_at"),
+        F.sum("quantity").alias("_units"),
+        F.sum(line_revenue()).alias("_revenue"),
+    )
+    weekday = ((F.dayofweek("_at") + 5) % 7 + 1).alias("weekday")
+    return per_receipt.groupBy(weekday, F.hour("_at").alias("hour")).agg(
+        F.count("*").alias("receipts"),
+        F.sum("_units").cast("bigint").alias("units"),
+        money_sum("_revenue").alias("revenue"),
+    )

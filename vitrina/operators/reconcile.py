@@ -175,3 +175,25 @@ def supplier_mismatch_summary(reconciled: DataFrame) -> DataFrame:
         "date_mismatches", "waybills",
         F.try_divide(F.col("date_mismatches").cast("double"), F.col("matched").cast("double")).alias("mismatch_rate"),
     )
+
+
+def invoice_date_lag(deliveries: DataFrame, register: DataFrame,
+                     kept_types: Sequence[str] = KEPT_DOC_TYPES) -> DataFrame:
+    """Days from waybill date to invoice date per supplier, over matched
+    waybills where both dates parse: waybills counted, mean and largest
+    absolute lag, and how many invoices are dated after the waybill."""
+    reg = clean_register(register, kept_types).select(F.col("doc_number").alias("_doc_number"), "doc_date")
+    waybills = deliveries.select(
+        "supplier", "waybill_number", invoice_lookup_key().alias("_key"),
+        parse_day_first(F.col("waybill_date")).alias("_waybill_date"),
+    ).distinct()
+    matched = balanced_join(waybills, reg, ["_key"], ["_doc_number"], "inner").where(
+        F.col("_waybill_date").isNotNull() & F.col("doc_date").isNotNull()
+    )
+    lag = F.datediff("doc_date", "_waybill_date")
+    return matched.groupBy("supplier").agg(
+        F.count("*").alias("waybills"),
+        F.avg(F.abs(lag).cast("double")).alias("mean_abs_lag_days"),
+        F.max(F.abs(lag)).alias("max_abs_lag_days"),
+        F.count_if(lag > 0).alias("invoiced_later"),
+    )

@@ -71,6 +71,11 @@ def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.store_daily_sales(_lines(spark, folder))
 
 
+def hourly_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts, units and revenue per weekday and hour."""
+    return dashboard.hourly_sales_profile(_lines(spark, folder))
+
+
 def write_store_daily_sales(spark: SparkSession, folder: str, target: str,
                             start=None, end=None) -> DataFrame:
     """Write the daily store fact partitioned by ``sale_date``.
@@ -219,3 +224,12 @@ SELECT store_id, CAST(accepted_at AS DATE) AS sale_date,
        CAST(coalesce(sum((price - cost_price) * quantity), 0) AS DECIMAL(38,2)) AS margin_rub
 FROM order_lines GROUP BY 1, 2
 """
+
+HOURLY_SALES_PROFILE_SQL = """
+WITH r AS (SELECT order_id, min(accepted_at) AS first_at, sum(quantity) AS units, sum(price * quantity) AS revenue
+           FROM order_lines GROUP BY order_id)
+SELECT CAST(isodow(first_at) AS INTEGER) AS weekday, CAST(hour(first_at) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS receipts,
+       CAST(sum(units) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM r GROUP BY 1, 2
+"""

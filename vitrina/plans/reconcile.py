@@ -44,6 +44,11 @@ def unmatched_waybills(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.unmatched_waybills(_reconciled(spark, folder))
 
 
+def invoice_date_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Waybill-to-invoice date lag per supplier."""
+    return reconcile.invoice_date_lag(read_table(spark, folder, "deliveries"), read_table(spark, folder, "doc_register"))
+
+
 def supplier_mismatch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation outcome per supplier."""
     return reconcile.supplier_mismatch_summary(_reconciled(spark, folder))
@@ -113,6 +118,19 @@ SELECT invoice_number, CAST(lines AS BIGINT) AS lines, gross_total, invoice_amou
 FROM a
 """
 
+INVOICE_DATE_LAG_SQL = _CLEAN + """
+, w AS (SELECT DISTINCT supplier, waybill_number,
+               CASE WHEN supplier = 'ЕАПТЕКА' THEN waybill_number || '/15' ELSE waybill_number END AS lookup_key,
+               """ + _DAY_FIRST.format("waybill_date") + """ AS waybill_day
+        FROM deliveries),
+m AS (SELECT w.supplier, c.doc_date - w.waybill_day AS lag
+      FROM w JOIN clean c ON w.lookup_key = c.doc_number
+      WHERE w.waybill_day IS NOT NULL AND c.doc_date IS NOT NULL)
+SELECT supplier, CAST(count(*) AS BIGINT) AS waybills, avg(CAST(abs(lag) AS DOUBLE)) AS mean_abs_lag_days,
+       CAST(max(abs(lag)) AS INTEGER) AS max_abs_lag_days, CAST(count(*) FILTER (WHERE lag > 0) AS BIGINT) AS invoiced_later
+FROM m GROUP BY supplier
+"""
+
 UNMATCHED_WAYBILLS_SQL = _RECONCILED + """
 SELECT source_file, supplier, waybill_number, any_value(lookup_key) AS lookup_key,
        CAST(count(*) AS BIGINT) AS lines, min(TRY_CAST(line_no AS INTEGER)) AS first_line_no
