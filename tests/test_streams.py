@@ -133,3 +133,14 @@ def test_pos_drop_archives_processed_files(spark, scratch):
     archived = [os.path.join(d, f) for d, _, fs in os.walk(f"{root}/archive") for f in fs]
     assert any(p.endswith("2025-02-01/1_1.csv") for p in archived)
     assert not os.path.exists(f"{root}/drops/2025-02-01/1_1.csv")
+
+
+def test_streams_start_before_the_first_file(spark, scratch):
+    root = os.path.join(scratch, f"empty-{uuid.uuid4().hex[:8]}")
+    for query in (
+        stream_store_daily_sales(spark, f"{root}/lines", f"{root}/p", f"{root}/f", f"{root}/c1"),
+        stream_load_attempts(spark, f"{root}/raw", f"{root}/a", f"{root}/q", f"{root}/c2"),
+        stream_daily_attempts(spark, f"{root}/raw", f"{root}/r", f"{root}/c3"),
+    ):
+        _run(query)
+    assert os.path.isdir(f"{root}/lines") and os.path.isdir(f"{root}/raw")

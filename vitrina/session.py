@@ -59,3 +59,14 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) through Hadoop's file system if it is
+    missing, e.g. a landing folder a stream starts watching before the first
+    file arrives.  Existing content is left untouched."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.money import line_margin, line_revenue, money_sum
+from vitrina.session import ensure_folder
 from vitrina.sinks.tables import write_partitions
 
 LINE_SCHEMA = (
@@ -72,6 +73,7 @@ def stream_store_daily_sales(spark: SparkSession, source: str, partials_target:
                              checkpoint: str, available_now: bool = True,
                              max_files_per_trigger: int | None = None):
     """Start the continuous fact update; returns the ``StreamingQuery``."""
+    ensure_folder(spark, source)
     reader = spark.readStream.schema(LINE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
