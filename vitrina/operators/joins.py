@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from vitrina.session import checkpoint_root
 
 DEFAULT_SALTS = 32
+# Row bound for broadcasting a measured small side.  The sides joined this
+# way are narrow (a key and a few values, tens of bytes per row), so a
+# million rows stays in the tens of megabytes on every executor.
 BROADCAST_ROWS = 1_000_000
 
 
