@@ -50,3 +50,25 @@ def test_line_numbers_survive_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
+
+
+_FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"Мыло;1.') ), max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.lists(_FIELD_TEXT, min_size=1, max_size=6), min_size=1, max_size=15))
+def test_csv_split_recovers_written_fields(spark, rows):
+    import csv
+    import io
+
+    from vitrina.functions.csvtext import split_csv_line
+
+    lines = []
+    for fields in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append((buf.getvalue(), fields))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(lines)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", split_csv_line("line").alias("f")).collect()}
+    for i, (line, fields) in enumerate(lines):
+        assert got[i] == fields, (line, fields, got[i])
