@@ -72,3 +72,36 @@ def test_csv_split_recovers_written_fields(spark, rows):
     got = {r.i: list(r.f) for r in df.select("i", split_csv_line("line").alias("f")).collect()}
     for i, (line, fields) in enumerate(lines):
         assert got[i] == fields, (line, fields, got[i])
+
+
+_KEYS = st.sampled_from(["oauth_consumer_key", "lis_result_sourcedid", "lis_outcome_service_url", "extra", "None"])
+_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-5, 5),
+    st.text(alphabet=st.sampled_from(list("ab:/ ,}{Nonek'\"1")), max_size=10),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.dictionaries(_KEYS, _VALUES, max_size=5), st.booleans(), st.booleans()),
+                min_size=1, max_size=10))
+def test_passback_matches_python_literals(spark, cases):
+    import ast
+
+    from vitrina.functions.passback import PASSBACK_FIELDS, extract_passback
+
+    # Made-up callback parameter literals for the test.
+    texts = []
+    for d, u_prefix, trailing_comma in cases:
+        items = []
+        for k, v in d.items():
+            value = repr(v)
+            if u_prefix and isinstance(v, str):
+                value = "u" + value
+            items.append(f"{k!r}: {value}")
+        texts.append("{" + ", ".join(items) + ("," if trailing_comma and items else "") + "}")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: tuple(r.p) for r in df.select("t", extract_passback("t").alias("p")).collect()}
+    for t in texts:
+        value = ast.literal_eval(t)
+        expected = tuple(value.get(k) if isinstance(value.get(k), str) else None for k in PASSBACK_FIELDS)
+        assert got[t] == expected, t

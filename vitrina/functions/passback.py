@@ -2,8 +2,9 @@
 
 The feed sends ``passback_params`` as the text of a Python dict such as
 ``{'oauth_consumer_key': 'k1', 'lis_result_sourcedid': None}``.  Spark's JSON
-reader accepts single quotes, so the literal is first normalised with regular
-expressions that act only outside quoted strings:
+reader accepts single quotes, so the literal is first split into quoted
+strings and the text between them, and only the text between strings is
+rewritten:
 
 * ``u'...'`` string prefixes are dropped,
 * bare ``None`` / ``True`` / ``False`` become ``null`` / ``true`` / ``false``,
@@ -11,9 +12,9 @@ expressions that act only outside quoted strings:
 
 and then parsed with ``from_json``.  A field is kept only when its value in the
 literal is a string; ``None``, numbers and nested values give null, as does
-text that is null, empty, unreadable or not a dict (``[1]``).  Python-only
-syntax beyond the three rules above (``\\x`` escapes, implicit string
-concatenation) is treated as unreadable.
+text that is null, empty, unreadable or not a dict (``[1]``).  Backslash
+escapes are read as JSON reads them, so Python-only ones (``\\x41``) are not
+decoded, and implicit string concatenation makes the text unreadable.
 """
 
 from __future__ import annotations
@@ -26,40 +27,55 @@ from vitrina.functions.let import let
 # The three grading-callback keys, in output order.
 PASSBACK_FIELDS = ("oauth_consumer_key", "lis_result_sourcedid", "lis_outcome_service_url")
 
-# Zero-width test: an even number of single quotes follows, i.e. the match is
-# not inside a single-quoted string.
-_OUTSIDE = r"(?=(?:[^']*'[^']*')*[^']*$)"
+# Tokens of a literal, in order: a complete single- or double-quoted string
+# (backslash escapes allowed), a run of characters outside strings, or a stray
+# quote.  Together they cover the whole text.
+_TOKEN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
 
 _SCHEMA = "struct<" + ", ".join(f"{k}: string" for k in PASSBACK_FIELDS) + ">"
 
+# Any token that one of the rewrites below acts on.
+_NEEDS_REWRITE = r"None|True|False|[uU]['\"]|,\s*[}\]]"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Any token that one of the rewrites below acts on.
-_NEEDS_REWRITE = r"None|True|False|[uU]['\"]|,\s*[}\]]"
+def _rewrite_code(chunk: Column) -> Column:
+    """Rewrites for text outside strings: Python constants, trailing commas
+    and a ``u`` prefix right before the next string."""
+    chunk = F.regexp_replace(chunk, r"\bNone\b", "null")
+    chunk = F.regexp_replace(chunk, r"\bTrue\b", "true")
+    chunk = F.regexp_replace(chunk, r"\bFalse\b", "false")
+    chunk = F.regexp_replace(chunk, r",\s*(?=[}\]])", "")
+    return F.regexp_replace(chunk, r"(?<![\w])[uU]$", "")
 
 
 def normalise_python_literal(text) -> Column:
     """Rewrite a Python dict literal into JSON that Spark's reader accepts.
 
-    One cheap scan decides whether any rewrite can apply; typical texts have
-    none of the tokens and skip the five rewrites.
+    The text is split into quoted strings and the runs between them, and
+    only the runs are rewritten, so quotes of either kind inside values are
+    never mistaken for string boundaries.  One cheap scan decides whether
+    any rewrite can apply; typical texts have none of the tokens and skip
+    the tokenizing entirely.
     """
     t = F.trim(_col(text))
-    rewritten = F.regexp_replace(t, r"(?<![\w'\"])[uU](?=['\"])" + _OUTSIDE, "")
-    for word, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
-        rewritten = F.regexp_replace(rewritten, r"\b" + word + r"\b" + _OUTSIDE, json_word)
-    rewritten = F.regexp_replace(rewritten, r",\s*(?=[}\]])" + _OUTSIDE, "")
-    return F.when(t.rlike(_NEEDS_REWRITE), rewritten).otherwise(t)
+    tokens = F.regexp_extract_all(t, F.lit(_TOKEN), 0)
+    fixed = F.transform(
+        tokens, lambda tok: F.when(tok.startswith("'") | tok.startswith('"'), tok).otherwise(_rewrite_code(tok))
+    )
+    return F.when(t.rlike(_NEEDS_REWRITE), F.array_join(fixed, "")).otherwise(t)
 
 
 def passback_from_normalised(norm) -> Column:
     """Struct of the three callback fields from already normalised text."""
     norm = _col(norm)
     is_dict = norm.startswith("{") & norm.endswith("}")
-    parsed = F.from_json(norm, _SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    parsed = F.from_json(norm, _SCHEMA, {
+        "allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE",
+    })
     fields = []
     for key in PASSBACK_FIELDS:
         string_valued = norm.rlike(r"""['"]""" + key + r"""['"]\s*:\s*['"]""")
