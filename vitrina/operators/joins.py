@@ -10,7 +10,7 @@ buckets by a hash of the row's own columns (deterministic, so a retried task
 salts the same way) and copies each row of the small side once per bucket.
 The small side grows ``salts``-fold, which is why it must be the side with
 one or a few rows per key.  :func:`balanced_join` first measures the small
-side and broadcasts it when its row count is under a bound, salting only
+side and broadcasts it when its bytes are under a bound, salting only
 beyond it.
 """
 
@@ -24,10 +24,16 @@ from pyspark.sql import functions as F
 from vitrina.session import checkpoint_root
 
 DEFAULT_SALTS = 32
-# Row bound for broadcasting a measured small side.  The sides joined this
-# way are narrow (a key and a few values, tens of bytes per row), so a
-# million rows stays in the tens of megabytes on every executor.
-BROADCAST_ROWS = 1_000_000
+NUMERIC = {"byte", "short", "integer", "long", "float", "double", "boolean", "date", "timestamp"}
+# Measured bytes up to which the small side is broadcast.
+BROADCAST_BYTES = 64 << 20
+
+
+def _row_bytes(df: DataFrame):
+    """Size of a row as an expression: its text in UTF-8 plus 16 bytes a column."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) for f in df.schema.fields
+             if f.dataType.typeName() not in NUMERIC]
+    return sum(sizes, F.lit(16 * len(df.columns))).cast("long")
 
 
 def salted_join(large: DataFrame, small: DataFrame, large_keys: Sequence[str], small_keys: Sequence[str],
@@ -57,23 +63,23 @@ def salted_join(large: DataFrame, small: DataFrame, large_keys: Sequence[str], s
 
 
 def balanced_join(large: DataFrame, small: DataFrame, large_keys: Sequence[str], small_keys: Sequence[str],
-                  how: str = "inner", broadcast_rows: int = BROADCAST_ROWS, salts: int = DEFAULT_SALTS,
+                  how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES, salts: int = DEFAULT_SALTS,
                   salt_by: Sequence[str] | None = None) -> DataFrame:
     """Join ``large`` to a side with one or a few rows per key, choosing the
     plan from the small side's measured size.
 
     The small side is materialised once with ``checkpoint()`` (it is usually
-    an aggregation, so this also stops it being recomputed) and its rows are
-    counted by an observation on that same job.  Up
-    to ``broadcast_rows`` rows it is broadcast: the large side is not
+    an aggregation, so this also stops it being recomputed) and its bytes are
+    added up by an observation on that same job.  Up
+    to ``broadcast_bytes`` it is broadcast: the large side is not
     shuffled at all and a hot key costs nothing extra.  Beyond that the join
     is a :func:`salted_join`.
     """
     checkpoint_root(small.sparkSession)
-    # The row count is observed while the checkpoint is written: one job.
+    # The size is observed while the checkpoint is written: one job.
     observed = Observation()
-    small = small.observe(observed, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
-    if observed.get["rows"] <= broadcast_rows:
+    small = small.observe(observed, F.sum(_row_bytes(small)).alias("bytes")).checkpoint(eager=True)
+    if (observed.get["bytes"] or 0) <= broadcast_bytes:
         if list(large_keys) == list(small_keys):
             joined = large.join(F.broadcast(small), list(large_keys), how)
             keep = [c for c in small.columns if c not in large_keys]

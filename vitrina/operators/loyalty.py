@@ -20,6 +20,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.session import checkpoint_root
 from vitrina.functions.dates import as_date, day_range
 from vitrina.functions.money import line_revenue, money_sum, ratio
 from vitrina.operators.pareto import running_total_ranged
@@ -244,6 +245,7 @@ def customer_segments(lines: DataFrame, as_of, approximate: bool = False, accura
     and scoring read the same materialised table instead of rescanning the
     receipt lines.
     """
+    checkpoint_root(lines.sparkSession)
     rfm = rfm_measures(lines, as_of).checkpoint(eager=True)
     measures = ("recency_days", "frequency", "monetary")
     if approximate:
@@ -285,9 +287,11 @@ def membership_correlation(lines: DataFrame) -> DataFrame:
         F.covar_pop("x", "y").alias("_cov"),
         F.stddev_pop("x").alias("_sx"),
         F.stddev_pop("y").alias("_sy"),
+        # A constant has equal extremes; its computed deviation need not be exactly zero.
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varies"),
     )
     corr = F.when(
-        (F.col("receipts") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
+        F.col("_varies"),
         F.col("_cov") / (F.col("_sx") * F.col("_sy")),
     )
     return agg.select("receipts", corr.alias("correlation"))
@@ -308,6 +312,7 @@ def cardholder_kmeans_segments(lines: DataFrame, as_of, k: int = 4, seed: int =
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    checkpoint_root(lines.sparkSession)
     rfm = rfm_measures(lines, as_of).select(
         "*",
         F.col("recency_days").cast("double").alias("_r"),

@@ -1,14 +1,12 @@
 """Session helpers: table loading and a shared scratch location.
 
 Jobs that must cut lineage or stage files write under the folder the cluster
-names in ``spark.checkpoint.dir``.  That folder is read from the session; a
-private temporary folder is only created (and registered) when the session
-names none, which is the case in unit tests on a single machine.
+names in ``spark.checkpoint.dir``.  A session that names none gets a folder of
+its own on the default file system, which driver and executors share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Uses ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  Only
-    when neither is set does it create a temporary folder and register it, so
-    that ``DataFrame.checkpoint()`` and staged files work in local tests.
+    Uses ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  When
+    neither is set, it registers a new folder under ``/tmp`` of the cluster's
+    default file system (``fs.defaultFS``), so every executor can read it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="vitrina-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        jvm = context._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"/tmp/vitrina-checkpoints-{uuid.uuid4().hex}")
+        root = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
