@@ -25,8 +25,8 @@ from vitrina.llm.linear import Memo, feature, fit_logistic, one_label, sample, s
 from vitrina.llm.text import utf8
 from vitrina.session import read_table
 
-LABELLED_ROWS = 4000  # labelled and
-UNLABELLED_ROWS = 4000  # unlabelled documents that a model is fitted on
+LABELLED_ROWS = 3000  # labelled and
+UNLABELLED_ROWS = 3000  # unlabelled documents that a model is fitted on
 ROUNDS = 5
 ADDED_ROWS = 100  # of each class that a view labels for the other in a round
 SURE = 0.95
