@@ -96,3 +96,37 @@ def test_parse_amount_text(spark):
 def test_file_stem(spark):
     df = spark.createDataFrame([("Аптека 1+2.csv",), ("a.b.csv",), ("noext",)], "n string")
     assert [r[0] for r in df.select(file_stem("n")).collect()] == ["Аптека 1+2", "a.b", "noext"]
+
+
+def test_passback_values_are_read_as_python_reads_them(spark):
+    import ast
+
+    from vitrina.functions.passback import PASSBACK_FIELDS
+
+    # Made-up literals.
+    key = "oauth_consumer_key"
+    texts = [
+        "{'a': {'%s': 'inner'}, '%s': 5}" % (key, key), "{'%s': 'k', 'b': null}" % key, "{'%s': 'k', 'b': true}" % key,
+        "{'%s': 'k'} {'b': 1}" % key, "{'%s': 'k'}\n" % key, "{'%s': 'k', 'b': (1, 'x')}" % key, "{1: 'a', '%s': 'k'}" % key,
+        "{'%s': 'k', 'b': 1.}" % key, "{'%s': '\\x41\\\\x41'}" % key, "{'%s': 'a' 'b' u\"c'\"}" % key,
+        "{'%s': 'say \"hi\", None, }'}" % key, "{'%s': '%s'}" % (key, "long " * 100_000), "['%s']" % key, "{'%s': ''}" % key,
+    ]
+
+    def expected(text):
+        try:
+            value = ast.literal_eval(text)
+        except (ValueError, SyntaxError):
+            return None
+        found = value.get(key) if isinstance(value, dict) else None
+        return found if isinstance(found, str) else None
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", extract_passback("t")[PASSBACK_FIELDS[0]].alias("k"))
+    assert {r.t: r.k for r in rows.collect()} == {t: expected(t) for t in texts}
+
+
+def test_quoted_fields_of_any_length_are_split(spark):
+    from vitrina.functions.csvtext import split_csv_line
+
+    line = 'a,"' + 'x,""' * 200_000 + '",b'
+    fields = spark.createDataFrame([(line,)], "line string").select(split_csv_line("line").alias("f")).first().f
+    assert fields == ["a", 'x,"' * 200_000, "b"]

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from vitrina.plans.till import read_sales_table, read_till_files, read_till_rejects
+from vitrina.plans.attempts import read_loaded, read_report, run_attempt_load
+from vitrina.plans.till import read_sales_table, read_till_files, read_till_rejects, run_pos_load
 from vitrina.sinks.senders import publish_json_rows
 from vitrina.streaming.attempts import stream_daily_attempts, stream_load_attempts
 from vitrina.streaming.pos_drop import stream_pos_drop
@@ -48,6 +49,52 @@ def test_pos_drop_each_file_once_across_restart(spark, scratch):
     assert files[("2025-01-02", "notes.txt")] == "ignored"
 
 
+def test_a_delivery_can_arrive_in_several_batches(spark, scratch):
+    root = os.path.join(scratch, f"split-{uuid.uuid4().hex[:8]}")
+    # Made-up files of one delivery, one of them late, loaded a file at a time.
+    args = (f"{root}/drops", f"{root}/sales", f"{root}/rejects", f"{root}/files", f"{root}/ckpt")
+    for till in (1, 2):
+        _write(f"{root}/drops/2025-01-02/1_{till}.csv", [HEADER, f"T{till},x,y,1,10,0,2025-01-01", "short"])
+    _run(stream_pos_drop(spark, *args, max_files_per_trigger=1))
+    _write(f"{root}/drops/2025-01-02/1_3.csv", [HEADER, "T3,x,y,1,10,0,2025-01-01", "short"])
+    _run(stream_pos_drop(spark, *args, max_files_per_trigger=1))
+    assert sorted(r.doc_id for r in read_sales_table(spark, f"{root}/sales").collect()) == ["T1", "T2", "T3"]
+    assert read_till_rejects(spark, f"{root}/rejects").count() == 3
+    assert {(r.file_name, r.rows_loaded) for r in read_till_files(spark, f"{root}/files").collect()} == {
+        ("1_1.csv", 1), ("1_2.csv", 1), ("1_3.csv", 1)}
+
+
+def test_a_corrected_delivery_replaces_all_it_had(spark, scratch):
+    root = os.path.join(scratch, f"again-{uuid.uuid4().hex[:8]}")
+    # Made-up delivery whose only sale changes its date, whose reject goes, and that ends up with no sale.
+    args = (f"{root}/drops", f"{root}/sales", f"{root}/rejects", f"{root}/files")
+    file = f"{root}/drops/2025-01-02/1_1.csv"
+    _write(file, [HEADER, "A,x,y,1,10,0,2025-01-01", "short"])
+    run_pos_load(spark, *args)
+    _write(file, [HEADER, "A,x,y,1,10,0,2024-12-31"])
+    run_pos_load(spark, *args)
+    assert [str(r.sale_date) for r in read_sales_table(spark, f"{root}/sales").collect()] == ["2024-12-31"]
+    assert read_till_rejects(spark, f"{root}/rejects").count() == 0
+    _write(file, [HEADER])
+    run_pos_load(spark, *args)
+    assert read_sales_table(spark, f"{root}/sales").count() == 0
+
+
+def test_a_corrected_slice_replaces_all_it_had(spark, scratch):
+    root = os.path.join(scratch, f"slice-{uuid.uuid4().hex[:8]}")
+    # Made-up grader records.
+    targets = [f"{root}/{name}" for name in ("attempts", "rejects", "report", "audit")]
+    fetched = dt.datetime(2025, 1, 3)
+    load = lambda slice_id, *rows: run_attempt_load(spark, spark.createDataFrame(list(rows), RAW), slice_id, *targets)
+    load(1, ("u1", None, "1", "run", "2025-01-01 10:00:00", fetched), (None, None, "1", "run", "2025-01-01", fetched))
+    load(2, ("u2", None, "1", "run", "2025-01-02 10:00:00", fetched))
+    load(1, ("u1", None, "1", "run", "2025-01-02 11:00:00", fetched))
+    assert sorted(r.user_id for r in read_loaded(spark, targets[0]).collect()) == ["u1", "u2"]
+    assert read_loaded(spark, targets[1]).count() == 0
+    assert [(str(r.date), r.total_attempts) for r in read_report(spark, targets[2]).collect()] == [("2025-01-02", 2)]
+    assert {(r.slice_id, r.received) for r in spark.read.parquet(targets[3]).collect()} == {(1, 1), (2, 1)}
+
+
 RAW = "lti_user_id string, passback_params string, is_correct string, attempt_type string, created_at string, fetched_at timestamp_ntz"
 
 
@@ -72,10 +119,10 @@ def test_attempt_streams_count_refetches_once(spark, scratch):
     _raw_batch(spark, day2, src)
     _run(stream_load_attempts(spark, *load_args))
     _run(stream_daily_attempts(spark, *report_args))
-    loaded = spark.read.parquet(f"{root}/attempts")
+    loaded = read_loaded(spark, f"{root}/attempts")
     assert sorted(r.user_id for r in loaded.collect()) == ["u1", "u2", "u3"]
     assert loaded.where(F.col("user_id") == "u1").first().oauth_consumer_key == "k"
-    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+    assert read_loaded(spark, f"{root}/quarantine").count() == 1
     report = {r.date: (r.total_attempts, r.successful_attempts, r.unique_users)
               for r in spark.read.parquet(f"{root}/report").collect()}
     assert report == {dt.date(2025, 1, 1): (2, 1, 2), dt.date(2025, 1, 2): (1, 1, 1)}

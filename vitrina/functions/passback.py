@@ -1,20 +1,11 @@
 """Reading grading-callback parameters sent as a Python dict literal.
 
 The feed sends ``passback_params`` as the text of a Python dict such as
-``{'oauth_consumer_key': 'k1', 'lis_result_sourcedid': None}``.  Spark's JSON
-reader accepts single quotes, so the literal is first split into quoted
-strings and the text between them, and only the text between strings is
-rewritten:
-
-* ``u'...'`` string prefixes are dropped,
-* bare ``None`` / ``True`` / ``False`` become ``null`` / ``true`` / ``false``,
-* a trailing comma before ``}`` or ``]`` is removed,
-
-and then parsed with ``from_json``.  A field is kept only when its value in the
-literal is a string; ``None``, numbers and nested values give null, as does
-text that is null, empty, unreadable or not a dict (``[1]``).  Backslash
-escapes are read as JSON reads them, so Python-only ones (``\\x41``) are not
-decoded, and implicit string concatenation makes the text unreadable.
+``{'oauth_consumer_key': 'k1', 'lis_result_sourcedid': None}``.  The text is cut
+into quoted strings and what stands between them, each part is rewritten as
+JSON, and the result is parsed once.  A field is kept only when the dict itself
+(not one inside it) has a string there.  ``None``, numbers and nested values
+give null, as does text that is null, empty, unreadable or not a dict.
 """
 
 from __future__ import annotations
@@ -27,70 +18,91 @@ from vitrina.functions.let import let
 # The three grading-callback keys, in output order.
 PASSBACK_FIELDS = ("oauth_consumer_key", "lis_result_sourcedid", "lis_outcome_service_url")
 
-# Tokens of a literal, in order: a complete single- or double-quoted string
-# (backslash escapes allowed), a run of characters outside strings, or a stray
-# quote.  Together they cover the whole text.
-_TOKEN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
-
-_SCHEMA = "struct<" + ", ".join(f"{k}: string" for k in PASSBACK_FIELDS) + ">"
-
-# Any token that one of the rewrites below acts on.
-_NEEDS_REWRITE = r"None|True|False|[uU]['\"]|,\s*[}\]]"
-
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _rewrite_code(chunk: Column) -> Column:
-    """Rewrites for text outside strings: Python constants, trailing commas
-    and a ``u`` prefix right before the next string."""
-    chunk = F.regexp_replace(chunk, r"\bNone\b", "null")
-    chunk = F.regexp_replace(chunk, r"\bTrue\b", "true")
-    chunk = F.regexp_replace(chunk, r"\bFalse\b", "false")
-    chunk = F.regexp_replace(chunk, r",\s*(?=[}\]])", "")
-    return F.regexp_replace(chunk, r"(?<![\w])[uU]$", "")
-
-
-def normalise_python_literal(text) -> Column:
-    """Rewrite a Python dict literal into JSON that Spark's reader accepts.
-
-    The text is split into quoted strings and the runs between them, and
-    only the runs are rewritten, so quotes of either kind inside values are
-    never mistaken for string boundaries.  One cheap scan decides whether
-    any rewrite can apply; typical texts have none of the tokens and skip
-    the tokenizing entirely.
+# Parts of a literal, in order: a complete single- or double-quoted string
+# (backslash escapes allowed), text outside strings, or a stray quote.
+# Together they cover the whole text; possessive repeats take any length.
+_PART = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|['"]"""
+
+# Marks that stand for the quotes around a string until neighbours are joined.
+_OPEN, _CLOSE = "\u0001", "\u0002"
+
+# Escapes of Python strings in JSON.  Escaped backslashes come first, so that
+# every backslash left starts an escape of its own.
+_ESCAPES = (
+    (r"\\\\", r"\\u005c"),
+    (r"\\'", "'"),
+    (r'(?<!\\)"', r'\\"'),
+    (r"\\x([0-9a-fA-F]{2})", r"\\u00$1"),
+    (r"\\\n", ""),
+    (r"\\a", r"\\u0007"),
+    (r"\\v", r"\\u000b"),
+    (r'\\(?!["bfnrtu])', r"\\u005c"),
+    (r"\t", r"\\t"),
+)
+
+# Text outside strings: punctuation, numbers, the three constants, and a string
+# prefix at the end.  Anything else makes the literal unreadable.
+_CODE = r"^(?:[\s{}\[\](),:+-]++|(?:None|True|False)\b|\d[\d.]*+(?:[eE][+-]?\d+)?|[uU]$)*+$"
+_REWRITES = (
+    (r"[uU]$", ""),
+    (r"None", "null"),
+    (r"True", "true"),
+    (r"False", "false"),
+    (r"\(", "["),
+    (r"\)", "]"),
+    (r"(\d)\.(?!\d)", "$1.0"),
+    (r",(?=\s*+[}\]])", ""),
+    (r"([{,]\s*+)([+-]?\d[\d.]*+)(\s*+:)", '$1"$2"$3'),
+)
+
+
+def _replace_all(text: Column, pairs) -> Column:
+    for pattern, replacement in pairs:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def _part_as_json(part: Column) -> Column:
+    quoted = (F.length(part) > 1) & (part.startswith("'") | part.startswith('"'))
+    inner = _replace_all(part.substr(F.lit(2), F.length(part) - 2), _ESCAPES)
+    code = F.when(part.rlike(_CODE), _replace_all(part, _REWRITES))
+    return F.when(quoted, F.concat(F.lit(_OPEN), inner, F.lit(_CLOSE))).otherwise(code)
+
+
+def python_literal_as_json(text) -> Column:
+    """The JSON text of a Python literal of dicts, lists, tuples, strings, numbers and constants.
+
+    Null when something else stands outside the strings.  Adjacent strings are
+    joined and trailing commas dropped, as Python does.
     """
-    t = F.trim(_col(text))
-    tokens = F.regexp_extract_all(t, F.lit(_TOKEN), 0)
-    fixed = F.transform(
-        tokens, lambda tok: F.when(tok.startswith("'") | tok.startswith('"'), tok).otherwise(_rewrite_code(tok))
-    )
-    return F.when(t.rlike(_NEEDS_REWRITE), F.array_join(fixed, "")).otherwise(t)
+    text = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\r\n\f"))
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_PART), 0), _part_as_json)
 
+    def joined(parts: Column) -> Column:
+        whole = F.when(~F.exists(parts, lambda p: p.isNull()), F.array_join(parts, ""))
+        return _replace_all(whole, ((f"{_CLOSE}\\s*+{_OPEN}", ""), (f"[{_OPEN}{_CLOSE}]", '"')))
 
-def passback_from_normalised(norm) -> Column:
-    """Struct of the three callback fields from already normalised text."""
-    norm = _col(norm)
-    is_dict = norm.startswith("{") & norm.endswith("}")
-    parsed = F.from_json(norm, _SCHEMA, {
-        "allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE",
-    })
-    fields = []
-    for key in PASSBACK_FIELDS:
-        string_valued = norm.rlike(r"""['"]""" + key + r"""['"]\s*:\s*['"]""")
-        fields.append(F.when(is_dict & string_valued, parsed.getField(key)).alias(key))
-    return F.struct(*fields)
+    return let(parts, joined)
 
 
 def extract_passback(text) -> Column:
     """Struct of the three callback fields read from ``text``.
 
-    The normalised text is bound once per row (a one-element ``transform``
-    acts as a ``let``), so its regular expressions are not re-evaluated for
-    every field that reads it.
+    The parsed value is bound once per row (a one-element ``transform`` acts as
+    a ``let``), so it is not parsed again for every field that reads it.
     """
-    return let(normalise_python_literal(text), passback_from_normalised)
+
+    def fields(parsed: Column) -> Column:
+        # The parser stops after one value; within a list, anything after the dict shows.
+        alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+        found = []
+        for key in PASSBACK_FIELDS:
+            value = F.try_variant_get(parsed, f"$[0].{key}", "variant")
+            is_text = F.schema_of_variant(value) == "STRING"
+            found.append(F.when(alone & is_text, F.try_variant_get(parsed, f"$[0].{key}", "string")).alias(key))
+        return F.struct(*found)
+
+    return let(F.try_parse_json(F.concat(F.lit("["), python_literal_as_json(text), F.lit("]"))), fields)
 
 
 def with_passback_fields(df: DataFrame, text: str = "passback_params") -> DataFrame:

@@ -90,8 +90,8 @@ def store_ranking(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def normalise_payment_type(c="payment_type"):
-    """Trim and lower-case a payment type; null stays null."""
-    return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    """Lower-case a payment type without the white space around it; null stays null."""
+    return F.lower(F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s++|\s++$", ""))
 
 
 def payment_mix(lines: DataFrame) -> DataFrame:

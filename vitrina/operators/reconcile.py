@@ -9,6 +9,7 @@ numbers stay text on both sides, so leading zeros and prefixes survive.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -138,7 +139,7 @@ def reconcile_amounts(reconciled: DataFrame, tolerance="0.01") -> DataFrame:
         F.max("invoice_amount").alias("invoice_amount"),
     )
     diff = (F.col("invoice_amount") - F.col("gross_total")).cast("decimal(38,2)")
-    tol = F.lit(str(tolerance)).cast("decimal(38,2)")
+    tol = F.lit(Decimal(str(tolerance)))
     status = (
         F.when(F.col("invoice_amount").isNull() | F.col("gross_total").isNull(), F.lit("no_amount"))
         .when(F.abs(diff) <= tol, F.lit("ok"))

@@ -84,11 +84,12 @@ def load_attempt_slice(spark: SparkSession, raw: DataFrame, batch_id: int,
     """Load one slice (or micro-batch) of raw records into the attempts and
     quarantine tables, skipping records that earlier slices loaded.
 
-    ``batch_id`` orders slices; rows are written to partitions keyed by it,
-    so loading the same slice again replaces exactly its own rows, and the
-    anti-join against earlier slices is restricted to the ``created_date``
-    partitions the slice touches.
+    ``batch_id`` orders slices and is the partition of both tables, so loading
+    a slice again replaces all of its rows, also where none are left.  Rows are
+    sorted by ``created_date``, and only row groups with dates of this slice
+    are read to find records that earlier slices have.
     """
+    replaced = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
     records = attempts.distinct_records(raw).select(
         "*", attempts.record_key().alias("record_key"), attempts.missing_fields().alias("missing")
     ).persist()
@@ -101,21 +102,33 @@ def load_attempt_slice(spark: SparkSession, raw: DataFrame, batch_id: int,
         if table_exists(spark, attempts_target):
             # The dates a batch touches: one value per calendar day.
             dates = [r[0] for r in flat.select("created_date").distinct().collect()]
-            earlier = spark.read.parquet(attempts_target).where(
+            earlier = read_loaded(spark, attempts_target).where(
                 F.col("created_date").isin(dates) & (F.col("batch_id") < batch_id)
             ).select("record_key")
             flat = flat.join(earlier, "record_key", "left_anti")
-        write_partitions(flat.withColumn("batch_id", F.lit(batch_id)), attempts_target,
-                         ["created_date", "batch_id"])
+        write_partitions(flat.withColumn("batch_id", F.lit(batch_id)), attempts_target, ["batch_id"],
+                         sort_within=["created_date"], replaced=replaced)
         quarantine = rejected.select(*attempts.RECORD_COLUMNS, "fetched_at", "missing", "record_key")
         if table_exists(spark, quarantine_target):
-            earlier_q = spark.read.parquet(quarantine_target).where(F.col("batch_id") < batch_id).select("record_key")
+            earlier_q = read_loaded(spark, quarantine_target).where(F.col("batch_id") < batch_id).select("record_key")
             quarantine = quarantine.join(earlier_q, "record_key", "left_anti")
-        write_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine_target, ["batch_id"])
+        write_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine_target, ["batch_id"],
+                         replaced=replaced)
     finally:
         records.unpersist()
 
 
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The attempts or quarantine table written by :func:`load_attempt_slice`."""
+    # Markers of replaced partitions have no key.
+    return spark.read.parquet(path).where(F.col("record_key").isNotNull())
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The daily report written by :func:`run_attempt_load`."""
+    return spark.read.parquet(path).where(F.col("total_attempts").isNotNull())
+
+
 def run_attempt_load(spark: SparkSession, raw: DataFrame, slice_id: int, attempts_target: str,
                      quarantine_target: str, report_target: str, audit_target: str, sender=None) -> DataFrame:
     """Load one landed slice end to end and return its audit.
@@ -124,19 +137,28 @@ def run_attempt_load(spark: SparkSession, raw: DataFrame, slice_id: int, attempt
     quarantine with the missing fields named); rebuild the daily report rows
     of the days the slice touched from the loaded table; send those days'
     JSON objects through ``sender`` when given; write the per-fetch-day
-    audit.  Every write replaces only the partitions of this slice or of the
-    days it touched, so rerunning a slice is safe.
+    audit, kept for each slice.  Every write replaces only the partitions of
+    this slice or of the days it touches or touched before, so rerunning a
+    slice is safe.
     """
+
+    def own_days() -> set:
+        if not table_exists(spark, attempts_target):
+            return set()
+        own = read_loaded(spark, attempts_target).where(F.col("batch_id") == slice_id)
+        return {r[0] for r in own.select("created_date").distinct().collect()}
+
+    days = own_days()
     load_attempt_slice(spark, raw, slice_id, attempts_target, quarantine_target)
-    loaded = spark.read.parquet(attempts_target)
-    days = [r[0] for r in loaded.where(F.col("batch_id") == slice_id).select("created_date").distinct().collect()]
-    report = attempts.daily_attempt_report(loaded.where(F.col("created_date").isin(days)))
-    write_partitions(report, report_target, ["date"])
-    if sender is not None:
-        publish_json_rows(attempts.report_json(spark.read.parquet(report_target).where(F.col("date").isin(days))),
+    days = sorted(days | own_days())
+    report = attempts.daily_attempt_report(read_loaded(spark, attempts_target).where(F.col("created_date").isin(days)))
+    write_partitions(report, report_target, ["date"],
+                     replaced=spark.createDataFrame([(day,) for day in days], "date date"))
+    if sender is not None and days:
+        publish_json_rows(attempts.report_json(read_report(spark, report_target).where(F.col("date").isin(days))),
                           sender, key="date")
     audit = attempts.attempt_load_audit(raw)
-    write_partitions(audit, audit_target, ["fetch_date"])
+    write_partitions(audit.withColumn("slice_id", F.lit(slice_id)), audit_target, ["slice_id"])
     return audit
 
 

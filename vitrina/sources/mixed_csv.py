@@ -85,7 +85,7 @@ def bind_by_position(decoded: DataFrame, names: Sequence[str], sep: str = ";") -
 
     Each file's header must have exactly ``len(names)`` fields; files with
     another width make the job fail with their names.  ``row_no`` is the
-    1-based data row; empty fields are null.
+    1-based data row; fields that are empty or that a short row lacks are null.
     """
     fields = split_csv_line("line", sep)
     with_fields = decoded.select("file_name", "file_encoding", "line_no", fields.alias("_f"))
@@ -97,7 +97,7 @@ def bind_by_position(decoded: DataFrame, names: Sequence[str], sep: str = ";") -
     rows = with_fields.where(F.col("line_no") > 0)
     return rows.select(
         F.col("file_name").alias("source_file"), "file_encoding", F.col("line_no").alias("row_no"),
-        *[_empty_to_null(F.element_at("_f", i + 1)).alias(n) for i, n in enumerate(names)],
+        *[_empty_to_null(F.get("_f", F.lit(i))).alias(n) for i, n in enumerate(names)],
     )
 
 

@@ -7,9 +7,12 @@ is therefore loaded again as its own file.  Each micro-batch runs the batch
 rules (gate, header binding, typed checks) on the lines of the files that
 arrived, and writes:
 
-* accepted rows to the sales table, partitioned by ``sale_date`` and
-  ``delivery`` -- a replayed batch overwrites the same partitions;
-* rejected rows and file statuses, partitioned by ``delivery``.
+* accepted rows to the sales table,
+* rejected rows and file statuses to tables of their own.
+
+All three are partitioned by ``delivery`` and micro-batch.  So the files of one
+delivery can arrive in several batches, and a replayed batch replaces only what
+it wrote before.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def stream_pos_drop(spark: SparkSession, drop_root: str, sales_target: str, reje
         try:
             if df.isEmpty():
                 return
-            load_till_lines(drop_lines(df), sales_target, rejects_target, files_target)
+            load_till_lines(drop_lines(df), sales_target, rejects_target, files_target, part=batch_id)
         finally:
             df.unpersist()
 
