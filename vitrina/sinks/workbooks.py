@@ -3,8 +3,8 @@
 ``write_reports_by_key`` writes one workbook per key value -- e.g. one
 reconciliation report per pharmacy input file -- from a grouped Pandas
 function, so files are written in parallel and only a manifest (one row per
-file) comes back.  A workbook sheet holds at most 1,048,576 rows; that bound
-is checked with a count per key before any group is gathered into a task.
+file) comes back.  A workbook sheet holds at most 1,048,576 rows, which bounds
+what is gathered for one file.
 ``write_workbooks`` writes every partition of a DataFrame as its own
 workbook(s), for exports that need no grouping.
 """
@@ -14,9 +14,10 @@ from __future__ import annotations
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.session import checkpoint_root
 from vitrina.sources.fileio import write_bytes
 from vitrina.sources.xlsx_format import write_workbook
 
@@ -30,10 +31,14 @@ def _cell_values(pdf: pd.DataFrame):
 
 
 def write_reports_by_key(df: DataFrame, key: str, target: str, file_name: Callable[[str], str],
-                         columns: Sequence[tuple], order_by: Sequence = ()) -> DataFrame:
+                         columns: Sequence[tuple], order_by: Sequence = (),
+                         sheet_rows: int = SHEET_ROW_LIMIT) -> DataFrame:
     """One workbook per distinct ``key`` under ``target``; returns a manifest
     ``(key, report_name, rows)``.
 
+    The reports are written when this returns.  A key with more rows than a
+    sheet holds goes on in a second workbook, numbered in its name, and so on.
+
     ``columns`` lists ``(column, header)`` pairs in output order;
     ``file_name(key_value)`` gives the report's path relative to ``target``;
     ``order_by`` are column expressions sorting rows inside a report (they
@@ -43,26 +48,25 @@ def write_reports_by_key(df: DataFrame, key: str, target: str, file_name: Callab
     headers = [h for _, h in columns]
     order_cols = [f"_o{i}" for i in range(len(order_by))]
     prepared = df.select(F.col(key).alias("_key"), *cols, *[o.alias(n) for o, n in zip(order_by, order_cols)])
-    # Prove the bound before grouping: a key with more rows than a sheet
-    # holds fails here, from a count, instead of after its rows are gathered.
-    oversized = (
-        prepared.groupBy("_key").count().where(F.col("count") >= SHEET_ROW_LIMIT).limit(5).collect()
-    )
-    if oversized:
-        raise ValueError("more rows than one worksheet holds: " + ", ".join(f"{r[0]} ({r[1]})" for r in oversized))
+    place = F.row_number().over(Window.partitionBy("_key").orderBy(*[F.asc_nulls_last(c) for c in order_cols or ["_key"]]))
+    prepared = prepared.withColumn("_book", F.floor((place - 1) / (sheet_rows - 1)))
     root = target.rstrip("/")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf["_key"].iloc[0]
+        k, book = pdf["_key"].iloc[0], int(pdf["_book"].iloc[0])
         if order_cols:
             pdf = pdf.sort_values(order_cols, kind="stable", na_position="last")
         name = file_name(k)
+        if book:
+            stem, dot, ending = name.rpartition(".")
+            name = f"{stem} ({book + 1}){dot}{ending}"
         write_bytes(f"{root}/{name}", write_workbook(_cell_values(pdf[cols]), header=headers))
         return pd.DataFrame({key: [k], "report_name": [name], "rows": [len(pdf)]})
 
-    return prepared.groupBy("_key").applyInPandas(
+    checkpoint_root(df.sparkSession)
+    return prepared.groupBy("_key", "_book").applyInPandas(
         write, f"{key} string, report_name string, rows long"
-    )
+    ).checkpoint()
 
 
 def write_workbooks(df: DataFrame, target: str, prefix: str = "part",
