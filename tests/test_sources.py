@@ -4,7 +4,7 @@ import os
 import uuid
 
 from vitrina.operators.shaping import order_by_measure, project_columns, union_extracts
-from vitrina.sources.mixed_csv import bind_by_position, decode_lines, scan_csv_folder, scan_raw_lines
+from vitrina.sources.mixed_csv import read_by_position, scan_csv_folder
 
 
 def _folder(scratch):
@@ -39,17 +39,29 @@ def test_positional_binding_rejects_other_widths(spark, scratch):
     root = _folder(scratch)
     with open(os.path.join(root, "ok.csv"), "w", encoding="utf-8") as fh:
         fh.write("x;y\n1;2\n")
-    df = bind_by_position(decode_lines(scan_raw_lines(spark, root)), ["first", "second"])
+    df = read_by_position(spark, root, ["first", "second"])
     assert [(r.row_no, r.first, r.second) for r in df.collect()] == [(1, "1", "2")]
     with open(os.path.join(root, "bad.csv"), "w", encoding="utf-8") as fh:
         fh.write("x;y;z\n1;2;3\n")
     try:
-        bind_by_position(decode_lines(scan_raw_lines(spark, root)), ["first", "second"])
+        read_by_position(spark, root, ["first", "second"])
         raise AssertionError("a three-column file must be refused")
     except ValueError as exc:
         assert "bad.csv" in str(exc)
 
 
+def test_line_breaks_stay_inside_quoted_fields(spark, scratch):
+    root = _folder(scratch)
+    text = 'x;y\n"Ромашка\n""и\n\nКо""";2\n3\n;" 4;"\n'
+    for name, encoding in (("a.csv", "utf-8"), ("b.csv", "cp1251")):
+        with open(os.path.join(root, name), "w", encoding=encoding, newline="") as fh:
+            fh.write(text)
+    rows = read_by_position(spark, root, ["first", "second"]).orderBy("source_file", "row_no").collect()
+    fields = [(1, 'Ромашка\n"и\n\nКо"', "2"), (2, "3", None), (3, None, " 4;")]
+    assert [tuple(r) for r in rows] == [
+        (name, encoding, *f) for name, encoding in (("a.csv", "utf-8"), ("b.csv", "cp1251")) for f in fields]
+
+
 def test_repeated_header_keeps_first_column(spark, scratch):
     root = _folder(scratch)
     with open(os.path.join(root, "d.csv"), "w", encoding="utf-8") as fh:

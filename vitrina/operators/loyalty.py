@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vitrina.session import checkpoint_root
 from vitrina.functions.dates import as_date, day_range
 from vitrina.functions.money import line_revenue, money_sum, ratio
+from vitrina.operators.joins import balanced_join
 from vitrina.operators.pareto import running_total_ranged
 from vitrina.operators.periods import fill_periods
 
@@ -297,6 +298,44 @@ def membership_correlation(lines: DataFrame) -> DataFrame:
     return agg.select("receipts", corr.alias("correlation"))
 
 
+def card_retention(lines: DataFrame) -> DataFrame:
+    """How many cards of each cohort keep buying, month after month.
+
+    A card's cohort is the month of its first purchase.  Each cohort has one
+    row per month up to the last month with any purchase, also where it bought
+    nothing: active cards and their share, receipts, revenue and mean receipt.
+    """
+    month = F.trunc(F.to_date("accepted_at"), "month")
+    bought = lines.where(F.col("card_id").isNotNull()).select(
+        "card_id", "order_id", month.alias("month"), line_revenue().alias("revenue"))
+    first = bought.groupBy("card_id").agg(F.min("month").alias("cohort_month"))
+    monthly = balanced_join(bought, first, ["card_id"], ["card_id"]).groupBy("cohort_month", "month").agg(
+        F.count_distinct("card_id").alias("active_cards"),
+        F.count_distinct("order_id").alias("receipts"),
+        money_sum("revenue").alias("revenue"),
+    )
+    # From here on there is at most one row per pair of months.
+    found = F.struct("active_cards", "receipts", "revenue")
+    cohorts = monthly.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", found))).alias("months"), F.max("month").alias("last"),
+    ).withColumn("last", F.max("last").over(Window.partitionBy()))
+    rows = cohorts.select(
+        "cohort_month", "months", F.posexplode(F.expr("sequence(cohort_month, last, interval 1 month)")).alias("n", "month"))
+    now = F.col("months")[F.col("month")]
+    rows = rows.select(
+        "cohort_month",
+        F.col("n").alias("months_since"),
+        F.col("months")[F.col("cohort_month")]["active_cards"].alias("cards"),
+        F.coalesce(now["active_cards"], F.lit(0)).alias("active_cards"),
+        F.coalesce(now["receipts"], F.lit(0)).alias("receipts"),
+        F.coalesce(now["revenue"], F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+    return rows.select(
+        "cohort_month", "months_since", "cards", "active_cards", ratio("active_cards", "cards").alias("retention"),
+        "receipts", "revenue", ratio("revenue", "receipts").alias("average_receipt"),
+    )
+
+
 def cardholder_kmeans_segments(lines: DataFrame, as_of, k: int = 4, seed: int = 42,
                                max_iter: int = 20) -> DataFrame:
     """Cluster cards on standardised recency, frequency and spend.

@@ -12,12 +12,12 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import format_date, parse_day_first
 from vitrina.functions.money import money_sum, parse_amount_text
-from vitrina.functions.text import date_mismatch_flag, invoice_lookup_key
+from vitrina.functions.text import SUPPLIER_SUFFIX, date_mismatch_flag, invoice_lookup_key
 from vitrina.operators.joins import balanced_join
 
 # Register document types that are invoices or waybills: invoice, two kinds
@@ -198,3 +198,43 @@ def invoice_date_lag(deliveries: DataFrame, register: DataFrame,
         F.max(F.abs(lag)).alias("max_abs_lag_days"),
         F.count_if(lag > 0).alias("invoiced_later"),
     )
+
+
+def reconciliation_worklist(deliveries: DataFrame, register: DataFrame,
+                            kept_types: Sequence[str] = KEPT_DOC_TYPES) -> DataFrame:
+    """What the reconciliation leaves open: waybills without an invoice and
+    invoices without goods, each with its likely counterparts.
+
+    A counterpart is an open item of the other side with the same party,
+    whatever its case and surrounding white space, and the same number, with
+    or without the supplier suffix.  One is suggested when all have the same
+    number.  An item without a party or number has none.
+    """
+    waybills = deliveries.groupBy("supplier", "waybill_number").agg(F.count("*").alias("lines")).select(
+        "*", invoice_lookup_key().alias("key"))
+    invoices = clean_register(register, kept_types).select("doc_number", "counterparty")
+    both = waybills.join(invoices, F.col("key") == F.col("doc_number"), "full_outer")
+    is_waybill = F.col("lines").isNotNull()
+    items = both.where(F.col("lines").isNull() | F.col("doc_number").isNull()).select(
+        F.when(is_waybill, "waybill").otherwise("invoice").alias("side"),
+        F.when(is_waybill, F.col("supplier")).otherwise(F.col("counterparty")).alias("party"),
+        F.when(is_waybill, F.col("waybill_number")).otherwise(F.col("doc_number")).alias("number"),
+        F.coalesce("lines", F.lit(0)).alias("lines"),
+    )
+    party = F.lower(F.regexp_replace("party", r"(?U)^\s++|\s++$", ""))
+    number = F.when(F.endswith("number", F.lit(SUPPLIER_SUFFIX)),
+                    F.left("number", F.length("number") - len(SUPPLIER_SUFFIX))).otherwise(F.col("number"))
+    # Items alike differ only in spelling, so groups are small; those that
+    # can't have a counterpart are spread by their own values.
+    alone = F.when(party.isNull() | number.isNull(), F.xxhash64("side", "party", "number"))
+    alike = Window.partitionBy(party, number, alone)
+
+    def across(aggregate) -> Column:
+        waybill, invoice = (aggregate(F.when(F.col("side") == side, F.col("number"))).over(alike)
+                            for side in ("waybill", "invoice"))
+        return F.when(F.col("side") == "waybill", invoice).otherwise(waybill)
+
+    first, last = across(F.min), across(F.max)
+    candidates = F.when(party.isNull() | number.isNull(), F.lit(0)).otherwise(across(F.count))
+    return items.select("side", "party", "number", "lines", candidates.cast("long").alias("candidates"),
+                        F.when((candidates > 0) & (first == last), first).alias("suggested_number"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import attempts
 from vitrina.session import read_table
-from vitrina.sinks.tables import write_partitions
+from vitrina.sinks.jdbc import write_jdbc
 from vitrina.sinks.senders import publish_json_rows
+from vitrina.sinks.tables import write_partitions
 from vitrina.sources.attempts_api import read_attempt_feed
 
 
@@ -124,6 +125,13 @@ def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("record_key").isNotNull())
 
 
+def append_attempts(spark: SparkSession, attempts_target: str, slice_id: int, url: str, table: str,
+                    properties: dict | None = None) -> None:
+    """Append what one slice loaded to a database table with the seven attempt columns."""
+    loaded = read_loaded(spark, attempts_target).where(F.col("batch_id") == slice_id)
+    write_jdbc(loaded.select(*attempts.ATTEMPT_COLUMNS), url, table, properties)
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The daily report written by :func:`run_attempt_load`."""
     return spark.read.parquet(path).where(F.col("total_attempts").isNotNull())

@@ -61,6 +61,11 @@ def membership_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.membership_correlation(_lines(spark, folder))
 
 
+def card_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active cards, receipts and revenue of each monthly cohort of cards."""
+    return loyalty.card_retention(_lines(spark, folder))
+
+
 def cardholder_kmeans_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
     """k-means segments of cards on standardised recency, frequency and spend."""
     return loyalty.cardholder_kmeans_segments(_lines(spark, folder), as_of, k)
@@ -170,3 +175,19 @@ SELECT CAST(count(*) AS BIGINT) AS receipts,
             THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS correlation
 FROM r
 """
+
+CARD_RETENTION_SQL = """
+WITH bought AS (SELECT card_id, order_id, CAST(date_trunc('month', accepted_at) AS DATE) AS month, price * quantity AS revenue
+                FROM order_lines WHERE card_id IS NOT NULL),
+first AS (SELECT card_id, min(month) AS cohort_month FROM bought GROUP BY 1),
+cohorts AS (SELECT cohort_month, count(*) AS cards FROM first GROUP BY 1),
+months AS (SELECT cohort_month, cards, CAST(unnest(generate_series(
+             cohort_month, (SELECT max(month) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS month FROM cohorts),
+active AS (SELECT cohort_month, month, count(DISTINCT card_id) AS active_cards, count(DISTINCT order_id) AS receipts,
+                  sum(revenue) AS revenue FROM bought JOIN first USING (card_id) GROUP BY 1, 2)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cards,
+       coalesce(active_cards, 0) AS active_cards, CAST(coalesce(active_cards, 0) AS DOUBLE) / cards AS retention,
+       coalesce(receipts, 0) AS receipts, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(revenue AS DOUBLE) / receipts AS average_receipt
+FROM months LEFT JOIN active USING (cohort_month, month)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import reconcile
 from vitrina.session import read_table, scratch_path
 from vitrina.sinks.workbooks import write_reports_by_key
-from vitrina.sources.mixed_csv import bind_by_header, bind_by_position, decode_lines, scan_raw_lines
+from vitrina.sources.mixed_csv import bind_by_header, decode_lines, read_by_position, scan_raw_lines
 
 DEFAULT_TOLERANCE = "0.01"
 
@@ -49,6 +49,12 @@ def invoice_date_lag(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.invoice_date_lag(read_table(spark, folder, "deliveries"), read_table(spark, folder, "doc_register"))
 
 
+def reconciliation_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Waybills without invoice and invoices without goods, with likely counterparts."""
+    return reconcile.reconciliation_worklist(
+        read_table(spark, folder, "deliveries"), read_table(spark, folder, "doc_register"))
+
+
 def supplier_mismatch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation outcome per supplier."""
     return reconcile.supplier_mismatch_summary(_reconciled(spark, folder))
@@ -137,6 +143,21 @@ SELECT source_file, supplier, waybill_number, any_value(lookup_key) AS lookup_ke
 FROM reconciled WHERE invoice_number IS NULL GROUP BY 1, 2, 3
 """
 
+RECONCILIATION_WORKLIST_SQL = _RECONCILED + """
+, items AS (
+  SELECT 'waybill' AS side, supplier AS party, waybill_number AS number, count(*) AS lines
+  FROM reconciled WHERE invoice_number IS NULL GROUP BY supplier, waybill_number
+  UNION ALL
+  SELECT 'invoice', counterparty, doc_number, 0 FROM clean
+  WHERE doc_number NOT IN (SELECT invoice_number FROM reconciled WHERE invoice_number IS NOT NULL)),
+keyed_items AS (
+  SELECT *, lower(regexp_replace(party, '^\\s+|\\s+$', '', 'g')) AS p, regexp_replace(number, '/15$', '') AS n FROM items)
+SELECT i.side, i.party, i.number, i.lines, count(o.side) AS candidates,
+       CASE WHEN count(DISTINCT o.number) = 1 THEN min(o.number) END AS suggested_number
+FROM keyed_items i LEFT JOIN keyed_items o ON o.side <> i.side AND o.p = i.p AND o.n = i.n
+GROUP BY i.side, i.party, i.number, i.lines
+"""
+
 SUPPLIER_MISMATCH_SUMMARY_SQL = _RECONCILED + """
 SELECT supplier, CAST(count(*) AS BIGINT) AS lines, CAST(count(invoice_number) AS BIGINT) AS matched,
        CAST(count(*) - count(invoice_number) AS BIGINT) AS unmatched,
@@ -185,8 +206,9 @@ def write_reconciliation_reports(spark: SparkSession, folder: str, run_date=None
 def read_register_files(spark: SparkSession, path: str) -> DataFrame:
     """Register CSV exports (``;``-separated, cp1251 or UTF-8 per file),
     stacked and bound to the 30 register columns by position, with
-    ``source_file``, detected ``file_encoding`` and 1-based ``row_no``."""
-    return bind_by_position(decode_lines(scan_raw_lines(spark, path)), reconcile.REGISTER_COLUMNS)
+    ``source_file``, detected ``file_encoding`` and 1-based ``row_no``.  Line
+    breaks inside quoted fields are kept."""
+    return read_by_position(spark, path, reconcile.REGISTER_COLUMNS)
 
 
 def read_pharmacy_files(spark: SparkSession, path: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.csvtext import split_csv_line
+from vitrina.operators.joins import balanced_join
 from vitrina.session import checkpoint_root
-from vitrina.sources.linefiles import number_lines, split_path
+from vitrina.sources.linefiles import decoded_path, number_lines, split_path
 
 # The 128 upper-half byte values 0x80-0xFF as Latin-1 characters, and the
 # characters the same bytes stand for in cp1251, both derived from Python's
@@ -53,6 +54,12 @@ def scan_raw_lines(spark: SparkSession, path: str, glob: str = CSV_GLOB) -> Data
     return split_path(number_lines(lineage))
 
 
+def _decoded(latin1: str, is_utf8: Column) -> Column:
+    """Text from a column that holds a file's bytes as Latin-1 characters."""
+    return F.when(is_utf8, F.decode(F.encode(latin1, "ISO-8859-1"), "UTF-8")).otherwise(
+        F.translate(latin1, LATIN1_UPPER, CP1251_UPPER))
+
+
 def decode_lines(raw_lines: DataFrame, encoding: str = "auto") -> DataFrame:
     """Decode each file's lines, detecting its encoding unless one is given.
 
@@ -69,10 +76,8 @@ def decode_lines(raw_lines: DataFrame, encoding: str = "auto") -> DataFrame:
         per_file = raw_lines.groupBy("file_path").agg(
             F.bool_and(F.is_valid_utf8(as_bytes)).alias("_utf8")
         ).select("file_path", F.when(F.col("_utf8"), F.lit("utf-8")).otherwise(F.lit("cp1251")).alias("file_encoding"))
-        joined = raw_lines.join(per_file, "file_path")
-    decoded = F.when(F.col("file_encoding") == "utf-8", F.decode(as_bytes, "UTF-8")).otherwise(
-        F.translate("line", LATIN1_UPPER, CP1251_UPPER)
-    )
+        joined = balanced_join(raw_lines, per_file, ["file_path"], ["file_path"])
+    decoded = _decoded("line", F.col("file_encoding") == "utf-8")
     return joined.select("file_path", "folder", "file_name", "line_no", "file_encoding", decoded.alias("line"))
 
 
@@ -80,24 +85,35 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def bind_by_position(decoded: DataFrame, names: Sequence[str], sep: str = ";") -> DataFrame:
-    """Data rows with fields bound to ``names`` by position.
+def read_by_position(spark: SparkSession, path: str, names: Sequence[str], sep: str = ";",
+                     glob: str = CSV_GLOB) -> DataFrame:
+    """Records of every matching file with fields bound to ``names`` by position.
 
-    Each file's header must have exactly ``len(names)`` fields; files with
-    another width make the job fail with their names.  ``row_no`` is the
-    1-based data row; fields that are empty or that a short row lacks are null.
+    A line break inside quotes belongs to its field, so a file is read by one
+    task, record by record; later steps are spread again.  Each file's header
+    must have exactly ``len(names)`` fields; files with another width make the
+    job fail with their names.  ``row_no`` is the 1-based data record; fields
+    that are empty or that a short record lacks are null.
     """
-    fields = split_csv_line("line", sep)
-    with_fields = decoded.select("file_name", "file_encoding", "line_no", fields.alias("_f"))
-    widths = with_fields.where(F.col("line_no") == 0).where(F.size("_f") != len(names)).select(
-        "file_name", F.size("_f").alias("width")
-    ).limit(20).collect()
-    if widths:
-        raise ValueError(f"expected {len(names)} header columns: " + ", ".join(f"{r[0]} has {r[1]}" for r in widths))
-    rows = with_fields.where(F.col("line_no") > 0)
-    return rows.select(
-        F.col("file_name").alias("source_file"), "file_encoding", F.col("line_no").alias("row_no"),
-        *[_empty_to_null(F.get("_f", F.lit(i))).alias(n) for i, n in enumerate(names)],
+    checkpoint_root(spark)
+    # A record with another number of fields also fills the last column.
+    schema = ", ".join(f"`{n}` string" for n in (*names, "_misfit"))
+    records = spark.read.schema(schema).csv(
+        path, sep=sep, quote='"', escape='"', encoding="ISO-8859-1", multiLine=True, header=False,
+        mode="PERMISSIVE", columnNameOfCorruptRecord="_misfit", pathGlobFilter=glob,
+    ).select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_id")).checkpoint()
+    as_bytes = F.encode(F.concat_ws("\n", *names), "ISO-8859-1")
+    files = records.groupBy("_path").agg(F.min("_id").alias("_first"), F.bool_and(F.is_valid_utf8(as_bytes)).alias("_utf8"))
+    rows = balanced_join(records, files, ["_path"], ["_path"], salt_by=["_id"]).withColumn(
+        "source_file", F.element_at(F.split(decoded_path("_path"), "/"), -1))
+    is_header = F.col("_id") == F.col("_first")
+    misfits = rows.where(is_header & F.col("_misfit").isNotNull()).select("source_file").limit(20).collect()
+    if misfits:
+        raise ValueError(f"expected {len(names)} header columns in " + ", ".join(r[0] for r in misfits))
+    return rows.where(~is_header).select(
+        "source_file", F.when(F.col("_utf8"), "utf-8").otherwise("cp1251").alias("file_encoding"),
+        (F.col("_id") - F.col("_first")).cast("int").alias("row_no"),
+        *[_empty_to_null(_decoded(n, F.col("_utf8"))).alias(n) for n in names],
     )
 
 
@@ -115,7 +131,7 @@ def bind_by_header(decoded: DataFrame, mapping: Sequence[tuple], sep: str = ";")
         *[F.coalesce(F.array_position("_f", F.lit(h)), F.lit(0)).cast("int").alias(f"_p{i}")
           for i, (h, _) in enumerate(mapping)],
     )
-    joined = lines.where(F.col("line_no") > 0).join(headers, "file_path")
+    joined = balanced_join(lines.where(F.col("line_no") > 0), headers, ["file_path"], ["file_path"])
 
     def bind(i: int) -> Column:
         p = F.col(f"_p{i}")
@@ -134,7 +150,7 @@ def bind_as_map(decoded: DataFrame, sep: str = ";") -> DataFrame:
     fields = split_csv_line("line", sep)
     lines = decoded.select("file_path", "file_name", "file_encoding", "line_no", fields.alias("_f"))
     headers = lines.where(F.col("line_no") == 0).select("file_path", F.col("_f").alias("_h"))
-    joined = lines.where(F.col("line_no") > 0).join(headers, "file_path")
+    joined = balanced_join(lines.where(F.col("line_no") > 0), headers, ["file_path"], ["file_path"])
     width = F.least(F.size("_h"), F.size("_f"))
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
