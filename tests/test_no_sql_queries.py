@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
 from vitrina.functions.passback import PASSBACK_FIELDS
-from vitrina.plans import attempts, loyalty
+from vitrina.plans import attempts, loyalty, retail
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -78,3 +78,14 @@ def test_kmeans_assigns_nearest_centre(spark, data_root):
     nearest = np.array(labels)[d.argmin(axis=1)]
     # Lloyd's algorithm has converged when each card sits with its nearest centroid.
     assert (nearest == seg).mean() > 0.98
+
+
+def test_retail_run_writes_what_each_report_returns(spark, sf01):
+    manifest = {r.report: r for r in retail.retail_analysis_run(spark, sf01).collect()}
+    assert set(manifest) == {"sales_by_category", "sales_by_subcategory", "average_receipt", "promo_share",
+                             "margin_by_category", "abc_matrix"}
+    for name, entry in manifest.items():
+        written, direct = spark.read.parquet(entry.path), getattr(retail, name)(spark, sf01)
+        assert written.columns == direct.columns
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, direct.collect())), name
+        assert entry.rows == written.count()

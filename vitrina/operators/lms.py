@@ -9,11 +9,14 @@ steps, questions); only answers grow with use.
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.money import ratio
+from vitrina.operators.joins import balanced_join
+
 # (table, key column) for every primary key checked.
 PRIMARY_KEYS = (
     ("lms_chapter_links", "id"),
@@ -113,13 +116,16 @@ def resolve_step_content(steps: DataFrame, content: DataFrame) -> DataFrame:
     )
 
 
-def grade_answers(answers: DataFrame, options: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each answer graded by its option's flag or by exact text equality."""
+def grade_answers(answers: DataFrame, options: DataFrame, questions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each answer graded by its option's flag or by exact text equality.
+
+    ``keep`` names further columns of ``answers`` to return.
+    """
     o = options.select(
         F.col("id").alias("_opt_id"), F.col("question_id").alias("_opt_q"), F.col("is_correct").alias("_opt_ok")
     )
     q = questions.select(F.col("id").alias("_q_id"), "correct_answer_text")
-    a = answers.select("id", "user_id", "question_id", "answer_text", "answer_option_id")
+    a = answers.select("id", "user_id", "question_id", "answer_text", "answer_option_id", *keep)
     j = a.join(o, a.answer_option_id == o._opt_id, "left").join(q, a.question_id == q._q_id, "left")
     has_option = F.col("answer_option_id").isNotNull()
     graded_by = (
@@ -130,7 +136,7 @@ def grade_answers(answers: DataFrame, options: DataFrame, questions: DataFrame)
         F.when(has_option, F.when(F.col("_opt_q") == F.col("question_id"), F.col("_opt_ok")))
         .when(F.col("correct_answer_text").isNotNull(), F.col("answer_text") == F.col("correct_answer_text"))
     )
-    return j.select("id", "user_id", "question_id", graded_by.alias("graded_by"), is_correct.alias("is_correct"))
+    return j.select("id", "user_id", "question_id", graded_by.alias("graded_by"), is_correct.alias("is_correct"), *keep)
 
 
 def question_stats(graded: DataFrame) -> DataFrame:
@@ -159,3 +165,26 @@ def user_test_scores(graded: DataFrame, questions: DataFrame) -> DataFrame:
         "user_id", "test_id", "answered", "solved",
         F.try_divide(F.col("solved").cast("double"), F.col("answered").cast("double")).alias("score"),
     )
+
+
+def learner_course_progress(graded: DataFrame, outline: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per learner and course: test steps answered and solved, the furthest one and the last activity.
+
+    ``graded`` is :func:`grade_answers` output with ``answered_at``.  An answer
+    counts for every test step, in every course, that asks its question.
+    """
+    asked = resolved.where((F.col("status") == "ok") & F.col("test_question_id").isNotNull()).select(
+        "step_id", F.col("test_question_id").alias("question_id"))
+    # Catalogue rows only, so a course's window is small.
+    tests = outline.join(asked, "step_id").select(
+        "course_id", "question_id", "position", F.count("*").over(Window.partitionBy("course_id")).alias("test_steps"))
+    answered = graded.groupBy("user_id", "question_id").agg(
+        F.coalesce(F.bool_or("is_correct"), F.lit(False)).alias("solved"), F.max("answered_at").alias("last_answer_at"))
+    agg = balanced_join(answered, tests, ["question_id"], ["question_id"]).groupBy("user_id", "course_id", "test_steps").agg(
+        F.count("*").alias("answered_steps"),
+        F.count_if("solved").alias("solved_steps"),
+        F.max("position").alias("furthest_position"),
+        F.max("last_answer_at").alias("last_answer_at"),
+    )
+    return agg.select("user_id", "course_id", "test_steps", "answered_steps", "solved_steps",
+                      ratio("solved_steps", "test_steps").alias("progress"), "furthest_position", "last_answer_at")

@@ -56,6 +56,19 @@ def enrich_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def promo_subcategory_totals(enriched: DataFrame) -> DataFrame:
+    """Summed units, revenue and margin per subcategory and promo flag.
+
+    The category, promo and ABC reports only add these up, so they give the
+    same from this small table as from the enriched lines.
+    """
+    return enriched.groupBy("level1", "level2", "is_promo").agg(
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        money_sum("revenue").alias("revenue"),
+        money_sum("margin").alias("margin"),
+    )
+
+
 def _position(order_cols, name: str = "position", as_long: bool = False):
     # Only used on small, already aggregated tables (categories,
     # subcategories); row order there is bounded by the catalogue size.

@@ -62,6 +62,11 @@ def attempt_quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.attempt_quarantine_by_reason(_raw(spark, folder))
 
 
+def exercise_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """Who solves each week's assignment, and after how many tries."""
+    return attempts.exercise_difficulty(load_attempts(spark, folder))
+
+
 def publish_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """JSON payload per report day (the rows a sender would deliver)."""
     return attempts.report_json(daily_attempt_report(spark, folder))
@@ -245,6 +250,20 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS attempts,
 FROM loaded GROUP BY user_id
 """
 
+EXERCISE_DIFFICULTY_SQL = _RECORDS + """
+, tried AS (SELECT CAST(date_trunc('week', created_at) AS DATE) AS exercise, user_id, is_correct, created_at,
+                   min(created_at) FILTER (WHERE is_correct) OVER (
+                     PARTITION BY date_trunc('week', created_at), user_id) AS solved_at
+            FROM loaded WHERE attempt_type = 'submit'),
+learners AS (SELECT exercise, user_id, count(*) AS submissions, count(*) FILTER (WHERE created_at <= solved_at) AS tries
+             FROM tried GROUP BY 1, 2)
+SELECT exercise, CAST(sum(submissions) AS BIGINT) AS submissions, count(*) AS learners,
+       count(*) FILTER (WHERE tries > 0) AS solvers, count(*) FILTER (WHERE tries = 1) AS first_try_solvers,
+       CAST(count(*) FILTER (WHERE tries > 0) AS DOUBLE) / count(*) AS solve_rate,
+       avg(tries) FILTER (WHERE tries > 0) AS mean_tries
+FROM learners GROUP BY 1
+"""
+
 PUBLISH_DAILY_REPORT_SQL = "SELECT date, to_json({'date': strftime(date, '%Y-%m-%d'), " \
     "'total_attempts': total_attempts, 'successful_attempts': successful_attempts, " \
     "'unique_users': unique_users})::VARCHAR AS payload FROM (" + DAILY_ATTEMPT_REPORT_SQL + ")"

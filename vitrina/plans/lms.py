@@ -34,10 +34,10 @@ def resolve_step_content(spark: SparkSession, folder: str) -> DataFrame:
     return lms.resolve_step_content(read_table(spark, folder, "lms_steps"), read_table(spark, folder, "lms_step_content"))
 
 
-def _graded(spark, folder):
+def _graded(spark, folder, keep=()):
     return lms.grade_answers(
         read_table(spark, folder, "lms_answers"), read_table(spark, folder, "lms_options"),
-        read_table(spark, folder, "lms_questions"),
+        read_table(spark, folder, "lms_questions"), keep,
     )
 
 
@@ -56,6 +56,12 @@ def user_test_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lms.user_test_scores(_graded(spark, folder), read_table(spark, folder, "lms_questions"))
 
 
+def learner_course_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each learner has come in each course."""
+    return lms.learner_course_progress(
+        _graded(spark, folder, ["answered_at"]), course_outline(spark, folder), resolve_step_content(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -126,3 +132,15 @@ SELECT g.user_id, q.test_id, CAST(count(DISTINCT g.question_id) AS BIGINT) AS an
 FROM g JOIN lms_questions q ON q.id = g.question_id WHERE q.test_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+LEARNER_COURSE_PROGRESS_SQL = "WITH g AS (" + GRADE_ANSWERS_SQL + "), outline AS (" + COURSE_OUTLINE_SQL + """),
+resolved AS (""" + RESOLVE_STEP_CONTENT_SQL + """),
+tests AS (SELECT course_id, step_id, position, test_question_id, count(*) OVER (PARTITION BY course_id) AS test_steps
+          FROM outline JOIN resolved USING (step_id) WHERE status = 'ok' AND test_question_id IS NOT NULL)
+SELECT g.user_id, t.course_id, any_value(t.test_steps) AS test_steps, count(DISTINCT t.step_id) AS answered_steps,
+       count(DISTINCT t.step_id) FILTER (WHERE g.is_correct) AS solved_steps,
+       CAST(count(DISTINCT t.step_id) FILTER (WHERE g.is_correct) AS DOUBLE) / any_value(t.test_steps) AS progress,
+       max(t.position) AS furthest_position, max(a.answered_at) AS last_answer_at
+FROM g JOIN lms_answers a USING (id) JOIN tests t ON t.test_question_id = g.question_id
+GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vitrina.operators import pareto, retail
-from vitrina.session import read_table, scratch_path
+from vitrina.session import checkpoint_root, read_table, scratch_path
 from vitrina.sources.workbooks import scan_workbooks
 
 ORDER_LINES_SCHEMA = T.StructType([
@@ -115,21 +115,22 @@ def retail_analysis_run(spark: SparkSession, folder: str, day=DEFAULT_DAY, categ
     day's average receipt, promo share in one category, category margin and
     the ABC matrix, each written as a Parquet table under ``target``.
 
-    Each report is its own aggregation over the scan, so every job reads only
-    the columns it needs; the enriched lines are never materialised.  Returns
-    a manifest of (report, path, rows).
+    The lines are added up once per subcategory and promo flag; all reports but
+    the average receipt follow from that small table.  Returns a manifest of
+    (report, path, rows).
     """
     target = (target or scratch_path(spark, "retail-analysis")).rstrip("/")
     lines = read_table(spark, folder, "order_lines")
     products = read_table(spark, folder, "products")
-    enriched = retail.enrich_order_lines(lines, products)
+    checkpoint_root(spark)
+    totals = retail.promo_subcategory_totals(retail.enrich_order_lines(lines, products)).checkpoint()
     reports = {
-        "sales_by_category": retail.sales_by_category(enriched),
-        "sales_by_subcategory": retail.sales_by_subcategory(enriched),
+        "sales_by_category": retail.sales_by_category(totals),
+        "sales_by_subcategory": retail.sales_by_subcategory(totals),
         "average_receipt": retail.average_receipt(lines, products, day),
-        "promo_share": retail.promo_share(enriched, category),
-        "margin_by_category": retail.margin_by_category(enriched),
-        "abc_matrix": pareto.abc_matrix(retail.abc_base(enriched)),
+        "promo_share": retail.promo_share(totals, category),
+        "margin_by_category": retail.margin_by_category(totals),
+        "abc_matrix": pareto.abc_matrix(retail.abc_base(totals)),
     }
     rows = []
     for name, df in reports.items():
