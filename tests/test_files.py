@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from vitrina.operators.reconcile import REPORT_HEADERS
-from vitrina.plans import reconcile, till
+from vitrina.plans import attempts, reconcile, till
 from vitrina.sinks.workbooks import write_workbooks
 from vitrina.sources.workbooks import scan_workbooks
 from vitrina.sources.xlsx_format import read_first_sheet, write_workbook
@@ -66,3 +66,25 @@ def test_workbook_scan_round_trip(spark, sf01, scratch):
     back = scan_workbooks(spark, root, lines.schema)
     assert back.rdd.getNumPartitions() >= 3
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_database_gets_exactly_seven_columns(spark, sf01, scratch, monkeypatch):
+    sent = {}
+
+    def keep(df, url, table, properties=None):
+        sent[table] = (df.columns, df.count())
+
+    monkeypatch.setattr(till, "write_jdbc", keep)
+    monkeypatch.setattr(attempts, "write_jdbc", keep)
+    root = _fresh(scratch, "database")
+    till.export_sales_by_till(spark, sf01, target=f"{root}/drop/export")
+    till.run_pos_load(spark, f"{root}/drop", f"{root}/sales", f"{root}/rejects", f"{root}/files", "jdbc:none", "sales")
+    raw = spark.read.parquet(f"{sf01}/attempts_raw.parquet")
+    attempts.load_attempt_slice(spark, raw, 3, f"{root}/attempts", f"{root}/quarantine")
+    attempts.append_attempts(spark, f"{root}/attempts", 3, "jdbc:none", "attempts")
+    assert sent == {
+        "sales": (["doc_id", "item", "category", "amount", "price", "discount", "sale_date"],
+                  till.load_pos_sales(spark, sf01).count()),
+        "attempts": (["user_id", "oauth_consumer_key", "lis_result_sourcedid", "lis_outcome_service_url", "is_correct",
+                      "attempt_type", "created_at"], attempts.load_attempts(spark, sf01).count()),
+    }

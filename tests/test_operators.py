@@ -166,3 +166,45 @@ def test_grade_answers(spark):
     got = {r.id: (r.graded_by, r.is_correct) for r in lms.grade_answers(answers, options, questions).collect()}
     assert got == {1: ("option", True), 2: ("option", None), 3: ("text", False), 4: ("text", True),
                    5: ("text", None), 6: (None, None), 7: ("option", None)}
+
+
+def test_card_cohorts_by_hand(spark):
+    day = dt.datetime
+    lines = spark.createDataFrame([
+        (1, day(2025, 1, 31, 23, 59), 1, Decimal("10.00"), 7), (1, day(2025, 1, 31, 23, 59), 2, Decimal("5.00"), 7),
+        (2, day(2025, 1, 1), 1, Decimal("4.00"), 8), (3, day(2025, 3, 1), 1, Decimal("6.00"), 8),
+        (4, day(2025, 3, 2), 3, Decimal("1.00"), 9), (5, day(2025, 4, 2), 3, Decimal("1.00"), None),
+    ], "order_id long, accepted_at timestamp_ntz, quantity int, price decimal(12,2), card_id long")
+    rows = loyalty.card_retention(lines).orderBy("cohort_month", "months_since").collect()
+    january, march = dt.date(2025, 1, 1), dt.date(2025, 3, 1)
+    assert [tuple(r) for r in rows] == [
+        (january, 0, 2, 2, 1.0, 2, Decimal("24.00"), 12.0), (january, 1, 2, 0, 0.0, 0, Decimal("0.00"), None),
+        (january, 2, 2, 1, 0.5, 1, Decimal("6.00"), 6.0), (march, 0, 1, 1, 1.0, 1, Decimal("3.00"), 3.0)]
+
+
+def test_worklist_suggests_the_likely_counterpart(spark):
+    delivered = [("Альфа", "1"), ("Альфа", "1"), (" альфа ", "2/15"), ("Бета", "3"), (None, "4"), ("Альфа", None), ("Бета", "9")]
+    deliveries = spark.createDataFrame(
+        [("f.csv", s, n) for s, n in delivered], "source_file string, supplier string, waybill_number string")
+    entries = [("1/15", "АЛЬФА"), ("2", "Альфа"), ("4/15", None), ("3/15", "Гамма"), ("9", "Бета")]
+    register = spark.createDataFrame(
+        [("r.csv", i, n, "СчФктр", None, None, p) for i, (n, p) in enumerate(entries)],
+        "source_file string, row_no int, doc_number string, doc_type string, doc_date string, doc_amount string, "
+        "counterparty string")
+    rows = {tuple(r) for r in reconcile.reconciliation_worklist(deliveries, register).collect()}
+    assert rows == {
+        ("waybill", "Альфа", "1", 2, 1, "1/15"), ("waybill", " альфа ", "2/15", 1, 1, "2"),
+        ("waybill", "Бета", "3", 1, 0, None), ("waybill", None, "4", 1, 0, None), ("waybill", "Альфа", None, 1, 0, None),
+        ("invoice", "АЛЬФА", "1/15", 0, 1, "1"), ("invoice", "Альфа", "2", 0, 1, "2/15"),
+        ("invoice", None, "4/15", 0, 0, None), ("invoice", "Гамма", "3/15", 0, 0, None)}
+
+
+def test_file_that_is_not_text_is_rejected_whole(spark):
+    lines = spark.createDataFrame(
+        [("d", "1_1.csv", 0, b"doc_id,item,category,amount,price,discount,sale_date"),
+         ("d", "1_1.csv", 1, "1,Чай,x,1,2,0,2025-01-01".encode("cp1251")), ("d", "x.csv", 0, b"\xff")],
+        "delivery string, file_name string, line_no int, line binary").withColumn("line", F.col("line").cast("string"))
+    gated = {r.file_name: (r.status, r.reason) for r in till.gate_till_files(lines).collect()}
+    assert gated == {"1_1.csv": ("rejected", "unreadable"), "x.csv": ("ignored", "file_name")}
+    assert [tuple(r) for r in till.unreadable_till_files(lines).collect()] == [("d", "1_1.csv", 1)]
+    assert till.load_pos_sales(lines).count() == 0
