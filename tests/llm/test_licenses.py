@@ -25,6 +25,17 @@ def test_overlaps_leave_the_most_exact_label(text, labels):
     assert found(text) == labels
 
 
+def test_no_notice_lies_inside_one_of_higher_priority():
+    text = " licensed under the mit license gnu lesser general public license version 3 cc by nc 4 0 cc by".encode() * 40 + b" "
+    spans = [(a, b) for a, b, _ in licenses.notices(text)]
+    expected = []
+    for rule in licenses.rules():
+        for match in rule.pattern.finditer(text):
+            if not any(a <= match.start() and match.end() <= b for a, b in expected):
+                expected.append(match.span())
+    assert spans == expected
+
+
 def test_there_are_hundreds_of_rules_and_each_can_match_only_with_its_keyword():
     assert len(licenses.rules()) > 300
     for label, keyword, name in licenses._table(licenses.NAMES, 3):

@@ -109,7 +109,12 @@ def text_measures(text: Column | str, tokenizers: str) -> Column:
 
 
 def language_bands(measured: DataFrame) -> DataFrame:
-    """For each ``lang``, the lowest and highest accepted value of every measure, from all its documents."""
+    """For each ``lang``, the lowest and highest accepted value of every measure, from all its documents.
+
+    Medians are taken of values rounded to thousandths.  Few of those differ,
+    so a median's buffer stays small however many documents a language has.
+    """
+    measured = measured.select("lang", *[F.round(m, 3).alias(m) for m in MEASURES])
     middle = measured.groupBy("lang").agg(*[F.median(m).alias(f"mid_{m}") for m in MEASURES])
     apart = balanced_join(measured, middle, ["lang"], ["lang"])
     spread = apart.groupBy("lang").agg(

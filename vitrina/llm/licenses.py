@@ -11,6 +11,7 @@ also an Apache notice without a version.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import cache
 
@@ -167,21 +168,29 @@ def notices(text: bytes) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of each notice in a text of words with single spaces around them."""
     tried = sorted(i for keyword, own in keywords().items() if b" " + keyword in text for i in own)
     taken: list[tuple[int, int, Rule]] = []
+    # The outermost taken spans: none lies inside another, so both lists are sorted.
+    starts, ends = [], []
     for i in tried:
         rule = rules()[i]
         for match in rule.pattern.finditer(text):
             start, end = match.span()
-            if not any(a <= start and end <= b for a, b, _ in taken):
-                taken.append((start, end, rule))
+            before = bisect_right(starts, start)
+            if before and ends[before - 1] >= end:
+                continue
+            taken.append((start, end, rule))
+            inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+            starts[inside], ends[inside] = [start], [end]
     return taken
 
 
 def places(text: bytes, phrase: bytes) -> list[int]:
     """The number of the first word, from 0, wherever the phrase stands in such a text."""
-    found, at = [], text.find(b" " + phrase + b" ")
+    found, word, last = [], 0, 0
+    at = text.find(b" " + phrase + b" ")
     while at >= 0:
-        found.append(text.count(b" ", 0, at))
-        at = text.find(b" " + phrase + b" ", at + 1)
+        word += text.count(b" ", last, at)
+        found.append(word)
+        last, at = at, text.find(b" " + phrase + b" ", at + 1)
     return found
 
 
