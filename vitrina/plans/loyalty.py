@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import loyalty
+from vitrina.operators import loyalty, offers
 from vitrina.session import read_table
 
 DEFAULT_AS_OF = _dt.date(2025, 12, 31)
@@ -71,6 +71,16 @@ def cardholder_kmeans_segments(spark: SparkSession, folder: str, as_of=DEFAULT_A
     return loyalty.cardholder_kmeans_segments(_lines(spark, folder), as_of, k)
 
 
+def personal_offers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Products to offer each card, by what sells together with its purchases."""
+    return offers.personal_offers(_lines(spark, folder), k)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
+    """Expected units per store, product and coming week."""
+    return offers.forecast_demand(_lines(spark, folder), as_of, weeks)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -191,3 +201,16 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        CAST(revenue AS DOUBLE) / receipts AS average_receipt
 FROM months LEFT JOIN active USING (cohort_month, month)
 """
+
+PERSONAL_OFFERS_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+together AS (SELECT a.product_id, b.product_id AS partner, count(*) AS receipts
+             FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+bought AS (SELECT DISTINCT card_id, product_id FROM order_lines WHERE card_id IS NOT NULL),
+scores AS (SELECT card_id, partner AS product_id, CAST(sum(receipts) AS BIGINT) AS score
+           FROM bought JOIN together USING (product_id) GROUP BY 1, 2),
+ranked AS (SELECT card_id, CAST(row_number() OVER (PARTITION BY card_id ORDER BY score DESC, product_id) AS INTEGER) AS offer_rank,
+                  product_id, score
+           FROM scores ANTI JOIN bought USING (card_id, product_id))
+SELECT * FROM ranked WHERE offer_rank <= 5
+"""
