@@ -61,14 +61,33 @@ def test_long_texts_are_scored_in_pieces(monkeypatch):
     assert (np.concatenate([lm.runs(p) for p in lm.pieces(b"some longer text than a piece")]) == whole).all()
 
 
-def test_a_pruned_trie_stays_a_distribution(spark):
+def test_rare_runs_count_however_few_a_task_holds(spark):
+    docs = spark.createDataFrame(list(enumerate(TESTS)), "doc_id long, text string")
     training = spark.createDataFrame([(t,) for t in TRAIN], "text string")
-    trie = lm.train_trie(training, entries=60)
-    context = np.uint64(0)
-    for byte in b"he ca":
-        context = (context << np.uint64(lm.BITS)) | np.uint64(byte + 1)
-    every = (context << np.uint64(lm.BITS)) | np.arange(lm.SYMBOLS, dtype=np.uint64)
-    assert isclose((10.0 ** trie.log_probability(every)).sum(), 1, rel_tol=1e-9)
+    for r in lm.score_texts(docs, training, 20).collect():
+        assert isclose(r.score, slow_ppm(map(plain, TRAIN), plain(TESTS[r.doc_id])), rel_tol=1e-9)
+
+
+def test_endings_are_scored_whole_in_several_tries(spark, monkeypatch):
+    docs = spark.createDataFrame([(t,) for t in TESTS], "text string")
+    whole = {r.run: r.log for r in lm.run_probabilities(docs, docs).collect()}
+    monkeypatch.setattr(lm, "FLUSH", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        assert {r.run: r.log for r in lm.run_probabilities(docs, docs).collect()} == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_the_trie_is_a_distribution():
+    keys, counts = np.unique(np.concatenate([lm.runs(p) for t in TRAIN for p in lm.pieces(plain(t))]), return_counts=True)
+    trie = lm.build_trie(keys, counts, lm.shorten(keys, counts, 1))
+    for text in (b"he ca", b"zhe c", b"xyzat", b"xyzzy"):
+        context = np.uint64(0)
+        for byte in text:
+            context = (context << np.uint64(lm.BITS)) | np.uint64(byte + 1)
+        every = (context << np.uint64(lm.BITS)) | np.arange(lm.SYMBOLS, dtype=np.uint64)
+        assert isclose((10.0 ** trie.log_probability(every)).sum(), 1, rel_tol=1e-9)
 
 
 def test_nothing_to_learn_from_or_to_score(spark):

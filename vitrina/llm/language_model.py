@@ -8,10 +8,12 @@ follows from how many different bytes that context has seen (method C), and
 the bytes known there are excluded below (Cleary and Witten, 1984; Moffat,
 1990).
 
-With the counts fixed after training, all of this depends only on a context
-and the next longer one, so it is worked out once per context, and a text is
-scored by looking up its runs of bytes.  Texts are taken as their words in
-small letters with single spaces between them.
+With the counts fixed after training, the probability of a byte depends only
+on the run that it ends, so it is worked out once for each different run.  All
+contexts that a run needs share its last bytes of context, so tasks do this
+for some of these endings each.  A text is scored by looking up its runs in
+the results, of which a task holds one part at a time.  Texts are taken as
+their words in small letters with single spaces between them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +34,10 @@ from vitrina.session import checkpoint_root, read_table
 ORDER = 5  # bytes of context
 BITS = 9  # of a symbol: 0 for the start or end of a text, else a byte plus one
 SYMBOLS = 257
-ENTRIES = 1 << 20  # runs of bytes that the trie keeps; the least frequent ones go first
+RUNS = 1 << 21  # runs of bytes whose probabilities a task has at hand at once
 FREQUENT = 100_000  # words whose counts every task has at hand
 PIECE = 1 << 20  # symbols handled at once
-FLUSH = 1 << 19  # different words that a task counts before it passes them on
+FLUSH = 1 << 19  # different words or runs that a task gathers before it passes them on
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -58,14 +61,14 @@ def runs(symbols: np.ndarray) -> np.ndarray:
     return packed
 
 
-def batches(texts: Iterable[bytes]) -> Iterator[tuple[list[int], np.ndarray]]:
+def batches(texts: Iterable[bytes], symbols: int = PIECE) -> Iterator[tuple[list[int], np.ndarray]]:
     """Runs of several texts at once, with the number of runs of each piece and the place of its text."""
     held, size = [], 0
     for place, text in enumerate(texts):
         for piece in pieces(text):
             held.append((place, runs(piece)))
             size += len(piece)
-            if size >= PIECE:
+            if size >= symbols:
                 yield [(p, len(r)) for p, r in held], np.concatenate([r for _, r in held])
                 held, size = [], 0
     if held:
@@ -157,14 +160,6 @@ class Trie:
         result[open_] -= log10(SYMBOLS - kinds) if kinds < SYMBOLS else 0
         return result
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text and its end."""
-        scores = np.zeros(len(texts))
-        for owners, keys in batches(texts):
-            starts = np.cumsum([0] + [n for _, n in owners[:-1]])
-            np.add.at(scores, [p for p, _ in owners], np.add.reduceat(self.log_probability(keys), starts))
-        return scores
-
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (bytes) and ``count`` over all texts; the empty word counts the ends of texts."""
@@ -188,7 +183,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
-    """``run`` and ``count`` over all texts, for runs of ``ORDER`` bytes of context and one more."""
+    """``run`` and ``count`` for runs of ``ORDER`` bytes of context and one more; the counts of a run are still to be added up."""
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -207,35 +202,102 @@ def count_runs(docs: DataFrame) -> DataFrame:
         if held:
             yield flush()
 
-    return docs.select("text").mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count"))
+    return docs.select("text").mapInArrow(count, "run long, count long")
+
+
+def shorten(keys: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ends of runs with ``length`` symbols of context, and their counts."""
+    ends, owner = np.unique(keys & np.uint64((1 << BITS * (length + 1)) - 1), return_inverse=True)
+    return ends, np.bincount(owner, counts, len(ends))
+
+
+def build_trie(keys: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> Trie:
+    """A trie for contexts with certain last two symbols.
+
+    ``keys`` and ``counts`` are all runs with such contexts, ``short`` all runs
+    of the corpus with one symbol of context.
+    """
+    return Trie([shorten(*short, n) for n in (0, 1)] + [shorten(keys, counts, n) for n in range(2, ORDER + 1)])
+
+
+def run_probabilities(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """``run`` and ``log``, the log10 probability of its last symbol, for every run of ``docs`` and ``training``."""
+    checkpoint_root(docs.sparkSession)
+    asked = count_runs(docs).select("run", F.lit(0).cast("long").alias("count"))
+    every = count_runs(training).union(asked).groupBy("run").agg(F.sum("count").alias("count")).checkpoint()
+    two = F.lit((1 << 2 * BITS) - 1)
+    # At most SYMBOLS ** 2 rows.
+    short = every.groupBy(F.col("run").bitwiseAND(two).alias("run")).agg(F.sum("count").alias("count")).where("count > 0").toArrow()
+    short = short.column("run").to_numpy().astype(np.uint64), short.column("count").to_numpy()
+
+    def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, last = [], 0, None
+
+        def flush() -> pa.RecordBatch:
+            keys, counts = (np.concatenate(column) for column in zip(*held))
+            seen = counts > 0
+            logs = build_trie(keys[seen], counts[seen], short).log_probability(keys)
+            return pa.record_batch({"run": pa.array(keys.view(np.int64)), "log": pa.array(logs)})
+
+        for table in tables:
+            if not table.num_rows:
+                continue
+            endings, keys, counts = (column.to_numpy() for column in table.columns)
+            keys = keys.astype(np.uint64)
+            # Runs with the table's last ending may go on in the next table.
+            cut = int(np.searchsorted(endings, endings[-1]))
+            if size + cut >= FLUSH and (cut or endings[-1] != last):
+                held.append((keys[:cut], counts[:cut]))
+                yield flush()
+                held, size, keys, counts = [], 0, keys[cut:], counts[cut:]
+            held.append((keys, counts))
+            size += len(keys)
+            last = endings[-1]
+        if held:
+            yield flush()
+
+    ending = F.shiftright("run", BITS).bitwiseAND(two).alias("ending")
+    return every.select(ending, "run", "count").repartition("ending").sortWithinPartitions("ending").mapInArrow(
+        score, "run long, log double")
 
 
-def train_trie(docs: DataFrame, entries: int = ENTRIES) -> Trie:
-    """A trie from the counts of all texts, pruned to about ``entries`` runs.
+def share_runs(scored: DataFrame, held: int = RUNS) -> list[Broadcast]:
+    """The rows of :func:`run_probabilities` for all tasks, in parts of about ``held`` runs.
 
-    Runs of every length that occur less often than a common limit are left
-    out; the limit is the lowest at which the rest fits.  A shorter end of a
-    run occurs at least as often, so it stays whenever the run does.
+    A run is in the part that its number modulo the number of parts gives,
+    which is odd so that all symbols of a run count.
     """
-    counted = count_runs(docs)
-    lengths = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("length"), F.col("run").bitwiseAND(F.lit((1 << BITS * (n + 1)) - 1)).alias("run"))
-        for n in range(ORDER + 1)])).alias("part")
-    every = counted.select("count", lengths).groupBy("part.length", "part.run").agg(F.sum("count").alias("count")).checkpoint()
-    # Exact counts below 1024 and powers of two above, so at most about a thousand steps.
-    step = F.when(F.col("count") < 1024, F.col("count")).otherwise(F.pow(2.0, F.floor(F.log2("count"))).cast("long"))
-    limit, held = 1, 0
-    for row in every.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        held += row["count"]
-        if held > entries:
-            limit = row.step + 1 if row.step < 1023 else 2 * row.step
-            break
-    kept = every.where(F.col("count") >= limit).toArrow()
-    length, run, count = (kept.column(name).to_numpy() for name in ("length", "run", "count"))
-    return Trie([(run[length == n].astype(np.uint64), count[length == n]) for n in range(ORDER + 1)])
-
-
-def score_texts(docs: DataFrame, training: DataFrame, entries: int = ENTRIES, frequent: int = FREQUENT) -> DataFrame:
+    scored = scored.checkpoint()
+    parts = -(-scored.count() // held) | 1
+    shared = []
+    for part in range(parts):
+        own = scored.where(F.col("run") % parts == part).toArrow()
+        find = Lookup(own.column("run").to_numpy().astype(np.uint64))
+        shared.append(scored.sparkSession.sparkContext.broadcast((find, own.column("log").to_numpy())))
+    return shared
+
+
+def add_up_runs(texts: list[bytes], shared: list[Broadcast]) -> np.ndarray:
+    """The log10 probability of each text and its end."""
+    scores = np.zeros(len(texts))
+    for owners, keys in batches(texts, 4 * PIECE):
+        part = (keys % np.uint64(len(shared))).astype(np.int32)
+        order = np.argsort(part, kind="stable") if len(shared) > 1 else np.arange(len(keys))
+        ends = np.cumsum(np.bincount(part, minlength=len(shared)))
+        logs = np.empty(len(keys))
+        for model, own in zip(shared, np.split(order, ends[:-1])):
+            if len(own):
+                find, known = model.value
+                logs[own] = known[find(keys[own])]
+                if len(shared) > 1 and hasattr(model, "_path"):
+                    # A broadcast keeps what it has read from its file; without this a task would come to hold all parts.
+                    del find, known, model._value
+        starts = np.cumsum([0] + [n for _, n in owners[:-1]])
+        np.add.at(scores, [p for p, _ in owners], np.add.reduceat(logs, starts))
+    return scores
+
+
+def score_texts(docs: DataFrame, training: DataFrame, held_runs: int = RUNS, frequent: int = FREQUENT) -> DataFrame:
     """The columns of ``docs`` but ``text``, with the scores of every text by both models.
 
     ``n_tokens`` counts the words and one end, ``n_known`` those that the
@@ -246,7 +308,8 @@ def score_texts(docs: DataFrame, training: DataFrame, entries: int = ENTRIES, fr
 
     The counts of the most frequent words are with every task.  All other words
     are joined with their counts, so every word is looked up, however many
-    there are.
+    there are.  So is every run of bytes: tasks go through the runs in parts of
+    about ``held_runs``.
     """
     checkpoint_root(docs.sparkSession)
     words = count_words(training).checkpoint()
@@ -254,25 +317,25 @@ def score_texts(docs: DataFrame, training: DataFrame, entries: int = ENTRIES, fr
     tokens, kinds = total.tokens or 0, total.kinds
     top = words.orderBy(F.desc("count"), "word").limit(frequent).toArrow()
     counts = dict(zip(top.column("word").to_pylist(), top.column("count").to_pylist()))
-    model = docs.sparkSession.sparkContext.broadcast((train_trie(training, entries), counts))
+    at_hand = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = share_runs(run_probabilities(docs, training), held_runs)
 
     @F.arrow_udf("struct<n_tokens: long, n_common: long, common: double, score: double, rare: array<binary>>")
     def score(texts: pa.Array) -> pa.Array:
-        trie, counts = model.value
-        logs = {word: log10(count + 1) for word, count in counts.items()}
+        logs = {word: log10(count + 1) for word, count in at_hand.value.items()}
         rows, held, scores, size = [], [], [], 0
         for text in utf8(texts):
             words = plain_words(text)
             held.append(b" ".join(words))
             size += len(text)
-            if size >= PIECE:
-                scores.append(trie.score(held))
+            if size >= 4 * PIECE:
+                scores.append(add_up_runs(held, shared))
                 held, size = [], 0
             words.append(b"")
             known = [logs[word] for word in words if word in logs]
             rare = [word for word in words if word not in logs] if len(known) < len(words) else []
             rows.append((len(words), len(known), sum(known), rare))
-        scores.append(trie.score(held))
+        scores.append(add_up_runs(held, shared))
         n, common, logs_, rare = zip(*rows) if rows else [()] * 4
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(common, pa.int64()), pa.array(logs_, pa.float64()),
