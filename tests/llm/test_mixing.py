@@ -1,7 +1,5 @@
 from collections import Counter
 
-import pytest
-
 from vitrina.llm import mixing
 
 
@@ -10,20 +8,22 @@ def docs(spark, sizes, **more):
     return spark.createDataFrame(rows, "doc_id long, source string, position string").repartition(4)
 
 
-def test_no_source_is_ever_a_block_off_its_share():
-    shares = mixing.whole_shares({"a": 5, "b": 3.3, "c": 0.001, None: 1}, 100)
-    assert sum(shares.values()) == 100 and min(shares.values()) == 1
-    slots = mixing.period_slots(shares)
-    assert sorted(x for own in slots.values() for x in own) == list(range(100))
-    for source, own in slots.items():
-        for t in range(101):
-            assert abs(sum(s < t for s in own) - t * shares[source] / 100) < 1
+def test_no_source_is_ever_a_block_off_its_weight():
+    weights = {"a": 5, "b": 3.3, "c": 0.001, None: 1}
+    whole = list(mixing.whole_weights(weights).values())
+    assert whole == [5000, 3300, 1, 1000]
+    seen = Counter()
+    for t, (source, block) in enumerate(mixing.schedule(whole, [9000, 1, 1, 1])):
+        assert block == seen[source]
+        seen[source] += 1
+        assert all(abs(seen[i] - (t + 1) * w / sum(whole)) < 1 for i, w in enumerate(whole))
+    assert seen[0] == 9000
 
 
 def test_every_document_is_placed_and_every_prefix_follows_the_weights(spark):
     sizes = {"big": 900, "mid": 210, None: 77, "one": 1}
     weights = {"big": 0.5, "mid": 0.3, None: 0.15, "one": 0.05}
-    rows = mixing.mix_sources(docs(spark, sizes), weights, block_rows=4, period=20).collect()
+    rows = mixing.mix_sources(docs(spark, sizes), weights, block_rows=4).collect()
     placed = sorted((r.position, r.row.source, r.row.doc_id, r.epoch) for r in rows)
     assert [p[0] for p in placed] == list(range(len(placed)))
     assert {(s, i) for _, s, i, _ in placed} == {(s, i) for s, n in sizes.items() for i in range(n)}
@@ -45,6 +45,11 @@ def test_unnamed_sources_stay_out_and_columns_come_back(spark):
     assert mixing.mix_documents(table.limit(0)).collect() == []
 
 
-def test_too_many_sources_are_refused(spark):
-    with pytest.raises(ValueError, match="period"):
-        mixing.mix_sources(docs(spark, {str(i): 1 for i in range(9)}), period=5)
+def test_long_mixes_of_many_sources_follow_the_weights_to_the_end(spark):
+    sizes = {"hot": 9000, "tiny": 3} | {f"s{i}": 2 for i in range(1100)}
+    weights = mixing.tempered_weights(sizes)
+    rows = mixing.mix_sources(docs(spark, sizes), block_rows=1).select("row.source", "row.doc_id", "position").collect()
+    assert sorted(r.position for r in rows) == list(range(len(rows)))
+    assert len({(r.source, r.doc_id) for r in rows}) == sum(sizes.values())
+    seen = Counter(r.source for r in rows)
+    assert all(abs(seen[s] - w / sum(weights.values()) * len(rows)) < 1 for s, w in weights.items())

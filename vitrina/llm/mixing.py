@@ -7,23 +7,25 @@ source's share, and each slot of the mix goes to the released block that is
 due first.  At any point every source is then less than one block away from
 its exact share.
 
-With shares rounded to multiples of ``1 / PERIOD`` the schedule repeats after
-``PERIOD`` slots, so one short period is computed and every document finds its
-place by arithmetic, whatever the size of the corpus.
+The schedule is worked out for the whole mix with exact shares, one step for
+each block, and joined to the documents as a table.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.joins import balanced_join
 from vitrina.session import checkpoint_root, read_table
 
-PERIOD = 1000
 BLOCK_ROWS = 32
 CELLS = 1 << 13
 EXPONENT = 0.8
@@ -34,39 +36,48 @@ def tempered_weights(rows: Mapping[str | None, int], exponent: float = EXPONENT)
     return {source: n ** exponent for source, n in rows.items()}
 
 
-def whole_shares(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots of a period for each source: at least one each, ``period`` in all, nearest to the weights."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources need a period of at least as many slots, not {period}")
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {s: max(0.0, w / total * period - 1) for s, w in weights.items()}
-    scale = spare / sum(exact.values()) if sum(exact.values()) else 0
-    shares = {s: 1 + int(x * scale) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (-(exact[s] * scale % 1), str(s)))
-    for i in range(period - sum(shares.values())):
-        shares[by_rest[i % len(by_rest)]] += 1
-    return shares
-
-
-def period_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one period, by earliest deadline first."""
-    period = sum(shares.values())
-    waiting = [(0, i, 0, source) for i, source in enumerate(shares)]
-    ready, slots = [], {source: [] for source in shares}
-    for now in range(period):
+def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in exactly the proportions of the weights as they are written in decimals."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    scale = math.lcm(*[w.denominator for w in exact.values()])
+    return {s: int(w * scale) for s, w in exact.items()}
+
+
+def schedule(weights: Sequence[int], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """The source and its block for each slot, by earliest deadline first, until all have had their ``blocks``."""
+    total, left = sum(weights), len(weights)
+    waiting, ready, now = [(0, i, 0) for i in range(left)], [], 0
+    while left:
         while waiting and waiting[0][0] <= now:
-            _, i, block, source = heapq.heappop(waiting)
-            due = -(-(block + 1) * period // shares[source])
-            heapq.heappush(ready, (due, i, block, source))
-        _, i, block, source = heapq.heappop(ready)
-        slots[source].append(now)
-        if block + 1 < shares[source]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[source], i, block + 1, source))
-    return slots
+            _, i, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // weights[i]), i, block))
+        _, i, block = heapq.heappop(ready)
+        yield i, block
+        heapq.heappush(waiting, ((block + 1) * total // weights[i], i, block + 1))
+        left -= block + 1 == blocks[i]
+        now += 1
+
+
+def schedule_table(spark: SparkSession, weights: Mapping[str, int], blocks: Mapping[str, int]) -> DataFrame:
+    """``name``, ``block`` and ``slot`` of the whole :func:`schedule`.
+
+    One task writes it step by step and holds only one block of each source.
+    """
+    names = list(weights)
+    shares, needed = [weights[n] for n in names], [blocks[n] for n in names]
+
+    def write(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for steps in batched(enumerate(schedule(shares, needed)), 1 << 16):
+            yield pa.record_batch({
+                "name": pa.array([names[i] for _, (i, _) in steps], pa.string()),
+                "block": pa.array([block for _, (_, block) in steps], pa.int64()),
+                "slot": pa.array([slot for slot, _ in steps], pa.int64())})
+
+    return spark.range(0, 1, 1, 1).mapInArrow(write, "name string, block long, slot long")
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_column: str = "source",
-                block_rows: int = BLOCK_ROWS, period: int = PERIOD, cells: int = CELLS) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, cells: int = CELLS) -> DataFrame:
     """The rows of ``docs`` as ``row`` (a struct) with their ``position`` in the mix and ``epoch``.
 
     The mix is as long as it takes to place every document once.  A source
@@ -76,8 +87,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     ``weights`` maps sources to positive numbers; a source that it doesn't name
     has no part in the mix.  Without it, :func:`tempered_weights` apply.  Null
-    is a source like any other.  There can be at most ``period`` sources.  An
-    empty table gives an empty one.
+    is a source like any other.  An empty table gives an empty one.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -86,33 +96,28 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     name = F.coalesce(F.concat(F.lit("="), F.col(f"`{source_column}`").cast("string")), F.lit("")).alias("name")
     cell = F.pmod(order, F.lit(cells)).alias("cell")
     counts = docs.groupBy(name, cell).count().checkpoint()
-    found = counts.groupBy("name").agg(F.sum("count").alias("n")).orderBy("name").limit(period + 1).collect()
-    rows = {r.name[1:] if r.name else None: r.n for r in found}
-    weights = tempered_weights(rows) if weights is None else weights
-    weights = {s: weights[s] for s in rows if weights.get(s, 0) > 0}
-    slots = period_slots(whole_shares(weights, period)) if weights else {}
-    length = 0
-    for s, own in slots.items():
-        last = -(-rows[s] // block_rows) - 1
-        length = max(length, last // len(own) * period + own[last % len(own)] + 1)
-    plan = [("" if s is None else f"={s}", rows[s], own,
-             (length // period * len(own) + sum(slot < length % period for slot in own)) * block_rows)
-            for s, own in slots.items()]
-    plan = spark.createDataFrame(plan, "name string, n long, slots array<int>, places long")
-
-    before = Window.partitionBy("name").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.select("name", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    rows = {r.name: r.n for r in counts.groupBy("name").agg(F.sum("count").alias("n")).orderBy("name").collect()}
+    sources = {name: name[1:] if name else None for name in rows}
+    weights = tempered_weights({s: rows[name] for name, s in sources.items()}) if weights is None else weights
+    shares = whole_weights({name: weights[s] for name, s in sources.items() if weights.get(s, 0) > 0})
+    slots = schedule_table(spark, shares, {name: -(-rows[name] // block_rows) for name in shares}).checkpoint()
+
+    source = Window.partitionBy("name")
+    before = source.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    first = counts.select("name", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"),
+                          F.sum("count").over(source).alias("n"))
+    first = first.join(slots.groupBy("name").agg((F.count("*") * block_rows).alias("places")), "name")
     rank = F.row_number().over(Window.partitionBy("name", "cell").orderBy("order")) - 1
     ranked = docs.select(F.struct("*").alias("row"), order.alias("order"), name, cell).withColumn("rank", rank)
     ranked = balanced_join(ranked, first, ["name", "cell"], ["name", "cell"], salt_by=["order"])
-    # The plan has at most ``period`` rows and as many slots in all.
-    placed = ranked.withColumn("rank", F.col("rank") + F.col("first")).join(F.broadcast(plan), "name")
+    ranked = ranked.withColumn("rank", F.col("rank") + F.col("first"))
     turns = F.sequence(F.lit(0).cast("long"), F.floor((F.col("places") - 1 - F.col("rank")) / F.col("n")))
-    placed = placed.select("*", F.explode(turns).alias("epoch"))
+    placed = ranked.select("row", "name", "rank", "n", F.explode(turns).alias("epoch"))
     place = F.col("rank") + F.col("epoch") * F.col("n")
-    block, own = F.floor(place / block_rows), F.size("slots")
-    slot = F.floor(block / own) * period + F.get("slots", (block % own).cast("int"))
-    return placed.select("row", (slot * block_rows + place % block_rows).alias("position"), "epoch")
+    placed = placed.select("row", "name", "epoch", F.floor(place / block_rows).alias("block"), (place % block_rows).alias("within"))
+    # A block has at most ``block_rows`` documents, so no key is hot.
+    placed = balanced_join(placed, slots, ["name", "block"], ["name", "block"], salts=1, salt_by=["within"])
+    return placed.select("row", (F.col("slot") * block_rows + F.col("within")).alias("position"), "epoch")
 
 
 def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
