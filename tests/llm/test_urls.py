@@ -1,3 +1,5 @@
+import random
+
 from vitrina.llm import urls
 
 URLS = {
@@ -53,3 +55,13 @@ def test_grams_add_up_to_the_longest_known_context(spark):
     for gram in ("bab", "abb", "^^a", "ba$"):
         gain = sum(model[gram[i:]] for i in range(3))
         assert isclose(gain, log(estimate(gram, ["abab"] * 3) / estimate(gram, ["abba"] * 3)), rel_tol=1e-9)
+
+
+def test_the_models_keep_every_run_of_characters(spark):
+    rnd = random.Random(3)
+    texts = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(2000)]
+    known = spark.createDataFrame([(t, i % 2 == 0) for i, t in enumerate(texts)], "spelling string, accepted boolean")
+    padded = ["^" * urls.ORDER + t + "$" for t in texts]
+    grams = {p[end - size:end] for p in padded for end in range(urls.ORDER + 1, len(p) + 1) for size in range(1, urls.ORDER + 2)}
+    assert len(grams) > 100_000
+    assert {r.gram for r in urls.train_url_models(known).collect()} == grams

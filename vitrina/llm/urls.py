@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.joins import balanced_join
 from vitrina.session import checkpoint_root, read_table
 
 RULES = (
@@ -24,7 +25,6 @@ RULES = (
     ("block", "com/de/"),
 )
 ORDER = 4  # characters of context
-GRAMS = 50_000  # contexts with their next character that the models keep
 WEIGHT = 2.0  # of the shorter context's estimate, in characters seen
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -54,7 +54,7 @@ def _grams(spelling: str, order: int) -> Column:
         F.sequence(F.lit(1), F.lit(order + 1)), lambda size: F.substring(padded, end - size + 1, size))))
 
 
-def train_url_models(urls: DataFrame, order: int = ORDER, grams: int = GRAMS, weight: float = WEIGHT) -> DataFrame:
+def train_url_models(urls: DataFrame, order: int = ORDER, weight: float = WEIGHT) -> DataFrame:
     """``gram`` and ``gain``: what the last character of a gram adds to the log-likelihood difference.
 
     ``urls`` has ``spelling`` and ``accepted`` (boolean).  A character counts by
@@ -64,12 +64,9 @@ def train_url_models(urls: DataFrame, order: int = ORDER, grams: int = GRAMS, we
     up to its log-likelihood ratio.
     """
     seen = urls.select("accepted", F.explode(_grams("spelling", order)).alias("gram")).groupBy("gram").agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
-    # The most frequent grams; the shorter of equals come first, so all shorter ends of a kept gram are kept.
-    size = F.length("gram")
-    seen = seen.orderBy(F.desc(F.col("yes") + F.col("no")), size, "gram").limit(grams).checkpoint()
+        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).checkpoint()
     context = Window.partitionBy(F.length("gram"), F.expr("substring(gram, 1, length(gram) - 1)"))
-    seen = seen.select("*", size.alias("size"), *[F.sum(c).over(context).alias(f"all_{c}") for c in ("yes", "no")])
+    seen = seen.select("*", F.length("gram").alias("size"), *[F.sum(c).over(context).alias(f"all_{c}") for c in ("yes", "no")])
     uniform = 1 / 256
     level = None
     models = []
@@ -79,7 +76,7 @@ def train_url_models(urls: DataFrame, order: int = ORDER, grams: int = GRAMS, we
             own = own.select("*", *[F.lit(uniform).alias(f"short_{c}") for c in ("yes", "no")])
         else:
             short = level.select(F.col("gram").alias("end"), *[F.col(f"p_{c}").alias(f"short_{c}") for c in ("yes", "no")])
-            own = own.join(F.broadcast(short), F.expr("substring(gram, 2)") == F.col("end")).drop("end")
+            own = balanced_join(own.withColumn("end", F.expr("substring(gram, 2)")), short, ["end"], ["end"]).drop("end")
         level = own.select("*", *[
             ((F.col(c) + weight * F.col(f"short_{c}")) / (F.col(f"all_{c}") + weight)).alias(f"p_{c}") for c in ("yes", "no")])
         gain = F.log(F.col("p_yes") / F.col("p_no")) - F.log(F.col("short_yes") / F.col("short_no"))
@@ -94,10 +91,11 @@ def score_urls(urls: DataFrame, model: DataFrame, order: int = ORDER) -> DataFra
     """``urls`` with ``score``, the log-likelihood difference per character.
 
     Rows that agree in all columns are scored once and come back as often as
-    they were.  The model has a bounded number of rows and is broadcast.
+    they were.
     """
     counted = urls.groupBy(*urls.columns).agg(F.count("*").alias("times"))
-    parts = counted.select("*", F.explode(_grams("spelling", order)).alias("gram")).join(F.broadcast(model), "gram", "left")
+    parts = counted.select("*", F.explode(_grams("spelling", order)).alias("gram"))
+    parts = balanced_join(parts, model, ["gram"], ["gram"], "left")
     scored = parts.groupBy(*urls.columns, "times").agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))
     score = (F.col("gain") / (F.length("spelling") + 1)).alias("score")
     return scored.select("*", score, F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select(*urls.columns, "score")
