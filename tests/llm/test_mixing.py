@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from vitrina.llm import mixing
 
 
@@ -53,3 +55,10 @@ def test_long_mixes_of_many_sources_follow_the_weights_to_the_end(spark):
     assert len({(r.source, r.doc_id) for r in rows}) == sum(sizes.values())
     seen = Counter(r.source for r in rows)
     assert all(abs(seen[s] - w / sum(weights.values()) * len(rows)) < 1 for s, w in weights.items())
+
+
+def test_files_hold_the_documents_in_the_order_of_the_mix(spark, tmp_path):
+    table = docs(spark, {"a": 300, "b": 200, "c": 40})
+    mixing.mix_documents(table).write.parquet(f"{tmp_path}/mix")
+    written = [tuple(r.values()) for f in sorted(tmp_path.glob("mix/part-*")) for r in pq.read_table(f).to_pylist()]
+    assert written == [tuple(r.row) for r in mixing.mix_sources(table).orderBy("position").collect()]

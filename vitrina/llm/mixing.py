@@ -121,8 +121,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
 
 def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """The documents of the mix with their own columns; those of small sources can come more than once."""
-    return mix_sources(docs, weights).select("row.*")
+    """The documents in the order of the mix with their own columns; those of small sources can come more than once."""
+    return mix_sources(docs, weights).orderBy("position").select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
