@@ -26,13 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from vitrina.llm.tables import beside_texts, stored
 from vitrina.llm.text import utf8
-from vitrina.session import read_table, scratch_path
+from vitrina.session import read_table
 
 WIDTH = 35
 SHORTEST = 9  # no level is narrower than half of this
-WORDS_AT_ONCE = 1 << 19
-BROADCAST_BYTES = 32 << 20
+WORDS_AT_ONCE = 1 << 17
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -143,19 +143,6 @@ def _joined(spans: Column | str) -> Column:
     return run(spans)
 
 
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written to the shared scratch folder and read again, so that nothing behind them runs twice."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _beside_texts(rows: DataFrame, size: Column) -> DataFrame:
-    """``rows`` to be joined to texts: sent to all tasks if they are small, so that no text is moved."""
-    small = (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
-    return F.broadcast(rows) if small else rows
-
-
 def repeated_spans(texts: DataFrame, width: int = WIDTH, shortest: int = SHORTEST) -> DataFrame:
     """Where repeated windows start: ``text_key``, ``text_check``, ``copies`` and ``spans`` for each text with any.
 
@@ -164,19 +151,19 @@ def repeated_spans(texts: DataFrame, width: int = WIDTH, shortest: int = SHORTES
     """
     key = ["text_key", "text_check"]
     several = texts.groupBy(key).agg(F.count("*").alias("copies"), F.min("row_key").alias("first")).where("copies > 1")
-    several = _beside_texts(_stored(several, "copies"), F.lit(40))
+    several = beside_texts(stored(several, "copies"), F.lit(40))
     first = F.coalesce("first", "row_key").alias("first")
     single = texts.join(several, key, "left").where("first is null or first = row_key").select(
         *key, first, F.coalesce("copies", F.lit(1)).alias("copies"), "text")
     for length in level_widths(width, shortest):
-        rows = _stored(_candidates(single, length, width), f"windows-{length}")
+        rows = stored(_candidates(single, length, width), f"windows-{length}")
         repeated = rows.groupBy("value", "check").agg(F.sum("copies").alias("n")).where("n > 1").select("value", "check")
-        left = rows.join(_stored(repeated, "repeated"), ["value", "check"], "left_semi")
+        left = rows.join(stored(repeated, "repeated"), ["value", "check"], "left_semi")
         spans = left.groupBy(*key, "first").agg(F.max("copies").alias("copies"), F.collect_set("span").alias("spans"))
-        spans = _stored(spans.withColumn("spans", _joined("spans")), "spans")
+        spans = stored(spans.withColumn("spans", _joined("spans")), "spans")
         if length == width or spans.isEmpty():
             return spans.select(*key, "spans")
-        single = texts.join(_beside_texts(spans, F.size("spans") * 8 + 48), key).where("first = row_key").select(
+        single = texts.join(beside_texts(spans, F.size("spans") * 8 + 48), key).where("first = row_key").select(
             *key, "first", "copies", "text", "spans")
 
 
@@ -211,7 +198,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, shortest: int = SHORTEST
     key = F.xxhash64("text").alias("text_key"), F.xxhash64(F.lit(width), "text").alias("text_check")
     texts = docs.select("doc_id", *key, F.xxhash64("doc_id").alias("row_key"), "text")
     spans = repeated_spans(texts.where("text is not null").drop("doc_id"), width, shortest)
-    spans = _beside_texts(spans, F.size("spans") * 8 + 40)
+    spans = beside_texts(spans, F.size("spans") * 8 + 40)
     return texts.join(spans, ["text_key", "text_check"], "left").select(
         "doc_id", _cut("text", "spans", width).alias("cut")).select("doc_id", "cut.*")
 
