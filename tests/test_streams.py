@@ -191,3 +191,31 @@ def test_streams_start_before_the_first_file(spark, scratch):
     ):
         _run(query)
     assert os.path.isdir(f"{root}/lines") and os.path.isdir(f"{root}/raw")
+
+
+def test_a_delivery_loaded_by_stream_and_batch_is_there_once(spark, scratch):
+    root = os.path.join(scratch, f"both-{uuid.uuid4().hex[:8]}")
+    # Made-up deliveries with sales on shared dates.
+    tables = (f"{root}/sales", f"{root}/rejects", f"{root}/files")
+    for day in (2, 3):
+        for till in (1, 2):
+            _write(f"{root}/drops/2025-01-0{day}/1_{till}.csv", [HEADER, f"D{day}T{till},x,y,1,10,0,2025-01-01", "short"])
+    everything = ["D2T1", "D2T2", "D3T1", "D3T2"]
+
+    def check(expected, files=4):
+        plain = spark.read.parquet(tables[0])
+        assert sorted(r.doc_id for r in plain.collect()) == expected
+        assert "sale_date=2025-01-01" in os.listdir(tables[0])
+        assert read_till_rejects(spark, tables[1]).count() == len(expected)
+        names = [(r.delivery, r.file_name) for r in read_till_files(spark, tables[2]).collect()]
+        assert len(names) == len(set(names)) == files
+
+    _run(stream_pos_drop(spark, f"{root}/drops", *tables, f"{root}/ckpt", max_files_per_trigger=3))
+    check(everything)
+    run_pos_load(spark, f"{root}/drops", *tables)
+    check(everything)
+    _run(stream_pos_drop(spark, f"{root}/drops", *tables, f"{root}/new-ckpt", max_files_per_trigger=1))
+    check(everything)
+    os.rename(f"{root}/drops/2025-01-03/1_2.csv", f"{root}/withdrawn.csv")
+    run_pos_load(spark, f"{root}/drops", *tables)
+    check(everything[:-1], files=3)

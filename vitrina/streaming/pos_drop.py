@@ -10,9 +10,9 @@ arrived, and writes:
 * accepted rows to the sales table,
 * rejected rows and file statuses to tables of their own.
 
-All three are partitioned by ``delivery`` and micro-batch.  So the files of one
-delivery can arrive in several batches, and a replayed batch replaces only what
-it wrote before.
+The files of one delivery can arrive in several batches.  Loading a file again
+replaces its rows wherever they are, so a replayed batch, a new checkpoint or a
+batch load of the same delivery leaves every file in the tables once.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def stream_pos_drop(spark: SparkSession, drop_root: str, sales_target: str, reje
         try:
             if df.isEmpty():
                 return
-            load_till_lines(drop_lines(df), sales_target, rejects_target, files_target, part=batch_id)
+            load_till_lines(drop_lines(df), sales_target, rejects_target, files_target, whole_deliveries=False)
         finally:
             df.unpersist()
 
