@@ -1,16 +1,18 @@
 """Streams on small arrivals, with a stop and restart between deliveries."""
 
 import datetime as dt
+import json
 import os
 import uuid
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from vitrina.plans.attempts import read_loaded, read_report, run_attempt_load
+from vitrina.plans.attempts import (
+    land_attempt_slices, read_audit, read_loaded, read_quarantine, read_report, run_attempt_load)
 from vitrina.plans.till import read_sales_table, read_till_files, read_till_rejects, run_pos_load
 from vitrina.sinks.senders import publish_json_rows
-from vitrina.streaming.attempts import stream_daily_attempts, stream_load_attempts
+from vitrina.streaming.attempts import stream_daily_attempts, stream_land_attempts, stream_load_attempts
 from vitrina.streaming.pos_drop import stream_pos_drop
 from vitrina.streaming.store_sales import stream_store_daily_sales
 
@@ -90,14 +92,63 @@ def test_a_corrected_slice_replaces_all_it_had(spark, scratch):
     load(2, ("u2", None, "1", "run", "2025-01-02 10:00:00", fetched))
     load(1, ("u1", None, "1", "run", "2025-01-02 11:00:00", fetched))
     assert sorted(r.user_id for r in read_loaded(spark, targets[0]).collect()) == ["u1", "u2"]
-    assert read_loaded(spark, targets[1]).count() == 0
+    assert read_quarantine(spark, targets[1]).count() == 0
     assert [(str(r.date), r.total_attempts) for r in read_report(spark, targets[2]).collect()] == [("2025-01-02", 2)]
-    assert {(r.slice_id, r.received) for r in spark.read.parquet(targets[3]).collect()} == {(1, 1), (2, 1)}
+    assert {(r.slice_id, r.received) for r in read_audit(spark, targets[3]).collect()} == {(1, 1), (2, 1)}
 
 
 RAW = "lti_user_id string, passback_params string, is_correct string, attempt_type string, created_at string, fetched_at timestamp_ntz"
 
 
+def test_slices_in_any_order_give_one_result(spark, scratch):
+    # Made-up grader records: two slices share one, and a later version of a slice lacks it.
+    shared = ("u1", None, "1", "run", "2025-01-01 10:00:00")
+    slices = {1: [(*shared, dt.datetime(2025, 1, 2)), (*shared, dt.datetime(2025, 1, 2)), (None, None, "1", "run", "", dt.datetime(2025, 1, 2))],
+              2: [(*shared, dt.datetime(2025, 1, 3)), ("u2", None, "0", "run", "2025-01-01 11:00:00", dt.datetime(2025, 1, 3)),
+                  (None, None, "1", "run", "", dt.datetime(2025, 1, 3))]}
+    found = []
+    for order in ((1, 2), (2, 1), (2, 1, 2)):
+        root = os.path.join(scratch, f"order-{uuid.uuid4().hex[:8]}")
+        targets = [f"{root}/{name}" for name in ("attempts", "rejects", "report", "audit")]
+        for slice_id in order:
+            run_attempt_load(spark, spark.createDataFrame(slices[slice_id], RAW), slice_id, *targets)
+        audit = {(r.slice_id, r.received, r.repeats, r.rejected, r.loaded) for r in read_audit(spark, targets[3]).collect()}
+        found.append((sorted(r.user_id for r in read_loaded(spark, targets[0]).collect()), read_quarantine(spark, targets[1]).count(),
+                      [r.total_attempts for r in read_report(spark, targets[2]).collect()], audit))
+    assert found == 3 * [(["u1", "u2"], 1, [2], {(1, 3, 1, 1, 1), (2, 3, 2, 0, 1)})]
+    run_attempt_load(spark, spark.createDataFrame([], RAW), 1, *targets)
+    assert sorted(r.user_id for r in read_loaded(spark, targets[0]).collect()) == ["u1", "u2"]
+    run_attempt_load(spark, spark.createDataFrame([], RAW), 2, *targets)
+    assert read_loaded(spark, targets[0]).count() == read_quarantine(spark, targets[1]).count() == read_audit(spark, targets[3]).count() == 0
+
+
+def fetch(url, params):
+    """A made-up endpoint: the log keeps each request, and a slice's file, if any, holds its records."""
+    with open(f"{url}/log", "a") as log:
+        log.write(params["start"][:10] + "\n")
+    path = f"{url}/{params['start'][:10]}"
+    return json.load(open(path)) if os.path.exists(path) else []
+
+
+def test_slices_are_fetched_once_and_can_be_emptied(spark, scratch):
+    root = os.path.join(scratch, f"feed-{uuid.uuid4().hex[:8]}")
+    os.makedirs(root)
+    for day in (1, 2, 4):
+        with open(f"{root}/2025-01-0{day}", "w") as file:
+            json.dump([{"lti_user_id": f"u{day}", "is_correct": 1}], file)
+    land = lambda end: _run(stream_land_attempts(
+        spark, root, "2025-01-01", f"{root}/landed", f"{root}/ckpt", end=end, transport="tests.test_streams:fetch"))
+    for end in ("2025-01-03", "2025-01-03 12:00:00", "2025-01-05", "2025-01-05"):
+        land(end)
+    log = open(f"{root}/log").read().split()
+    assert log and sorted(log) == [f"2025-01-0{day}" for day in (1, 2, 3, 4)]
+    assert sorted(r.lti_user_id for r in spark.read.parquet(f"{root}/landed").collect()) == ["u1", "u2", "u4"]
+    os.rename(f"{root}/2025-01-02", f"{root}/gone")
+    again = land_attempt_slices(spark, root, "2025-01-02", "2025-01-05", f"{root}/landed", transport="tests.test_streams:fetch")
+    assert [r.lti_user_id for r in again.collect()] == ["u4"]
+    assert sorted(r.lti_user_id for r in spark.read.parquet(f"{root}/landed").collect()) == ["u1", "u4"]
+
+
 def _raw_batch(spark, rows, path):
     spark.createDataFrame(rows, RAW).coalesce(1).write.mode("append").parquet(path)
 
@@ -122,7 +173,7 @@ def test_attempt_streams_count_refetches_once(spark, scratch):
     loaded = read_loaded(spark, f"{root}/attempts")
     assert sorted(r.user_id for r in loaded.collect()) == ["u1", "u2", "u3"]
     assert loaded.where(F.col("user_id") == "u1").first().oauth_consumer_key == "k"
-    assert read_loaded(spark, f"{root}/quarantine").count() == 1
+    assert read_quarantine(spark, f"{root}/quarantine").count() == 1
     report = {r.date: (r.total_attempts, r.successful_attempts, r.unique_users)
               for r in spark.read.parquet(f"{root}/report").collect()}
     assert report == {dt.date(2025, 1, 1): (2, 1, 2), dt.date(2025, 1, 2): (1, 1, 1)}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.functions.dates import parse_event_time
 from vitrina.operators import attempts
 from vitrina.session import read_table
 from vitrina.sinks.jdbc import write_jdbc
 from vitrina.sinks.senders import publish_json_rows
-from vitrina.sinks.tables import write_partitions
-from vitrina.sources.attempts_api import read_attempt_feed
+from vitrina.sinks.tables import table_exists, write_partitions
+from vitrina.sources.attempts_api import FEED_SCHEMA, read_attempt_feed, time_slices
 
 
 def _raw(spark, folder):
@@ -78,56 +79,101 @@ def publish_daily_report_job(spark: SparkSession, folder: str, sender) -> DataFr
     return publish_json_rows(publish_daily_report(spark, folder), sender, key="date")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+SLICES_SCHEMA = (
+    "lti_user_id string, passback_params string, is_correct string, attempt_type string, created_at string, "
+    "fetched_at timestamp_ntz, copies long, created_date date, batch_id long"
+)
 
+ATTEMPTS_SCHEMA = (
+    "user_id string, oauth_consumer_key string, lis_result_sourcedid string, lis_outcome_service_url string, "
+    "is_correct boolean, attempt_type string, created_at timestamp_ntz, fetched_at timestamp_ntz, batch_id long, created_date date"
+)
+QUARANTINE_SCHEMA = (
+    "lti_user_id string, passback_params string, is_correct string, attempt_type string, created_at string, "
+    "missing array<string>, fetched_at timestamp_ntz, batch_id long, created_date date"
+)
+AUDIT_SCHEMA = "slice_id long, fetch_date date, received long, rejected long, loaded long, created_date date"
+REPORT_SCHEMA = "total_attempts long, successful_attempts long, unique_users long, date date"
 
-def load_attempt_slice(spark: SparkSession, raw: DataFrame, batch_id: int,
-                        attempts_target: str, quarantine_target: str) -> None:
-    """Load one slice (or micro-batch) of raw records into the attempts and
-    quarantine tables, skipping records that earlier slices loaded.
 
-    ``batch_id`` orders slices and is the partition of both tables, so loading
-    a slice again replaces all of its rows, also where none are left.  Rows are
-    sorted by ``created_date``, and only row groups with dates of this slice
-    are read to find records that earlier slices have.
+def slices_path(attempts_target: str) -> str:
+    """Where the records of each slice are kept, beside the attempts table."""
+    return f"{attempts_target.rstrip('/')}-slices"
+
+
+def _of_days(rows: DataFrame, days: set) -> DataFrame:
+    known = F.col("created_date").isin([d for d in days if d is not None])
+    return rows.where(known | F.col("created_date").isNull() if None in days else known)
+
+
+def _keep_slice(spark: SparkSession, raw: DataFrame, batch_id: int, path: str) -> set:
+    """Replace the kept records of one slice; returns the days of its old and new records."""
+    folder = f"{path}/batch_id={batch_id}"
+    days = lambda: {r[0] for r in spark.read.parquet(folder).select("created_date").distinct().collect()}
+    before = days() if table_exists(spark, folder) else set()
+    records = raw.groupBy(*attempts.RECORD_COLUMNS).agg(F.min("fetched_at").alias("fetched_at"), F.count("*").alias("copies"))
+    records = records.withColumn("created_date", F.to_date(parse_event_time("created_at")))
+    records.hint("rebalance").sortWithinPartitions("created_date").write.mode("overwrite").parquet(folder)
+    return before | days()
+
+
+def load_attempt_slice(spark: SparkSession, raw: DataFrame, batch_id: int, attempts_target: str,
+                       quarantine_target: str, audit_target: str | None = None) -> set:
+    """Load one slice (or micro-batch) of raw records; returns the days it touches or touched before.
+
+    The records of every slice are kept beside the attempts table.  Each load
+    replaces those of its slice and then works out anew, from all slices, the
+    clean attempts, the rejects and the audit of the days concerned.  So the
+    tables are the same in whatever order slices come, are corrected or repeated.
+    A record that several slices have belongs to the one that fetched it first.
+
+    All tables are partitioned by ``created_date``, the day of the attempt;
+    rejects without a valid one share a partition.
     """
-    replaced = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-    records = attempts.distinct_records(raw).select(
-        "*", attempts.record_key().alias("record_key"), attempts.missing_fields().alias("missing")
-    ).persist()
+    slices = slices_path(attempts_target)
+    days = _keep_slice(spark, raw, batch_id, slices) or {None}  # even without records, there are tables afterwards
+    kept = _of_days(spark.read.schema(SLICES_SCHEMA).parquet(slices), days)
+    records = kept.groupBy(*attempts.RECORD_COLUMNS, "created_date").agg(F.min(F.struct("fetched_at", "batch_id")).alias("first"))
+    records = records.select("*", "first.*", attempts.missing_fields().alias("missing")).drop("first").persist()
     try:
-        valid = records.where(F.size("missing") == 0)
-        rejected = records.where(F.size("missing") > 0)
-        flat = attempts.flatten_record(valid, keep=("record_key",)).select(
-            "*", F.to_date("created_at").alias("created_date")
-        )
-        if table_exists(spark, attempts_target):
-            # The dates a batch touches: one value per calendar day.
-            dates = [r[0] for r in flat.select("created_date").distinct().collect()]
-            earlier = read_loaded(spark, attempts_target).where(
-                F.col("created_date").isin(dates) & (F.col("batch_id") < batch_id)
-            ).select("record_key")
-            flat = flat.join(earlier, "record_key", "left_anti")
-        write_partitions(flat.withColumn("batch_id", F.lit(batch_id)), attempts_target, ["batch_id"],
-                         sort_within=["created_date"], replaced=replaced)
-        quarantine = rejected.select(*attempts.RECORD_COLUMNS, "fetched_at", "missing", "record_key")
-        if table_exists(spark, quarantine_target):
-            earlier_q = read_loaded(spark, quarantine_target).where(F.col("batch_id") < batch_id).select("record_key")
-            quarantine = quarantine.join(earlier_q, "record_key", "left_anti")
-        write_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine_target, ["batch_id"],
-                         replaced=replaced)
+        replaced = {(day,) for day in days}
+        own = ("fetched_at", "batch_id", "created_date")
+        valid = attempts.flatten_record(records.where(F.size("missing") == 0), keep=own)
+        write_partitions(valid, attempts_target, ["created_date"], replaced=replaced)
+        rejected = records.where(F.size("missing") > 0).select(*attempts.RECORD_COLUMNS, "missing", *own)
+        write_partitions(rejected, quarantine_target, ["created_date"], replaced=replaced)
+        if audit_target:
+            keys = ["created_date", "batch_id", "fetch_date"]
+            fetch_date = F.to_date("fetched_at").alias("fetch_date")
+            received = kept.groupBy("created_date", "batch_id", fetch_date).agg(F.sum("copies").alias("received"))
+            stored = records.groupBy("created_date", "batch_id", fetch_date).agg(
+                F.count_if(F.size("missing") > 0).alias("rejected"), F.count_if(F.size("missing") == 0).alias("loaded"))
+            # A day without a date is a key too.
+            same = [received[k].eqNullSafe(stored[k]) for k in keys]
+            counts = [F.coalesce(stored[c], F.lit(0)).alias(c) for c in ("rejected", "loaded")]
+            audit = received.join(stored, same, "left").select(*(received[k] for k in keys), "received", *counts)
+            write_partitions(audit.withColumnRenamed("batch_id", "slice_id"), audit_target, ["created_date"], replaced=replaced)
     finally:
         records.unpersist()
+    return days
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
-    """The attempts or quarantine table written by :func:`load_attempt_slice`."""
-    # Markers of replaced partitions have no key.
-    return spark.read.parquet(path).where(F.col("record_key").isNotNull())
+    """The attempts table written by :func:`load_attempt_slice`."""
+    return spark.read.schema(ATTEMPTS_SCHEMA).parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected records written by :func:`load_attempt_slice`."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
+def read_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Per slice and fetch date: records received, repeats of records stored otherwise, rejected and loaded."""
+    total = spark.read.schema(AUDIT_SCHEMA).parquet(path).groupBy("slice_id", "fetch_date").agg(
+        *(F.sum(c).alias(c) for c in ("received", "rejected", "loaded")))
+    repeats = F.col("received") - F.col("rejected") - F.col("loaded")
+    return total.select("slice_id", "fetch_date", "received", repeats.alias("repeats"), "rejected", "loaded")
 
 
 def append_attempts(spark: SparkSession, attempts_target: str, slice_id: int, url: str, table: str,
@@ -139,7 +185,7 @@ def append_attempts(spark: SparkSession, attempts_target: str, slice_id: int, ur
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The daily report written by :func:`run_attempt_load`."""
-    return spark.read.parquet(path).where(F.col("total_attempts").isNotNull())
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
 def run_attempt_load(spark: SparkSession, raw: DataFrame, slice_id: int, attempts_target: str,
@@ -148,44 +194,34 @@ def run_attempt_load(spark: SparkSession, raw: DataFrame, slice_id: int, attempt
 
     Steps: validate and flatten into the attempts table (rejects to the
     quarantine with the missing fields named); rebuild the daily report rows
-    of the days the slice touched from the loaded table; send those days'
-    JSON objects through ``sender`` when given; write the per-fetch-day
-    audit, kept for each slice.  Every write replaces only the partitions of
-    this slice or of the days it touches or touched before, so rerunning a
-    slice is safe.
+    of the days the slice touches or touched before from the loaded table; send
+    those days' JSON objects through ``sender`` when given.  The audit counts
+    what is stored: a record that an earlier fetch has is a repeat.
     """
-
-    def own_days() -> set:
-        if not table_exists(spark, attempts_target):
-            return set()
-        own = read_loaded(spark, attempts_target).where(F.col("batch_id") == slice_id)
-        return {r[0] for r in own.select("created_date").distinct().collect()}
-
-    days = own_days()
-    load_attempt_slice(spark, raw, slice_id, attempts_target, quarantine_target)
-    days = sorted(days | own_days())
-    report = attempts.daily_attempt_report(read_loaded(spark, attempts_target).where(F.col("created_date").isin(days)))
-    write_partitions(report, report_target, ["date"],
-                     replaced=spark.createDataFrame([(day,) for day in days], "date date"))
+    days = load_attempt_slice(spark, raw, slice_id, attempts_target, quarantine_target, audit_target) - {None}
+    if days:
+        report = attempts.daily_attempt_report(_of_days(read_loaded(spark, attempts_target), days))
+        write_partitions(report, report_target, ["date"], replaced={(day,) for day in days})
     if sender is not None and days:
-        publish_json_rows(attempts.report_json(read_report(spark, report_target).where(F.col("date").isin(days))),
+        publish_json_rows(attempts.report_json(read_report(spark, report_target).where(F.col("date").isin(list(days)))),
                           sender, key="date")
-    audit = attempts.attempt_load_audit(raw)
-    write_partitions(audit.withColumn("slice_id", F.lit(slice_id)), audit_target, ["slice_id"])
-    return audit
+    return read_audit(spark, audit_target).where(F.col("slice_id") == slice_id)
 
 
 def land_attempt_slices(spark: SparkSession, url: str, start, end, target: str, step_seconds: int = 86400,
                         params: dict | None = None, transport: str | None = None) -> DataFrame:
-    """Fetch ``[start, end)`` slice by slice and land the raw records under
-    ``target`` partitioned by ``slice_start``.
+    """Fetch ``[start, end)`` slice by slice, land the raw records under
+    ``target`` partitioned by ``slice_start`` and return those of this range.
 
     Later steps read the landed copy, so the endpoint is called once per
-    slice; fetching a slice again replaces only that slice's partition.
+    slice; fetching a slice again replaces that slice's records, also when
+    none are left.
     """
     feed = read_attempt_feed(spark, url, start, end, step_seconds, params, transport)
-    write_partitions(feed, target, ["slice_start"])
-    return spark.read.parquet(target)
+    bounds = time_slices(start, end, step_seconds)
+    write_partitions(feed, target, ["slice_start"], replaced={(first,) for first, _ in bounds})
+    landed = spark.read.schema(FEED_SCHEMA).parquet(target)
+    return landed.where(F.col("slice_start").between(F.lit(bounds[0][0]), F.lit(bounds[-1][0]))) if bounds else landed.limit(0)
 
 
 # ---------------------------------------------------------------------------

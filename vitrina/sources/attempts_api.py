@@ -17,7 +17,7 @@ import importlib
 import json
 from typing import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 RECORD_FIELDS = ("lti_user_id", "passback_params", "is_correct", "attempt_type", "created_at")
 FEED_SCHEMA = (
@@ -59,20 +59,30 @@ class _Slice(InputPartition):
         self.end = end
 
 
+def time_slices(start, end, step_seconds: int) -> list[tuple[_dt.datetime, _dt.datetime]]:
+    """``[start, end)`` cut into half-open slices of ``step_seconds``; the last may be shorter."""
+    start, end = (_dt.datetime.fromisoformat(str(t)) for t in (start, end))
+    step, found = _dt.timedelta(seconds=step_seconds), []
+    while start < end:
+        found.append((start, min(start + step, end)))
+        start += step
+    return found
+
+
+def _step(options: dict) -> int:
+    return int(options.get("step_seconds", "86400"))
+
+
+def _partitions(start: str, end: str, options: dict) -> list[_Slice]:
+    return [_Slice(*(t.isoformat(sep=" ") for t in bounds)) for bounds in time_slices(start, end, _step(options))]
+
+
 class AttemptFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
     def partitions(self):
-        start = _dt.datetime.fromisoformat(self.options["start"])
-        end = _dt.datetime.fromisoformat(self.options["end"])
-        step = _dt.timedelta(seconds=int(self.options.get("step_seconds", "86400")))
-        out = []
-        while start < end:
-            stop = min(start + step, end)
-            out.append(_Slice(start.isoformat(sep=" "), stop.isoformat(sep=" ")))
-            start = stop
-        return out
+        return _partitions(self.options["start"], self.options["end"], self.options)
 
     def read(self, partition: _Slice) -> Iterator[tuple]:
         transport = _load_transport(self.options.get("transport"))
@@ -95,10 +105,36 @@ class AttemptFeedReader(DataSourceReader):
             )
 
 
+class AttemptFeedStreamReader(DataSourceStreamReader):
+    """Reads slice after slice as time goes by; the offset is the end of the last one.
+
+    Only slices that are over are fetched.  With an ``end`` the stream stops there.
+    """
+
+    def __init__(self, options: dict):
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {"end": str(_dt.datetime.fromisoformat(self.options["start"]))}
+
+    def latestOffset(self) -> dict:
+        start = _dt.datetime.fromisoformat(self.options["start"])
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        end = min(now, _dt.datetime.fromisoformat(self.options["end"])) if self.options.get("end") else now
+        step = _dt.timedelta(seconds=_step(self.options))
+        return {"end": str(start + max(0, (end - start) // step) * step)}
+
+    def partitions(self, start: dict, end: dict) -> list[_Slice]:
+        return _partitions(start["end"], end["end"], self.options)
+
+    def read(self, partition: _Slice) -> Iterator[tuple]:
+        return AttemptFeedReader(self.options).read(partition)
+
+
 class AttemptFeedSource(DataSource):
-    """``spark.read.format("attempt_feed")`` with options ``url``, ``start``,
-    ``end``, ``step_seconds``, ``params`` (JSON), ``start_param``,
-    ``end_param`` and ``transport``."""
+    """``spark.read`` or ``spark.readStream`` with ``.format("attempt_feed")`` and
+    options ``url``, ``start``, ``end`` (a stream may go without), ``step_seconds``,
+    ``params`` (JSON), ``start_param``, ``end_param`` and ``transport``."""
 
     @classmethod
     def name(cls):
@@ -110,20 +146,16 @@ class AttemptFeedSource(DataSource):
     def reader(self, schema):
         return AttemptFeedReader(self.options)
 
+    def streamReader(self, schema):
+        return AttemptFeedStreamReader(self.options)
+
 
-def read_attempt_feed(spark, url: str, start, end, step_seconds: int = 86400, params: dict | None = None,
-                      transport: str | None = None, start_param: str = "start", end_param: str = "end"):
-    """Raw attempt records for ``[start, end)``, one partition per slice."""
+def read_attempt_feed(spark, url: str, start, end=None, step_seconds: int = 86400, params: dict | None = None,
+                      transport: str | None = None, start_param: str = "start", end_param: str = "end",
+                      stream: bool = False):
+    """Raw attempt records for ``[start, end)``, one partition per slice; with ``stream``, as time goes by."""
     spark.dataSource.register(AttemptFeedSource)
-    return (
-        spark.read.format("attempt_feed")
-        .option("url", url)
-        .option("start", str(start))
-        .option("end", str(end))
-        .option("step_seconds", str(step_seconds))
-        .option("params", json.dumps(params or {}))
-        .option("start_param", start_param)
-        .option("end_param", end_param)
-        .option("transport", transport or "")
-        .load()
-    )
+    options = {"url": url, "start": start, "end": end or "", "step_seconds": step_seconds, "params": json.dumps(params or {}),
+               "start_param": start_param, "end_param": end_param, "transport": transport or ""}
+    reader = spark.readStream if stream else spark.read
+    return reader.format("attempt_feed").options(**{k: str(v) for k, v in options.items()}).load()
