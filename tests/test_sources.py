@@ -1,5 +1,6 @@
 """Readers on small files the tests write themselves."""
 
+import csv
 import os
 import uuid
 
@@ -62,6 +63,25 @@ def test_line_breaks_stay_inside_quoted_fields(spark, scratch):
         (name, encoding, *f) for name, encoding in (("a.csv", "utf-8"), ("b.csv", "cp1251")) for f in fields]
 
 
+def test_one_file_is_read_in_blocks(spark, scratch):
+    """Made-up records, some with many line breaks, in blocks that start anywhere."""
+    root = _folder(scratch)
+    rows = [(str(i), "\n" * (i % 7) + 'ж;"' * (i % 3) + "\n\r\n" * (i % 2) + "x") for i in range(400)]
+    with open(os.path.join(root, "a.csv"), "w", encoding="cp1251", newline="") as file:
+        file.write("n;text\r\n\r\n")
+        csv.writer(file, delimiter=";").writerows(rows)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "500b")
+        assert spark.read.text(root).rdd.getNumPartitions() > 8
+        found = read_by_position(spark, root, ["n", "text"]).orderBy("row_no").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [(r.row_no, r.n, r.text) for r in found] == [(i + 1, *row) for i, row in enumerate(rows)]
+
+
 def test_repeated_header_keeps_first_column(spark, scratch):
     root = _folder(scratch)
     with open(os.path.join(root, "d.csv"), "w", encoding="utf-8") as fh:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import reconcile
 from vitrina.session import read_table, scratch_path
 from vitrina.sinks.workbooks import write_reports_by_key
-from vitrina.sources.mixed_csv import bind_by_header, decode_lines, read_by_position, scan_raw_lines
+from vitrina.sources.mixed_csv import bind_by_header, decode_records, read_by_position, scan_raw_records
 
 DEFAULT_TOLERANCE = "0.01"
 
@@ -213,8 +213,9 @@ def read_register_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_pharmacy_files(spark: SparkSession, path: str) -> DataFrame:
     """Pharmacy goods-receipt CSV files bound to the delivery columns by
-    their Russian headers, each file in its own encoding."""
-    rows = bind_by_header(decode_lines(scan_raw_lines(spark, path)), reconcile.DELIVERY_HEADERS)
+    their Russian headers, whatever the order of columns and each file's encoding.
+    Line breaks inside quoted fields are kept."""
+    rows = bind_by_header(decode_records(scan_raw_records(spark, path)), reconcile.DELIVERY_HEADERS)
     return rows.select(*reconcile.DELIVERY_COLUMNS)
 
 

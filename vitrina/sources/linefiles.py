@@ -75,6 +75,37 @@ def number_lines(lineage: DataFrame) -> DataFrame:
     )
 
 
+def join_records(lineage: DataFrame) -> DataFrame:
+    """CSV records from the lines of :func:`with_lineage`: ``file_path``, ``line_no`` (0-based) and ``line``.
+
+    A line break inside double quotes belongs to its field, so the lines around
+    it are one record; empty lines between records are left out.  Whether a line starts inside quotes depends on all quotes
+    before it: they are counted per file block, and a running count over the
+    blocks (one row each) tells every block how it starts.  So a file is read by
+    as many tasks as it has blocks.  Needs materialised rows, as
+    :func:`number_lines` does.
+    """
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'), F.lit("")))
+    in_block = Window.partitionBy("file_path", "_block").orderBy("_id")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    lines = lineage.withColumn("_quotes", quotes).withColumn("_odd", F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2)
+    lines = lines.withColumn("_empty", F.col("line").isin("", "\r"))
+    blocks = lines.groupBy("file_path", "_block").agg(
+        F.sum("_quotes").alias("_quotes"), F.count_if(F.expr("_odd = 0 and not _empty")).alias("_even"),
+        F.count_if(F.expr("_odd = 1 and not _empty")).alias("_odd"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_inside", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2)
+    starts = F.when(F.col("_inside") == 0, F.col("_even")).otherwise(F.col("_odd"))
+    blocks = blocks.withColumn("_starts", starts).select(
+        "file_path", "_block", "_inside", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
+    lines = lines.join(blocks, ["file_path", "_block"])
+    lines = lines.where("_odd != _inside or not _empty")
+    number = F.col("_offset") + F.count_if(F.col("_odd") == F.col("_inside")).over(in_block) - 1
+    parts = F.sort_array(F.collect_list(F.struct("_block", "_id", "line")))
+    return lines.withColumn("line_no", number.cast("int")).groupBy("file_path", "line_no").agg(parts.alias("_parts")).select(
+        "file_path", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("line"))
+
+
 def split_path(numbered: DataFrame) -> DataFrame:
     """Add ``folder`` (the parent folder name) and ``file_name`` as text."""
     path = decoded_path("file_path")

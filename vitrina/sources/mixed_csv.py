@@ -1,15 +1,13 @@
 """Delimited text files whose encoding (cp1251 or UTF-8) varies by file.
 
-Spark's CSV reader is used only as a lossless byte reader: with the
-ISO-8859-1 charset every byte becomes the character with the same code, and
-with quoting disabled and a separator that never occurs, each physical line
-is one value.  Per file, the line bytes are tested with ``is_valid_utf8``;
-a file whose every line is valid UTF-8 is decoded as UTF-8, any other file
-as cp1251 by mapping its upper-half bytes with ``translate``.  UTF-8 is tried
-first because a cp1251 decoder accepts almost any byte sequence and would
-silently garble UTF-8 text.  Fields are then split on the separator with
-double-quote quoting.  Everything runs in the JVM; files are split across
-tasks like any text input.
+Spark's text reader hands on the bytes of a line as they are.  Lines are joined
+to records where a quoted field has a line break.  Per file, the bytes are then
+tested with ``is_valid_utf8``; a file whose every record is valid UTF-8 is
+decoded as UTF-8, any other file as cp1251 by mapping its upper-half bytes with
+``translate``.  UTF-8 is tried first because a cp1251 decoder accepts almost any
+byte sequence and would silently garble UTF-8 text.  Fields are then split on the
+separator with double-quote quoting.  Everything runs in the JVM, and a large
+file is split across tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.csvtext import split_csv_line
 from vitrina.operators.joins import balanced_join
 from vitrina.session import checkpoint_root
-from vitrina.sources.linefiles import decoded_path, number_lines, split_path
+from vitrina.sources.linefiles import join_records, split_path, with_lineage
 
 # The 128 upper-half byte values 0x80-0xFF as Latin-1 characters, and the
 # characters the same bytes stand for in cp1251, both derived from Python's
@@ -33,51 +31,38 @@ CP1251_UPPER = bytes(range(0x80, 0x100)).decode("cp1251", errors="replace")
 CSV_GLOB = "*.[cC][sS][vV]"
 
 
-def scan_raw_lines(spark: SparkSession, path: str, glob: str = CSV_GLOB) -> DataFrame:
-    """Lines of every matching file as Latin-1 text, numbered from 0."""
+def scan_raw_records(spark: SparkSession, path: str, glob: str = CSV_GLOB) -> DataFrame:
+    """Records of every matching file as undecoded text, numbered from 0."""
     checkpoint_root(spark)
-    raw = (
-        spark.read.option("encoding", "ISO-8859-1")
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("header", "false")
-        .option("pathGlobFilter", glob)
-        .schema("value string")
-        .csv(path)
-    )
-    lineage = raw.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    ).checkpoint(eager=True)
-    return split_path(number_lines(lineage))
+    raw = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(path)
+    records = split_path(join_records(with_lineage(raw).checkpoint(eager=True)))
+    return records
 
 
-def _decoded(latin1: str, is_utf8: Column) -> Column:
-    """Text from a column that holds a file's bytes as Latin-1 characters."""
-    return F.when(is_utf8, F.decode(F.encode(latin1, "ISO-8859-1"), "UTF-8")).otherwise(
-        F.translate(latin1, LATIN1_UPPER, CP1251_UPPER))
+def _decoded(raw: str, is_utf8: Column) -> Column:
+    """Text from a column that holds a file's bytes."""
+    latin1 = F.decode(F.col(raw).cast("binary"), "ISO-8859-1")
+    return F.when(is_utf8, F.col(raw)).otherwise(F.translate(latin1, LATIN1_UPPER, CP1251_UPPER))
 
 
-def decode_lines(raw_lines: DataFrame, encoding: str = "auto") -> DataFrame:
-    """Decode each file's lines, detecting its encoding unless one is given.
+def decode_records(raw_lines: DataFrame, encoding: str = "auto") -> DataFrame:
+    """Decode each file's records, detecting its encoding unless one is given.
 
     Adds ``file_encoding`` (``utf-8`` or ``cp1251``).  With ``auto`` the
     per-file decision is a partial aggregation joined back by file; with
     ``utf-8`` or ``cp1251`` every file is decoded that way.
     """
-    as_bytes = F.encode("line", "ISO-8859-1")
     if encoding != "auto":
         if encoding not in ("utf-8", "cp1251"):
             raise ValueError(f"unsupported encoding {encoding!r}")
         joined = raw_lines.withColumn("file_encoding", F.lit(encoding))
     else:
         per_file = raw_lines.groupBy("file_path").agg(
-            F.bool_and(F.is_valid_utf8(as_bytes)).alias("_utf8")
+            F.bool_and(F.is_valid_utf8("line")).alias("_utf8")
         ).select("file_path", F.when(F.col("_utf8"), F.lit("utf-8")).otherwise(F.lit("cp1251")).alias("file_encoding"))
         joined = balanced_join(raw_lines, per_file, ["file_path"], ["file_path"])
-    decoded = _decoded("line", F.col("file_encoding") == "utf-8")
+    # Windows ends lines with a carriage return too.
+    decoded = F.rtrim(_decoded("line", F.col("file_encoding") == "utf-8"), F.lit("\r"))
     return joined.select("file_path", "folder", "file_name", "line_no", "file_encoding", decoded.alias("line"))
 
 
@@ -89,39 +74,25 @@ def read_by_position(spark: SparkSession, path: str, names: Sequence[str], sep:
                      glob: str = CSV_GLOB) -> DataFrame:
     """Records of every matching file with fields bound to ``names`` by position.
 
-    A line break inside quotes belongs to its field, so a file is read by one
-    task, record by record; later steps are spread again.  Each file's header
-    must have exactly ``len(names)`` fields; files with another width make the
-    job fail with their names.  ``row_no`` is the 1-based data record; fields
-    that are empty or that a short record lacks are null.
+    Each file's header must have exactly ``len(names)`` fields; files with
+    another width make the job fail with their names.  ``row_no`` is the 1-based
+    data record; fields that are empty or that a short record lacks are null.
     """
-    checkpoint_root(spark)
-    # A record with another number of fields also fills the last column.
-    schema = ", ".join(f"`{n}` string" for n in (*names, "_misfit"))
-    records = spark.read.schema(schema).csv(
-        path, sep=sep, quote='"', escape='"', encoding="ISO-8859-1", multiLine=True, header=False,
-        mode="PERMISSIVE", columnNameOfCorruptRecord="_misfit", pathGlobFilter=glob,
-    ).select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_id")).checkpoint()
-    as_bytes = F.encode(F.concat_ws("\n", *names), "ISO-8859-1")
-    files = records.groupBy("_path").agg(F.min("_id").alias("_first"), F.bool_and(F.is_valid_utf8(as_bytes)).alias("_utf8"))
-    rows = balanced_join(records, files, ["_path"], ["_path"], salt_by=["_id"]).withColumn(
-        "source_file", F.element_at(F.split(decoded_path("_path"), "/"), -1))
-    is_header = F.col("_id") == F.col("_first")
-    misfits = rows.where(is_header & F.col("_misfit").isNotNull()).select("source_file").limit(20).collect()
+    records = decode_records(scan_raw_records(spark, path, glob)).withColumn("_f", split_csv_line("line", sep))
+    misfits = records.where((F.col("line_no") == 0) & (F.size("_f") != len(names))).select("file_name").limit(20).collect()
     if misfits:
         raise ValueError(f"expected {len(names)} header columns in " + ", ".join(r[0] for r in misfits))
-    return rows.where(~is_header).select(
-        "source_file", F.when(F.col("_utf8"), "utf-8").otherwise("cp1251").alias("file_encoding"),
-        (F.col("_id") - F.col("_first")).cast("int").alias("row_no"),
-        *[_empty_to_null(_decoded(n, F.col("_utf8"))).alias(n) for n in names],
+    return records.where("line_no > 0").select(
+        F.col("file_name").alias("source_file"), "file_encoding", F.col("line_no").alias("row_no"),
+        *[_empty_to_null(F.get("_f", F.lit(i))).alias(n) for i, n in enumerate(names)],
     )
 
 
 def bind_by_header(decoded: DataFrame, mapping: Sequence[tuple], sep: str = ";") -> DataFrame:
     """Data rows with fields bound by header name.
 
-    ``mapping`` lists ``(header text, column name)``; a header text a file
-    lacks gives null.  The header of each file is resolved once into
+    ``mapping`` lists ``(header text, column name)``; a file that lacks one makes
+    the job fail.  The header of each file is resolved once into
     positions (a per-file table) and joined to its lines.
     """
     fields = split_csv_line("line", sep)
@@ -131,6 +102,10 @@ def bind_by_header(decoded: DataFrame, mapping: Sequence[tuple], sep: str = ";")
         *[F.coalesce(F.array_position("_f", F.lit(h)), F.lit(0)).cast("int").alias(f"_p{i}")
           for i, (h, _) in enumerate(mapping)],
     )
+    lacking = F.array_compact(F.array(*[F.when(F.col(f"_p{i}") == 0, F.lit(h)) for i, (h, _) in enumerate(mapping)]))
+    misfits = headers.where(F.size(lacking) > 0).select("file_path", lacking).limit(20).collect()
+    if misfits:
+        raise ValueError("header columns are missing: " + ", ".join(f"{path} {names}" for path, names in misfits))
     joined = balanced_join(lines.where(F.col("line_no") > 0), headers, ["file_path"], ["file_path"])
 
     def bind(i: int) -> Column:
@@ -175,4 +150,4 @@ def scan_csv_folder(spark: SparkSession, path: str, sep: str = ";", encoding: st
     """Every ``.csv`` (any case) directly under ``path``, decoded in the given
     encoding or each in its own (``auto``), one row per data line with its
     fields by header name."""
-    return bind_as_map(decode_lines(scan_raw_lines(spark, path, glob), encoding), sep)
+    return bind_as_map(decode_records(scan_raw_records(spark, path, glob), encoding), sep)
