@@ -1,8 +1,18 @@
 import random
+import re
 
 from vitrina.llm import decontamination as d
 
 
+def split(text):
+    """Words found with an expression of its own; a Chinese character is a word."""
+    return re.findall("[\u4e00-\u9fff]|[^\\W_\u4e00-\u9fff]+", (text or "").lower())
+
+
+def runs(words, width):
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+
+
 def test_items_match_brute_force(spark):
     """Made-up items planted whole, in part, in other case and punctuation, and at both ends of long texts."""
     rnd = random.Random(1)
@@ -15,16 +25,19 @@ def test_items_match_brute_force(spark):
         cut = words[:rnd.randrange(len(words) // 2, len(words) + 1)]
         around = [word() for _ in range(rnd.choice([0, 50, 20_000]))]
         rows.append((i, " ".join(around + [w.upper() + "," for w in cut] + around[:30])))
-    rows += [(90, "Two words!"), (91, "here are two words"), (92, None), (93, ""), (None, items[0][1]), (0, "again")]
+    items += [(50, "四字短语"), (51, "word"), (52, "今天 天气很好，我们去公园散步")]
+    rows += [(90, "Two words!"), (91, "here are two words, w1"), (94, "two other words"), (95, "昨天和今天天气很好我们去公园散步吧"),
+             (96, "这是四字短语吗"), (97, "这是四字的短语"), (98, "a word " + "w " * 9000), (92, None), (93, ""), (None, items[0][1]), (0, "again")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = set()
     for doc_id, text in rows:
-        own = set(d.shingles((text or "").encode()))
         for item_id, item in items:
-            whole = set(d.shingles((item or "").encode()))
-            if item_id is not None and whole and len(whole & own) >= 0.8 * len(whole) - 1e-9:
+            width = min(5, len(split(item)))
+            whole = runs(split(item), width) if width else set()
+            if item_id is not None and whole and len(whole & runs(split(text), width)) >= 0.8 * len(whole) - 1e-9:
                 expected.add((doc_id, item_id))
+    assert {(90, 40), (91, 40), (95, 52), (96, 50), (98, 51)} <= expected
     assert len(expected) > 10
     for block_bytes in (1 << 20, 3000):
         got = d.find_items(docs.repartition(3), benchmark, block_bytes=block_bytes).collect()

@@ -8,12 +8,15 @@ The search keeps the smallest hashes of each item's shingles, as MinHash does,
 and looks them up among the shingles of every document.  How many are kept
 depends on the item's size: one more than can be missing at the wanted
 containment, so a document that contains enough of an item has at least one of
-its kept shingles and can't be overlooked.  Each hit is then verified by
+its kept shingles and can't be overlooked.  An item with fewer words than a
+shingle is one shorter shingle, looked for among the document's runs of that
+many words.  Each hit is then verified by
 counting all shingles of the item in the document.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import islice
 from math import floor
@@ -30,24 +33,34 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BLOCK_BYTES = 4 << 20  # text of the items that one pass over the documents looks for
 NO_WORD = bytes(32 if b < 48 or 57 < b < 97 or 122 < b < 128 else b for b in range(256))
+# Punctuation and symbols beyond ASCII.
+MARKS = re.compile("[\u00a1-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff01-\uff0f\uff1a-\uff20]")
+# Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def shingles(text: bytes, width: int = SHINGLE_WORDS) -> Iterator[bytes]:
-    """The runs of ``width`` words, without case, punctuation and symbols.
+def words(text: bytes) -> list[bytes]:
+    """The words without case, punctuation and symbols; in scripts without spaces, each character is one."""
+    text = text.decode().lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", MARKS.sub(" ", text))
+    return text.encode().translate(NO_WORD).split()
 
-    A text with fewer words is one shingle; a text without words has none.
-    """
-    words = text.decode().lower().encode().translate(NO_WORD).split()
-    return map(b" ".join, zip(*(islice(words, i, None) for i in range(min(width, len(words))))))
+
+def shingles(words: list[bytes], width: int) -> Iterator[bytes]:
+    """The runs of ``width`` words."""
+    return map(b" ".join, zip(*(islice(words, i, None) for i in range(width))))
 
 
 class Items:
     """Benchmark items with an index from the shingles kept of each."""
 
     def __init__(self, items: list[tuple[str, bytes]], width: int, containment: float):
-        self.width, self.containment, self.items, self.index = width, containment, [], {}
+        self.containment, self.items, self.index, self.widths = containment, [], {}, set()
         for item_id, text in items:
-            whole = set(shingles(text, width))
+            own = words(text)
+            self.widths.add(size := min(width, len(own)))
+            whole = set(shingles(own, size)) if own else set()
             kept = floor(len(whole) * (1 - containment) + 1e-9) + 1
             for shingle in sorted(whole, key=xxh64_intdigest)[:kept]:
                 self.index.setdefault(shingle, []).append(len(self.items))
@@ -55,10 +68,12 @@ class Items:
 
     def found_in(self, text: bytes) -> list[tuple[str, float]]:
         """Each item that the text contains, and the share of it."""
-        hits = set(filter(self.index.__contains__, shingles(text, self.width)))
-        if not hits:
+        text = words(text)
+        hits = {w: set(filter(self.index.__contains__, shingles(text, w))) for w in self.widths if w}
+        if not any(hits.values()):
             return []
-        own = set(shingles(text, self.width))
+        own = set().union(*(shingles(text, w) for w, found in hits.items() if found))
+        hits = set().union(*hits.values())
         places = sorted({i for shingle in hits for i in self.index[shingle]})
         shares = [(item_id, len(whole & own) / len(whole)) for item_id, whole in map(self.items.__getitem__, places)]
         return [found for found in shares if found[1] >= self.containment - 1e-9]
@@ -96,8 +111,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, width: int = SHINGLE_WORDS
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  The documents are read once for each block of items.  An item
-    with fewer words than a shingle is found only in a document that is that
-    short and has just its words.  Items without an id or without words are
+    with fewer words than a shingle is found wherever these words stand together.
+    Items without an id or without words are
     not looked for, and null or empty texts contain nothing.
     """
     kind = benchmark.schema["item_id"].dataType
