@@ -24,9 +24,9 @@ def test_unseen_documents_are_told_apart_with_few_labels(spark):
     assert kept.columns == docs.columns
     kept = {r.doc_id for r in kept.collect()}
     assert sum((i in kept) == bool(good) for i, good in truth.items()) >= 390
-    model = quality.train_quality(docs, labels)
-    scores = docs.select(quality.quality("text", "source", "lang", model).alias("p")).collect()
-    assert len(scores) == len(rows + odd) and all(0 <= r.p <= 1 for r in scores)
+    scores = {r.doc_id: r.score for r in quality.score_documents(docs, labels).collect()}
+    assert len(scores) == len(rows + odd) and all(0 <= p <= 1 for p in scores.values())
+    assert {i for i, p in scores.items() if p >= 0.5} == kept
 
 
 def test_without_labels_everything_is_kept(spark):

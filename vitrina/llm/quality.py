@@ -156,10 +156,19 @@ def train_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABEL
     ``doc_id`` and ``quality``.  One labelled document in five is kept for the
     calibration.  Without labels every document scores 0.5.
     """
+    return _train(_seen(docs, labels), labelled_rows, rounds, added)
+
+
+def _seen(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` (or null) and both views of every document, stored."""
     known = beside_texts(stored(one_label(labels, "quality"), "labels"), F.lit(24))
     docs = docs.select("doc_id", "text", "source", "lang")
     seen = docs.join(known, "doc_id", "left").select("doc_id", "label", _views("text", "source", "lang").alias("x"))
-    seen = stored(seen.select("doc_id", "label", "x.*"), "views")
+    return stored(seen.select("doc_id", "label", "x.*"), "views")
+
+
+def _train(seen: DataFrame, labelled_rows: int = LABELLED_ROWS, rounds: int = ROUNDS, added: int = ADDED_ROWS) -> QualityModel:
+    """Fit a model on a result of :func:`_seen`."""
     rest = seen.where("label is null and doc_id is not null")
 
     def fetch(rows: DataFrame) -> tuple[list, list, pa.StructArray]:
@@ -201,11 +210,21 @@ def train_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABEL
 def quality(text: Column | str, source: Column | str, lang: Column | str, model: QualityModel) -> Column:
     """The probability that a document is of good quality.  Null texts count as empty."""
 
+    return _score(_views(text, source, lang), model)
+
+
+def _score(views: Column, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def run(views: pa.Array) -> pa.Array:
         return pa.array(model.score(views), pa.float64())
 
-    return run(_views(text, source, lang))
+    return run(views)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` of every row of ``docs``, from a model fitted on the same documents."""
+    seen = _seen(docs, labels)
+    return seen.select("doc_id", _score(F.struct("columns", "counts", "norm", "page"), _train(seen)).alias("score"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
@@ -216,7 +235,5 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5)
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, and whether it is worth keeping."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    model = train_quality(docs, read_table(spark, folder, "labels"))
-    scored = docs.select("doc_id", quality("text", "source", "lang", model).alias("score"))
+    scored = score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"))
