@@ -110,6 +110,8 @@ def test_passback_values_are_read_as_python_reads_them(spark):
         "{'%s': 'k'} {'b': 1}" % key, "{'%s': 'k'}\n" % key, "{'%s': 'k', 'b': (1, 'x')}" % key, "{1: 'a', '%s': 'k'}" % key,
         "{'%s': 'k', 'b': 1.}" % key, "{'%s': '\\x41\\\\x41'}" % key, "{'%s': 'a' 'b' u\"c'\"}" % key,
         "{'%s': 'say \"hi\", None, }'}" % key, "{'%s': '%s'}" % (key, "long " * 100_000), "['%s']" % key, "{'%s': ''}" % key,
+        "{'%s': 'a', '%s': 'b'}" % (key, key), "{'%s': 'a', '%s': None}" % (key, key), "{'b': {'c': 1, 'c': 2}, '%s': 'k'}" % key,
+        "{'%s': '\\101\\0\\1019'}" % key, "{'%s': '\\U0001F600 \\U00000041 \\\\101'}" % key,
     ]
 
     def expected(text):

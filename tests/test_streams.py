@@ -12,6 +12,7 @@ from vitrina.plans.attempts import (
     land_attempt_slices, read_audit, read_loaded, read_quarantine, read_report, run_attempt_load)
 from vitrina.plans.till import read_sales_table, read_till_files, read_till_rejects, run_pos_load
 from vitrina.sinks.senders import publish_json_rows
+from vitrina.streaming import attempts as attempts_stream
 from vitrina.streaming.attempts import stream_daily_attempts, stream_land_attempts, stream_load_attempts
 from vitrina.streaming.pos_drop import stream_pos_drop
 from vitrina.streaming.store_sales import stream_store_daily_sales
@@ -179,6 +180,18 @@ def test_attempt_streams_count_refetches_once(spark, scratch):
     assert report == {dt.date(2025, 1, 1): (2, 1, 2), dt.date(2025, 1, 2): (1, 1, 1)}
 
 
+def test_a_day_keeps_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(attempts_stream, "LEARNER_SLOTS", 2)
+    root = os.path.join(scratch, f"slots-{uuid.uuid4().hex[:8]}")
+    for i in range(6):  # made-up records of one day, a file each
+        _raw_batch(spark, [(f"u{i % 4}", None, "1", "run", f"2025-01-01 1{i}:00:00", dt.datetime(2025, 1, 2))], f"{root}/src")
+    _run(stream_daily_attempts(spark, f"{root}/src", f"{root}/report", f"{root}/ckpt", max_files_per_trigger=1))
+    folders = [d for d in os.listdir(f"{root}/report-learners/date=2025-01-01") if d.startswith("slot=")]
+    assert len(folders) == 2
+    report = spark.read.parquet(f"{root}/report").first()
+    assert (report.total_attempts, report.successful_attempts, report.unique_users) == (6, 6, 4)
+
+
 def test_store_daily_sales_receipt_split_across_batches(spark, scratch):
     root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     schema = ("order_id long, accepted_at timestamp_ntz, product_id long, quantity int, regular_price decimal(12,2), "

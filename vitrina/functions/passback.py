@@ -27,9 +27,10 @@ _PART = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|['"]"""
 _OPEN, _CLOSE = "\u0001", "\u0002"
 
 # Escapes of Python strings in JSON.  Escaped backslashes come first, so that
-# every backslash left starts an escape of its own.
+# every backslash left starts an escape of its own.  Then come character codes in
+# octal or with eight hexadecimal digits.
+_BACKSLASH = (r"\\\\", r"\\u005c")
 _ESCAPES = (
-    (r"\\\\", r"\\u005c"),
     (r"\\'", "'"),
     (r'(?<!\\)"', r'\\"'),
     (r"\\x([0-9a-fA-F]{2})", r"\\u00$1"),
@@ -40,6 +41,8 @@ _ESCAPES = (
     (r"\t", r"\\t"),
 )
 
+_CODES = r"(?s)\\[0-7]{1,3}|\\U[0-9a-fA-F]{8}|\\.|[^\\]++"
+
 # Text outside strings: punctuation, numbers, the three constants, and a string
 # prefix at the end.  Anything else makes the literal unreadable.
 _CODE = r"^(?:[\s{}\[\](),:+-]++|(?:None|True|False)\b|\d[\d.]*+(?:[eE][+-]?\d+)?|[uU]$)*+$"
@@ -62,9 +65,27 @@ def _replace_all(text: Column, pairs) -> Column:
     return text
 
 
+def _with_short_codes(text: Column) -> Column:
+    """Octal and eight-digit character codes as JSON writes them: one or two codes of four digits."""
+
+    def code(number: Column) -> Column:
+        return F.concat(F.lit("\\u"), F.lpad(F.hex(number), 4, "0"))
+
+    def short(piece: Column) -> Column:
+        octal = code(F.conv(piece.substr(F.lit(2), F.lit(3)), 8, 10).cast("int"))
+        number = F.conv(piece.substr(F.lit(3), F.lit(8)), 16, 10).cast("long")
+        high, low = F.shiftright(number - 0x10000, 10) + 0xD800, (number - 0x10000).bitwiseAND(0x3FF) + 0xDC00
+        pair = F.when(number < 0x10000, code(number)).otherwise(F.concat(code(high), code(low)))
+        return F.when(piece.rlike(r"^\\[0-7]"), octal).when(piece.rlike(r"^\\U.{8}"), pair).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_CODES), 0), short)
+    return F.when(text.rlike(r"\\[0-7U]"), F.array_join(pieces, "")).otherwise(text)
+
+
 def _part_as_json(part: Column) -> Column:
     quoted = (F.length(part) > 1) & (part.startswith("'") | part.startswith('"'))
-    inner = _replace_all(part.substr(F.lit(2), F.length(part) - 2), _ESCAPES)
+    inner = _with_short_codes(_replace_all(part.substr(F.lit(2), F.length(part) - 2), [_BACKSLASH]))
+    inner = F.when(part.contains("\\") | part.contains('"') | part.contains("\t"), _replace_all(inner, _ESCAPES)).otherwise(inner)
     code = F.when(part.rlike(_CODE), _replace_all(part, _REWRITES))
     return F.when(quoted, F.concat(F.lit(_OPEN), inner, F.lit(_CLOSE))).otherwise(code)
 
@@ -94,15 +115,17 @@ def extract_passback(text) -> Column:
 
     def fields(parsed: Column) -> Column:
         # The parser stops after one value; within a list, anything after the dict shows.
-        alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+        alone = F.size(parsed) == 1
         found = []
         for key in PASSBACK_FIELDS:
-            value = F.try_variant_get(parsed, f"$[0].{key}", "variant")
+            value = F.get(parsed, F.lit(0)).getField(key)
             is_text = F.schema_of_variant(value) == "STRING"
-            found.append(F.when(alone & is_text, F.try_variant_get(parsed, f"$[0].{key}", "string")).alias(key))
+            found.append(F.when(alone & is_text, value.cast("string")).alias(key))
         return F.struct(*found)
 
-    return let(F.try_parse_json(F.concat(F.lit("["), python_literal_as_json(text), F.lit("]"))), fields)
+    # Of a key that the dict has twice, the last value counts, as in Python.
+    schema = f"array<struct<{', '.join(f'{key}: variant' for key in PASSBACK_FIELDS)}>>"
+    return let(F.from_json(F.concat(F.lit("["), python_literal_as_json(text), F.lit("]")), schema), fields)
 
 
 def with_passback_fields(df: DataFrame, text: str = "passback_params") -> DataFrame:
