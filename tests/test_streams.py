@@ -230,6 +230,29 @@ def test_sender_stops_at_first_failure(spark):
     assert "endpoint refused" in status["2025-01-03"][1]
 
 
+class Log(FailOn):
+    """Sender that keeps what it takes (made up for the test)."""
+
+    def __init__(self, marker, path):
+        self.marker, self.path = marker, path
+
+    def __call__(self, payload):
+        super().__call__(payload)
+        with open(self.path, "a") as log:
+            log.write(payload + "\n")
+
+
+def test_payloads_taken_before_a_failure_are_not_sent_again(spark, scratch):
+    root = os.path.join(scratch, f"outbox-{uuid.uuid4().hex[:8]}")
+    os.makedirs(root)
+    # Made-up reports; the second day is corrected after all were sent.
+    rows = lambda second: spark.createDataFrame([("d1", "{1}"), ("d2", second), ("d3", "{3}")], "date string, payload string")
+    for marker, second in (("{2}", "{2}"), ("none", "{2}"), ("none", "{2}"), ("none", "{2, corrected}")):
+        status = publish_json_rows(rows(second), Log(marker, f"{root}/log"), key="date", outbox=f"{root}/outbox").collect()
+    assert all(r.sent for r in status)
+    assert open(f"{root}/log").read().split("\n") == ["{1}", "{2}", "{3}", "{2, corrected}", ""]
+
+
 def test_pos_drop_archives_processed_files(spark, scratch):
     root = os.path.join(scratch, f"archive-{uuid.uuid4().hex[:8]}")
     # Made-up till delivery for the test.

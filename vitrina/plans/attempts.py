@@ -79,6 +79,18 @@ def publish_daily_report_job(spark: SparkSession, folder: str, sender) -> DataFr
     return publish_json_rows(publish_daily_report(spark, folder), sender, key="date")
 
 
+def publish_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of each day's report, as late records changed it."""
+    return attempts.report_revisions(_raw(spark, folder))
+
+
+def publish_report_corrections_job(spark: SparkSession, folder: str, sender, outbox: str) -> DataFrame:
+    """Send the revisions that the ``outbox`` doesn't have yet, a date's in order; returns their status."""
+    rows = publish_report_corrections(spark, folder)
+    key = F.format_string("%s %05d", F.col("date").cast("string"), F.col("revision"))
+    return publish_json_rows(rows.select(key.alias("key"), F.to_json(F.struct("*")).alias("payload")), sender, "key", outbox=outbox)
+
+
 SLICES_SCHEMA = (
     "lti_user_id string, passback_params string, is_correct string, attempt_type string, created_at string, "
     "fetched_at timestamp_ntz, copies long, created_date date, batch_id long"
@@ -247,6 +259,15 @@ loaded AS (
   FROM checked WHERE len(missing) = 0)
 """
 
+PUBLISH_REPORT_CORRECTIONS_SQL = _RECORDS + """
+, known AS (SELECT CAST(created_at AS DATE) AS date, CAST(fetched_at AS DATE) AS known_on, user_id, is_correct FROM loaded),
+days AS (SELECT DISTINCT date, known_on FROM known)
+SELECT d.date, CAST(row_number() OVER (PARTITION BY d.date ORDER BY d.known_on) AS INTEGER) AS revision, d.known_on,
+       count(*) AS total_attempts, count(*) FILTER (WHERE is_correct) AS successful_attempts,
+       count(DISTINCT user_id) AS unique_users
+FROM days d JOIN known k ON k.date = d.date AND k.known_on <= d.known_on GROUP BY d.date, d.known_on
+"""
+
 VALIDATE_ATTEMPTS_SQL = _RECORDS + """
 SELECT lti_user_id, passback_params, is_correct, attempt_type, created_at, fetched_at, missing
 FROM checked WHERE len(missing) > 0

@@ -33,3 +33,8 @@ def write_bytes(path: str, data: bytes) -> None:
         filesystem.create_dir(parent, recursive=True)
     with filesystem.open_output_stream(p) as fh:
         fh.write(data)
+
+
+def exists(path: str) -> bool:
+    filesystem, p = _resolve(path)
+    return filesystem.get_file_info(p).type != pafs.FileType.NotFound
