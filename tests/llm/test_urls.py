@@ -1,4 +1,5 @@
 import random
+import time
 
 from vitrina.llm import urls
 
@@ -57,7 +58,16 @@ def test_grams_add_up_to_the_longest_known_context(spark):
         assert isclose(gain, log(estimate(gram, ["abab"] * 3) / estimate(gram, ["abba"] * 3)), rel_tol=1e-9)
 
 
-def test_the_models_keep_every_run_of_characters(spark):
+def test_very_long_urls_are_judged_in_seconds(spark):
+    """Made-up URLs; time must not grow with the square of their length."""
+    made = ["http://a.org/b", "http://a.com/de/c", "http://long.net/" + "aé/" * 33_000, "http://long.org/" + "x" * 50_000]
+    start = time.monotonic()
+    rows = urls.judge_urls(spark.createDataFrame(list(enumerate(made)), "page_id long, url string")).collect()
+    assert len(rows) == 4 and time.monotonic() - start < 60
+
+
+def test_the_models_keep_every_run_of_characters(spark, monkeypatch):
+    monkeypatch.setattr(urls, "PIECE", 7)
     rnd = random.Random(3)
     texts = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(2000)]
     known = spark.createDataFrame([(t, i % 2 == 0) for i, t in enumerate(texts)], "spelling string, accepted boolean")

@@ -25,6 +25,7 @@ RULES = (
     ("block", "com/de/"),
 )
 ORDER = 4  # characters of context
+PIECE = 200  # characters of a URL looked at together
 WEIGHT = 2.0  # of the shorter context's estimate, in characters seen
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,11 +48,17 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _grams(spelling: str, order: int) -> Column:
-    """For each character, itself after 0 to ``order`` characters of context."""
+    """For each character, itself after 0 to ``order`` characters of context.
+
+    Long text is cut into pieces first, for finding a place in a text takes time
+    in proportion to the text.
+    """
     padded = F.concat(F.lit("^" * order), F.col(spelling), F.lit("$"))
-    ends = F.sequence(F.lit(order + 1), F.length(padded))
-    return F.flatten(F.transform(ends, lambda end: F.transform(
-        F.sequence(F.lit(1), F.lit(order + 1)), lambda size: F.substring(padded, end - size + 1, size))))
+    starts = F.sequence(F.lit(1), F.length(spelling) + 1, F.lit(PIECE))
+    pieces = F.transform(starts, lambda start: F.substring(padded, start, PIECE + order))
+    return F.flatten(F.transform(pieces, lambda piece: F.flatten(F.transform(
+        F.sequence(F.lit(order + 1), F.length(piece)), lambda end: F.transform(
+            F.sequence(F.lit(1), F.lit(order + 1)), lambda size: F.substring(piece, end - size + 1, size))))))
 
 
 def train_url_models(urls: DataFrame, order: int = ORDER, weight: float = WEIGHT) -> DataFrame:
@@ -93,10 +100,13 @@ def score_urls(urls: DataFrame, model: DataFrame, order: int = ORDER) -> DataFra
     Rows that agree in all columns are scored once and come back as often as
     they were.
     """
-    counted = urls.groupBy(*urls.columns).agg(F.count("*").alias("times"))
-    parts = counted.select("*", F.explode(_grams("spelling", order)).alias("gram"))
+    keys = ["row_key", "row_check"]
+    counted = urls.groupBy(*urls.columns).agg(F.count("*").alias("times")).select(
+        "*", F.xxhash64(*urls.columns).alias(keys[0]), F.xxhash64(F.lit(1), *urls.columns).alias(keys[1])).checkpoint()
+    parts = counted.select(*keys, F.explode(_grams("spelling", order)).alias("gram"))
     parts = balanced_join(parts, model, ["gram"], ["gram"], "left")
-    scored = parts.groupBy(*urls.columns, "times").agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))
+    gains = parts.groupBy(*keys).agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))
+    scored = counted.join(gains, keys)
     score = (F.col("gain") / (F.length("spelling") + 1)).alias("score")
     return scored.select("*", score, F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select(*urls.columns, "score")
 
