@@ -39,8 +39,9 @@ def test_items_match_brute_force(spark):
                 expected.add((doc_id, item_id))
     assert {(90, 40), (91, 40), (95, 52), (96, 50), (98, 51)} <= expected
     assert len(expected) > 10
-    for block_bytes in (1 << 20, 3000):
-        got = d.find_items(docs.repartition(3), benchmark, block_bytes=block_bytes).collect()
+    # Repeated rows on both sides change nothing.
+    for some, items_table in ((docs.repartition(3), benchmark), (docs.union(docs), benchmark.union(benchmark))):
+        got = d.find_items(some, items_table).collect()
         assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected)
     kept = d.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
@@ -49,6 +50,25 @@ def test_items_match_brute_force(spark):
         r for r in rows if r[1] is not None and (r[0] not in found or r[1] == "again"))
 
 
+def test_signatures_meet_every_text_with_enough_of_an_item():
+    """Even if all that may be missing is taken from the signature, the rest of it is still large enough."""
+    for size in range(1, 400):
+        whole = {b"%d" % i for i in range(size)}
+        kept, least = d.signature(whole, 0.8)
+        missing = max(m for m in range(size + 1) if (size - m) / size >= 0.8 - 1e-9)
+        assert 1 <= least == len(kept) - missing and set(kept) <= whole
+
+
+def test_copies_of_a_text_are_found_one_by_one_and_dropped_together(spark):
+    """Made-up texts: one item stands in many equal documents."""
+    rows = [(i, "before one two three four five six after", 7) for i in range(500)] + [(900, "one two three", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_id int").repartition(5)
+    benchmark = spark.createDataFrame([("a", "One, two, three, four, five, six")], "item_id string, text string")
+    got = d.find_items(docs, benchmark).collect()
+    assert sorted(r.doc_id for r in got) == list(range(500)) and {r.containment for r in got} == {1.0}
+    assert [tuple(r) for r in d.drop_contaminated(docs, benchmark).collect()] == [rows[-1]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
