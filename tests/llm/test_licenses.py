@@ -18,6 +18,16 @@ def found(text):
     ("Creative Commons Attribution-ShareAlike 3.0 Unported", ["cc-by-sa-3.0"]),
     ("Released under the MIT License. SPDX-License-Identifier: BSD-3-Clause", ["bsd-3-clause", "mit"]),
     ("All rights reserved.", ["reserved"]),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+     'documentation files (the "Software"), to deal\nin the Software', ["mit"]),
+    (" * Neither the name of the Example Society nor the names of its\n *   contributors may be used to endorse or promote "
+     "products\n", ["bsd-3-clause"]),
+    ('you may not use this file except in compliance with the License. You may obtain a copy of the License at', ["apache-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.",
+     ["0bsd"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["mpl-2.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["unlicense"]),
+    ("No part of this book may be reproduced in any form.", ["reserved"]),
     ("He was licensed to submit a commit in April", []),
     ("", []),
 ])
@@ -43,6 +53,24 @@ def test_there_are_hundreds_of_rules_and_each_can_match_only_with_its_keyword():
         assert keyword.split()[0][:4] in plain, (label, keyword, name)
 
 
+def plain(pattern):
+    """A text that the pattern finds: the first of all choices, and no optional part."""
+    pattern = re.sub(r" ?\(\?!.*?\)", "", pattern)
+    while (less := re.sub(r"\(\?:[^()]*\)\?", "", pattern)) != pattern:
+        pattern = less
+    pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", pattern)
+    pattern = re.sub(r"\.\{1,\d+\}\?", "somebody", pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r"\w\?", "", pattern))
+
+
+def test_each_sentence_of_a_license_is_found_with_its_keyword():
+    table = licenses._table(licenses.SENTENCES, 2)
+    for label, sentence in table:
+        text = f" before {plain(sentence)} after ".encode()
+        assert b" " + licenses.sentence_keyword(sentence) in text, sentence
+        assert label in {rule.label for _, _, rule in licenses.notices(text)}, sentence
+
+
 def test_counts_match_brute_force(spark):
     texts = ["cc-by CC BY cc by", "general public licenses", "The General\nPublic License: all rights reserved; all rights reserved",
              "ccé by", "cc é by", None, "", "é" * 10, "cc by " * 20_000]

@@ -1,7 +1,7 @@
 """License notices in texts, by ordered signature rules.
 
 A text is reduced to its words in small letters, and each rule is a pattern
-over them.  Most texts have no notice, so a rule is tried only if the text has
+over them: a license's name in some setting, or a sentence of its own text.  Most texts have no notice, so a rule is tried only if the text has
 the rule's keyword.  Where matches overlap, those of higher priority are taken
 first and any match inside a taken one is dropped: "GNU Lesser General Public
 License" is not also a GPL notice, and "Apache License, Version 2.0" is not
@@ -122,6 +122,136 @@ permissive        | 0.8  | permission       | permission is hereby granted free
 permissive        | 0.8  | redistribution   | redistribution and use in source and binary forms
 noncommercial     | 0.7  | non              | (?:for )?non ?commercial use only
 """
+#: Sentences of the licenses' own texts: openings, grants, conditions and disclaimers.  The first three words are the keyword.
+SENTENCES = """
+mit                | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit                | to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell
+mit                | the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software
+mit                | in no event shall the authors or copyright holders be liable for any claim damages or other liability
+x11                | except as contained in this notice the name of the x consortium shall not be used in advertising
+json               | the software shall be used for good not evil
+isc                | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that
+0bsd               | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)
+isc                | the author disclaims all warranties with regard to this software
+isc                | whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software
+bsd                | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd                | redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+bsd                | redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+bsd-3-clause       | neither the names? of .{1,80}? nor the names of (?:its|their|the|any) (?:copyright holders and )?contributors may be used to endorse or promote products
+bsd-4-clause       | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+bsd-3-clause-clear | no express or implied licenses to any party s patent rights are granted by this license
+bsd                | this software is provided by the (?:copyright holders?|regents|authors?) and contributors as is and any express or implied warranties
+bsd-2-clause       | the views and conclusions contained in the software and documentation are those of the authors
+apache-2.0         | you may not use this file except in compliance with the license
+apache-2.0         | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+apache-2.0         | see the license for the specific language governing permissions and limitations under the license
+apache-2.0         | terms and conditions for use reproduction and distribution
+apache-2.0         | you must cause any modified files to carry prominent notices stating that you changed the files
+apache-2.0         | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|except as stated in this section patent) license
+apache-2.0         | if the work includes a notice text file as part of its distribution
+apache-1.1         | this product includes software developed by the apache software foundation
+apache-1.1         | products derived from this software may not be called apache
+gpl                | this program is free software you can redistribute it and or modify it under the terms of the gnu general public license
+gpl-2.0            | either version 2 of the license or at your option any later version
+gpl-3.0            | either version 3 of the license or at your option any later version
+gpl                | you should have received a copy of the gnu general public license along with this program
+gpl                | this program comes with absolutely no warranty
+gpl                | the licenses for most software are designed to take away your freedom to share and change it
+gpl-3.0            | the gnu general public license is a free copyleft license for software and other kinds of works
+gpl-2.0            | you may copy and distribute verbatim copies of the program s source code as you receive it in any medium
+gpl-3.0            | you may convey verbatim copies of the program s source code as you receive it in any medium
+gpl-3.0            | protecting users legal rights from anti circumvention law
+gpl-2.0            | activities other than copying distribution and modification are not covered by this license
+lgpl               | this library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
+lgpl               | you should have received a copy of the gnu lesser general public license along with this library
+lgpl-2.1           | a program that contains no derivative of any portion of the library but is designed to work with the library
+lgpl-3.0           | this version of the gnu lesser general public license incorporates the terms and conditions of version 3
+lgpl-3.0           | a combined work is a work produced by combining or linking an application with the library
+agpl-3.0           | your modified version must prominently offer all users interacting with it remotely through a computer network
+agpl-3.0           | the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation
+gfdl               | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+gfdl               | with no invariant sections no front cover texts and no back cover texts
+mpl-2.0            | this source code form is subject to the terms of the mozilla public license v 2 0
+mpl-2.0            | if a copy of the mpl was not distributed with this file you can obtain one at
+mpl-2.0            | this source code form is incompatible with secondary licenses
+mpl-1.1            | the contents of this file are subject to the mozilla public license version 1 1
+mpl-1.1            | the initial developer of the original code is
+epl                | this program and the accompanying materials are made available under the terms of the eclipse public license
+epl                | the accompanying program is provided under the terms of this eclipse public license
+cpl-1.0            | the accompanying program is provided under the terms of this common public license
+cddl               | the contents of this file are subject to the terms of the common development and distribution license
+cddl               | when distributing covered code include this cddl header in each file
+eupl               | licensed under the eupl version 1 [12]
+eupl               | you may not use this work except in compliance with the licence
+artistic           | the intent of this document is to state the conditions under which a package may be copied
+artistic-2.0       | this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed
+perl               | this (?:library|module|program) is free software you (?:can|may) redistribute it and or modify it under the same terms as perl itself
+bsl-1.0            | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+bsl-1.0            | unless such copies or derivative works are solely in the form of machine executable object code
+zlib               | this software is provided as is without any express or implied warranty in no event will the authors be held liable
+zlib               | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+zlib               | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+zlib               | this notice may not be removed or altered from any source distribution
+libpng             | the png reference library is supplied as is
+unlicense          | this is free and unencumbered software released into the public domain
+unlicense          | anyone is free to copy modify publish use compile sell or distribute this software
+wtfpl              | you just do what the fuck you want to
+beerware           | if we meet some day and you think this stuff is worth it you can buy me a beer in return
+cc0-1.0            | to the extent possible under law .{1,120}? has waived all copyright and related or neighboring rights
+cc0-1.0            | affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders
+creative-commons   | this work is licensed under (?:a|the) creative commons
+creative-commons   | by exercising the licensed rights you accept and agree to be bound by the terms and conditions of this creative commons
+creative-commons   | by exercising any rights to the work provided here you accept and agree to be bound by the terms of this license
+creative-commons   | you must give appropriate credit provide a link to the license and indicate if changes were made
+creative-commons   | text is available under the creative commons
+ofl-1.1            | this font software is licensed under the sil open font license
+ofl-1.1            | neither the font software nor any of its individual components in original or modified versions may be sold by itself
+ofl-1.1            | no modified version of the font software may use the reserved font name
+postgresql         | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+hpnd               | permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee
+python             | this license agreement is between the python software foundation psf and the individual or organization
+python             | psf is making python available to licensee on an as is basis
+php                | this product includes php software freely available from
+php                | products derived from this software may not be called php
+openssl            | this product includes software developed by the openssl project
+openssl            | this product includes cryptographic software written by eric young
+ncsa               | to deal with the software without restriction including without limitation the rights to use copy modify merge
+icu                | provided that the above copyright notice s and this permission notice appear in all copies of the software and that both
+unicode            | permission is hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files and any associated documentation
+freetype           | portions of this software are copyright .{1,40}? the freetype project
+ijg                | this software is based in part on the work of the independent jpeg group
+curl               | permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+ms-pl              | this license governs use of the accompanying software if you use the software you accept this license
+ms-pl              | if you bring a patent claim against any contributor over patents that you claim are infringed by the software
+ruby               | you may make and give away verbatim copies of the source form of the software without restriction
+vim                | there are no restrictions on distributing unmodified copies of vim
+tcl                | the authors hereby grant permission to use copy modify distribute and license this software and its documentation for any purpose
+latex              | this work may be distributed and or modified under the conditions of the latex project public license
+upl-1.0            | each a larger work to which the software is contributed by such licensors
+blueoak-1.0.0      | everyone who gets a copy of any part of this software from you with or without changes also gets the text of this license
+mulan-psl-2.0      | you can use this software according to the terms and conditions of the mulan psl
+odbl               | the open database license odbl is a license agreement intended to allow users to freely share modify and use this database
+odbl               | any rights in individual contents of the database are licensed under the database contents license
+pddl               | this .{1,60}? is made available under the public domain dedication and license
+ogl-uk             | contains public sector information licensed under the open government licence
+sspl-1.0           | if you make the functionality of the program or a modified version available to third parties as a service
+elastic-2.0        | you may not provide the software to third parties as a hosted or managed service
+busl               | the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+busl               | effective on the change date or the fourth anniversary of the first publicly available distribution
+polyform           | any noncommercial purpose is a permitted purpose
+commons-clause     | the grant of rights under the license will not include and the license does not grant to you the right to sell the software
+openrail           | you agree not to use the model or derivatives of the model
+llama              | by clicking i accept below or by using or distributing any portion or element of the llama materials
+llama              | if on the .{1,20}? version release date the monthly active users of the products or services
+proprietary        | this software is licensed not sold
+proprietary        | you may not reverse engineer decompile or disassemble
+proprietary        | by installing copying or otherwise using (?:the|this) software you agree to be bound by the terms
+proprietary        | unauthorized (?:copying|reproduction|use|distribution) of this file via any medium is strictly prohibited
+reserved           | no part of this (?:publication|book|work|document|website) may be reproduced
+reserved           | reproduction in whole or in part without (?:written )?permission is prohibited
+reserved           | this material may not be published broadcast rewritten or redistributed
+"""
+SENTENCE_WEIGHT = 0.97
 WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
@@ -139,6 +269,11 @@ def _table(text: str, columns: int) -> list[list[str]]:
     return [[cell.strip() for cell in line.split("|", columns - 1)] for line in text.strip().split("\n")]
 
 
+def sentence_keyword(sentence: str) -> bytes:
+    """The words before the first choice in a pattern, three at most."""
+    return re.match(r"[a-z0-9]+(?: [a-z0-9]+){0,2}(?![^ ])|[a-z0-9]+", sentence)[0].encode()
+
+
 @cache
 def rules() -> tuple[Rule, ...]:
     """All rules, those of highest priority first."""
@@ -152,6 +287,8 @@ def rules() -> tuple[Rule, ...]:
             for weight, setting in SETTINGS for label, keyword, name in names]
     made += [Rule(label, keyword.encode(), float(weight), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()))
              for label, weight, keyword, pattern in _table(NOTICES, 4)]
+    made += [Rule(label, sentence_keyword(sentence), SENTENCE_WEIGHT, re.compile(rf"(?<= )(?:{sentence})(?= )".encode()))
+             for label, sentence in _table(SENTENCES, 2)]
     return tuple(sorted(made, key=lambda rule: -rule.weight))
 
 
