@@ -1,16 +1,17 @@
 """Workbook (xlsx) outputs written on the executors.
 
 ``write_reports_by_key`` writes one workbook per key value -- e.g. one
-reconciliation report per pharmacy input file -- from a grouped Pandas
-function, so files are written in parallel and only a manifest (one row per
-file) comes back.  A workbook sheet holds at most 1,048,576 rows, which bounds
-what is gathered for one file.
+reconciliation report per pharmacy input file.  Rows are sorted by report and
+written as they come, so a task holds one batch of them whatever the length of
+the report, and only a manifest (one row per file) comes back.  A workbook
+sheet holds at most 1,048,576 rows; longer reports go on in further workbooks.
 ``write_workbooks`` writes every partition of a DataFrame as its own
 workbook(s), for exports that need no grouping.
 """
 
 from __future__ import annotations
 
+from itertools import chain, count, groupby, islice
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.session import checkpoint_root
-from vitrina.sources.fileio import write_bytes
-from vitrina.sources.xlsx_format import write_workbook
+from vitrina.sources.fileio import open_output
+from vitrina.sources.xlsx_format import SheetWriter
 
 SHEET_ROW_LIMIT = 1_048_576
 
@@ -49,24 +50,29 @@ def write_reports_by_key(df: DataFrame, key: str, target: str, file_name: Callab
     order_cols = [f"_o{i}" for i in range(len(order_by))]
     prepared = df.select(F.col(key).alias("_key"), *cols, *[o.alias(n) for o, n in zip(order_by, order_cols)])
     place = F.row_number().over(Window.partitionBy("_key").orderBy(*[F.asc_nulls_last(c) for c in order_cols or ["_key"]]))
-    prepared = prepared.withColumn("_book", F.floor((place - 1) / (sheet_rows - 1)))
+    prepared = prepared.withColumn("_place", place).withColumn("_book", F.floor((F.col("_place") - 1) / (sheet_rows - 1)))
+    prepared = prepared.repartition("_key", "_book").sortWithinPartitions("_key", "_book", "_place")
     root = target.rstrip("/")
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        k, book = pdf["_key"].iloc[0], int(pdf["_book"].iloc[0])
-        if order_cols:
-            pdf = pdf.sort_values(order_cols, kind="stable", na_position="last")
-        name = file_name(k)
-        if book:
-            stem, dot, ending = name.rpartition(".")
-            name = f"{stem} ({book + 1}){dot}{ending}"
-        write_bytes(f"{root}/{name}", write_workbook(_cell_values(pdf[cols]), header=headers))
-        return pd.DataFrame({key: [k], "report_name": [name], "rows": [len(pdf)]})
+    def books(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for (k, book), rows in batch.groupby(["_key", "_book"], sort=False, dropna=False):
+                yield (None if pd.isna(k) else k, int(book)), rows[cols]
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (k, book), parts in groupby(books(batches), lambda part: part[0]):
+            name = file_name(k)
+            if book:
+                stem, dot, ending = name.rpartition(".")
+                name = f"{stem} ({book + 1}){dot}{ending}"
+            with open_output(f"{root}/{name}") as out, SheetWriter(out, headers) as sheet:
+                for _, rows in parts:
+                    for values in _cell_values(rows):
+                        sheet.add(values)
+            yield pd.DataFrame({key: [k], "report_name": [name], "rows": [sheet.written]})
 
     checkpoint_root(df.sparkSession)
-    return prepared.groupBy("_key", "_book").applyInPandas(
-        write, f"{key} string, report_name string, rows long"
-    ).checkpoint()
+    return prepared.mapInPandas(write, f"{key} string, report_name string, rows long").checkpoint()
 
 
 def write_workbooks(df: DataFrame, target: str, prefix: str = "part",
@@ -80,31 +86,15 @@ def write_workbooks(df: DataFrame, target: str, prefix: str = "part",
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        pending = []
-        count = 0
-        n = 0
-        names, sizes = [], []
-
-        def flush():
-            nonlocal pending, count, n
-            if not pending:
+        rows = chain.from_iterable(_cell_values(batch[cols]) for batch in batches)
+        for n in count():
+            first = next(rows, None)
+            if first is None:
                 return
             name = f"{prefix}-{part:05d}-{n:03d}.xlsx"
-            data = pd.concat(pending)
-            write_bytes(f"{root}/{name}", write_workbook(_cell_values(data[cols]), header=cols))
-            names.append(name)
-            sizes.append(len(data))
-            pending, count, n = [], 0, n + 1
-
-        for b in batches:
-            while len(b):
-                take = b.iloc[: max_rows - count]
-                pending.append(take)
-                count += len(take)
-                b = b.iloc[len(take):]
-                if count >= max_rows:
-                    flush()
-        flush()
-        yield pd.DataFrame({"file_name": names, "rows": sizes})
+            with open_output(f"{root}/{name}") as out, SheetWriter(out, cols) as sheet:
+                for values in chain([first], islice(rows, max_rows - 1)):
+                    sheet.add(values)
+            yield pd.DataFrame({"file_name": [name], "rows": [sheet.written]})
 
     return df.mapInPandas(write, "file_name string, rows long")

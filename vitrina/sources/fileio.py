@@ -26,12 +26,17 @@ def read_bytes(path: str) -> bytes:
         return fh.read()
 
 
-def write_bytes(path: str, data: bytes) -> None:
+def open_output(path: str):
+    """A stream that writes the file from its start; missing folders are made."""
     filesystem, p = _resolve(path)
     parent = os.path.dirname(p)
     if parent:
         filesystem.create_dir(parent, recursive=True)
-    with filesystem.open_output_stream(p) as fh:
+    return filesystem.open_output_stream(p)
+
+
+def write_bytes(path: str, data: bytes) -> None:
+    with open_output(path) as fh:
         fh.write(data)
 
 

@@ -112,31 +112,57 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
+class SheetWriter:
+    """Writes a one-sheet workbook to a stream as its rows come, and keeps none of them.
+
+    ``written`` counts the rows, the header not included.
+    """
+
+    def __init__(self, out, header=None, sheet_name: str = "Sheet1"):
+        self.written, self._row = 0, 0
+        self._book = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED)
+        self._book.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        self._book.writestr("_rels/.rels", _ROOT_RELS)
+        self._book.writestr("xl/workbook.xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<workbook xmlns="{_NS}" xmlns:r="{_REL_NS}"><sheets>'
+            f'<sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'))
+        self._book.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self._book.writestr("xl/styles.xml", _STYLES)
+        self._sheet = self._book.open("xl/worksheets/sheet1.xml", "w")
+        self._text(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}"><sheetData>')
+        if header is not None:
+            self._cells(header)
+
+    def _text(self, text: str) -> None:
+        self._sheet.write(text.encode())
+
+    def _cells(self, values) -> None:
+        self._row += 1
+        cells = "".join(_cell(f"{_column_letters(i)}{self._row}", v) for i, v in enumerate(values))
+        self._text(f'<row r="{self._row}">{cells}</row>')
+
+    def add(self, values) -> None:
+        """Write the next row."""
+        self._cells(values)
+        self.written += 1
+
+    def __enter__(self) -> SheetWriter:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._text("</sheetData></worksheet>")
+        self._sheet.close()
+        self._book.close()
+
+
 def write_workbook(rows, header=None, sheet_name: str = "Sheet1") -> bytes:
     """Encode rows (sequences of cell values) as a one-sheet workbook."""
-    out = io.StringIO()
-    out.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}"><sheetData>')
-    r = 0
-    all_rows = ([list(header)] if header is not None else []) + [list(x) for x in rows]
-    for values in all_rows:
-        r += 1
-        cells = "".join(_cell(f"{_column_letters(i)}{r}", v) for i, v in enumerate(values))
-        out.write(f'<row r="{r}">{cells}</row>')
-    out.write("</sheetData></worksheet>")
-    workbook = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        f'<workbook xmlns="{_NS}" xmlns:r="{_REL_NS}"><sheets>'
-        f'<sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", workbook)
-        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/styles.xml", _STYLES)
-        z.writestr("xl/worksheets/sheet1.xml", out.getvalue())
-    return buf.getvalue()
+    out = io.BytesIO()
+    with SheetWriter(out, header, sheet_name) as sheet:
+        for values in rows:
+            sheet.add(values)
+    return out.getvalue()
 
 
 def _q(tag: str) -> str:
