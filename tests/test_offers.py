@@ -34,6 +34,19 @@ def test_offers_match_brute_force(spark, sf001):
     assert {tuple(r) for r in offers.personal_offers(lines).collect()} == expected
 
 
+def test_offers_are_the_same_in_many_blocks_and_nothing_is_broadcast(spark, sf001):
+    lines = read_table(spark, sf001, "order_lines")
+    whole = offers.personal_offers(lines)
+    assert "Broadcast" not in whole._jdf.queryExecution().toString()
+    bought = lines.select("card_id", "product_id").dropna().distinct()
+    pairs = offers.products_sold_together(lines)
+    best = {}
+    for r in offers.best_partners(bought, pairs, 5, held_pairs=pairs.count() // 7).collect():
+        best.setdefault(r.card_id, []).append((-r.score, r.partner))
+    assert {(card, rank, product, -score) for card, found in best.items()
+            for rank, (score, product) in enumerate(sorted(found)[:5], 1)} == {tuple(r) for r in whole.collect()}
+
+
 def test_forecast_is_closer_than_repeating_the_last_weeks(spark, sf01):
     lines, as_of = read_table(spark, sf01, "order_lines"), dt.date(2025, 12, 3)
     keys = ["store_id", "product_id"]
