@@ -13,7 +13,9 @@ from vitrina.plans.attempts import (
 from vitrina.plans.till import read_sales_table, read_till_files, read_till_rejects, run_pos_load
 from vitrina.sinks.senders import publish_json_rows
 from vitrina.streaming import attempts as attempts_stream
+from vitrina.sinks.tables import write_partitions
 from vitrina.streaming.attempts import stream_daily_attempts, stream_land_attempts, stream_load_attempts
+from vitrina.streaming.batches import adaptively
 from vitrina.streaming.pos_drop import stream_pos_drop
 from vitrina.streaming.store_sales import stream_store_daily_sales
 
@@ -306,3 +308,23 @@ def test_a_delivery_loaded_by_stream_and_batch_is_there_once(spark, scratch):
     os.rename(f"{root}/drops/2025-01-03/1_2.csv", f"{root}/withdrawn.csv")
     run_pos_load(spark, f"{root}/drops", *tables)
     check(everything[:-1], files=3)
+
+
+def test_a_batch_writes_one_file_into_each_folder(spark, scratch):
+    root = f"{scratch}/adaptive"
+    # 20 days of made-up rows whose number of partitions is set by a shuffle.
+    spark.range(2000).selectExpr("id", "id % 20 as day").write.parquet(f"{root}/source")
+    settings = []
+
+    def batch(df, batch_id):
+        settings.append((df.sparkSession.conf, df.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        write_partitions(df, f"{root}/table", ["day"])
+
+    stream = spark.readStream.schema("id long, day long").parquet(f"{root}/source").groupBy("id", "day").count()
+    _run(stream.writeStream.outputMode("update").foreachBatch(adaptively(batch)).option(
+        "checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+    files = spark.read.parquet(f"{root}/table").select("day", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 20
+    # The stream's own plans need the setting that Spark gave them.
+    (conf, inside), = settings
+    assert (inside, conf.get("spark.sql.adaptive.enabled")) == ("true", "false")
