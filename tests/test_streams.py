@@ -328,3 +328,15 @@ def test_a_batch_writes_one_file_into_each_folder(spark, scratch):
     # The stream's own plans need the setting that Spark gave them.
     (conf, inside), = settings
     assert (inside, conf.get("spark.sql.adaptive.enabled")) == ("true", "false")
+
+
+def test_pos_drop_lists_folders_and_leaves_files_beside_them(spark, scratch):
+    root = f"{scratch}/listed drops"
+    # Made-up till files, one of them outside any delivery.
+    for place in ("2025-01-02/1_1.csv", "2025-01-03/1_1.csv", "2_1.csv"):
+        _write(f"{root}/drops/{place}", [HEADER, "d1,Soap,Home,1,10.0,0.0,2025-01-02"])
+    query = stream_pos_drop(spark, f"{root}/drops", f"{root}/sales", f"{root}/rejects", f"{root}/files", f"{root}/ckpt")
+    _run(query)
+    assert "/drops/*]" in query.lastProgress["sources"][0]["description"]
+    files = read_till_files(spark, f"{root}/files").select("delivery", "file_name").collect()
+    assert sorted(map(tuple, files)) == [("2025-01-02", "1_1.csv"), ("2025-01-03", "1_1.csv")]

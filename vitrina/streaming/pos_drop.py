@@ -17,7 +17,7 @@ batch load of the same delivery leaves every file in the tables once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.plans.till import load_till_lines
@@ -32,6 +32,14 @@ def drop_lines(lineage: DataFrame) -> DataFrame:
     )
 
 
+def _in_folder(spark: SparkSession, drop_root: str) -> Column:
+    """Whether a file is in a delivery folder, and not beside them."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(drop_root)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    path = F.regexp_replace("file_path", "^[^/]*//[^/]*", "")
+    return F.size(F.split(path, "/")) > len(root.rstrip("/").split("/")) + 1
+
+
 def stream_pos_drop(spark: SparkSession, drop_root: str, sales_target: str, rejects_target: str,
                     files_target: str, checkpoint: str, archive_dir: str | None = None,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -44,7 +52,8 @@ def stream_pos_drop(spark: SparkSession, drop_root: str, sales_target: str, reje
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    stream = text_with_metadata(reader.load(f"{drop_root.rstrip('/')}/*/*"))
+    # Spark lists a path given to it in a task of its own, so these are the folders and not the files.
+    stream = text_with_metadata(reader.load(f"{drop_root.rstrip('/')}/*")).where(_in_folder(spark, drop_root))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # Take scan-order ids on the batch's own scan and materialise them
