@@ -11,10 +11,11 @@ workbook(s), for exports that need no grouping.
 
 from __future__ import annotations
 
-from itertools import chain, count, groupby, islice
+from itertools import count, groupby
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,19 +83,21 @@ def write_workbooks(df: DataFrame, target: str, prefix: str = "part",
     cols = df.columns
     root = target.rstrip("/")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        rows = chain.from_iterable(_cell_values(batch[cols]) for batch in batches)
+        batches = (batch for batch in batches if len(batch))
+        rest = next(batches, None)
         for n in count():
-            first = next(rows, None)
-            if first is None:
+            if rest is None:
                 return
             name = f"{prefix}-{part:05d}-{n:03d}.xlsx"
             with open_output(f"{root}/{name}") as out, SheetWriter(out, cols) as sheet:
-                for values in chain([first], islice(rows, max_rows - 1)):
-                    sheet.add(values)
-            yield pd.DataFrame({"file_name": [name], "rows": [sheet.written]})
+                while rest is not None and sheet.written < max_rows:
+                    room = max_rows - sheet.written
+                    sheet.add_rows(rest[:room])
+                    rest = rest[room:] if len(rest) > room else next(batches, None)
+            yield pa.RecordBatch.from_pydict({"file_name": [name], "rows": [sheet.written]})
 
-    return df.mapInPandas(write, "file_name string, rows long")
+    return df.mapInArrow(write, "file_name string, rows long")
