@@ -16,6 +16,7 @@ from vitrina.functions import (
     split_csv_line,
     tri_state_boolean,
 )
+from vitrina.functions.passback import _PLAIN, PASSBACK_FIELDS
 from vitrina.operators.till import typed_amount, typed_money
 
 
@@ -132,3 +133,21 @@ def test_quoted_fields_of_any_length_are_split(spark):
     line = 'a,"' + 'x,""' * 200_000 + '",b'
     fields = spark.createDataFrame([(line,)], "line string").select(split_csv_line("line").alias("f")).first().f
     assert fields == ["a", 'x,"' * 200_000, "b"]
+
+
+def test_usual_passback_texts_need_no_parsing(spark):
+    # Made-up callback parameters: what they hold, and whether they can be cut at their quotes.
+    key, other, _ = PASSBACK_FIELDS
+    texts = {
+        f"{{'{key}': 'a', '{other}': 'None'}}": ("a", "None", True),
+        f"{{'{key}': None, '{other}' : '',}}": (None, "", True),
+        f"{{'{key}': 'a', 'x': ', ', '{key}': 'b\"'}}": ('b"', None, True),
+        f"{{'{key}': 'a', '{key}': None}}": (None, None, True),
+        f"{{'{key}': 'a', 'x': '{key}'}}": ("a", None, False),
+        f"{{'{key}': 'a' 'b'}}": ("ab", None, False),
+        f"{{'{key}': 'a\\'b'}}": ("a'b", None, False),
+        f"{{'{key}': 'a',,}}": (None, None, False),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("p", extract_passback("t"))
+    got = {r.t: (r.p[key], r.p[other], r.plain) for r in df.withColumn("plain", F.col("t").rlike(_PLAIN)).collect()}
+    assert got == texts

@@ -106,6 +106,23 @@ def python_literal_as_json(text) -> Column:
     return let(parts, joined)
 
 
+# A dict of a few single-quoted strings and constants, without escapes, and without a
+# field's name as a value: nearly all texts are so, and need no parsing.
+_STRING = r"'[^'\\\x00-\x1f]*+'"
+_VALUE = rf"(?!'(?:{'|'.join(PASSBACK_FIELDS)})'){_STRING}|None|True|False"
+_PLAIN = rf"^\{{(?: *+{_STRING} *+: *+(?:{_VALUE}) *+(?:,|(?=\}}))){{0,16}}+ *+\}}\z"
+
+
+def _plain_fields(pieces: Column) -> Column:
+    """The fields of a plain text that was cut at its quotes; ``pieces`` has the last first, as the last value counts."""
+
+    def field(key: str) -> Column:
+        place = F.array_position(pieces, key).cast("int")  # counts from 1; before it come the colon and the value
+        return F.when(F.trim(F.get(pieces, place - 2)) == ":", F.get(pieces, place - 3))
+
+    return F.struct(*[field(key).alias(key) for key in PASSBACK_FIELDS])
+
+
 def extract_passback(text) -> Column:
     """Struct of the three callback fields read from ``text``.
 
@@ -125,7 +142,9 @@ def extract_passback(text) -> Column:
 
     # Of a key that the dict has twice, the last value counts, as in Python.
     schema = f"array<struct<{', '.join(f'{key}: variant' for key in PASSBACK_FIELDS)}>>"
-    return let(F.from_json(F.concat(F.lit("["), python_literal_as_json(text), F.lit("]")), schema), fields)
+    parsed = let(F.from_json(F.concat(F.lit("["), python_literal_as_json(text), F.lit("]")), schema), fields)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_PLAIN), let(F.reverse(F.split(text, "'")), _plain_fields)).otherwise(parsed)
 
 
 def with_passback_fields(df: DataFrame, text: str = "passback_params") -> DataFrame:
